@@ -1,0 +1,40 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import atexit
+import shutil
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from staycast.errors import StaycastError
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def _private_folder(spark: SparkSession) -> str:
+    if not spark.sparkContext.master.startswith("local"):
+        raise StaycastError(f"set {_SETTING} to a folder that every executor can reach")
+    folder = tempfile.mkdtemp(prefix="staycast-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only local mode may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get(_SETTING, None)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured or _private_folder(spark))
+    return configured or context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path inside the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
