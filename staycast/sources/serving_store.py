@@ -55,8 +55,9 @@ class FolderStore:
 
     def read(self, table: ServingTable) -> DataFrame:
         """The stored rows."""
-        stored = self.spark.read.schema(table.schema).parquet(self._folder(table))
-        return stored.select(*table.schema.names)
+        if MODEL in table.key:
+            return ModelTable(self.spark, self._folder(table), table.schema).read()
+        return self.spark.read.schema(table.schema).parquet(self._folder(table))
 
     def _folder(self, table: ServingTable) -> str:
         return f"{self.path}/{table.name}"
