@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from staycast.functions.scalars import lookup, named, quoted
 from staycast.operators.bounded import collect_bounded, local_table
 from staycast.operators.cleaning import numeric_columns
-from staycast.operators.profile import per_column
 from staycast.sources.files import read_json, write_json
 
 NUMERIC, INDICATOR = "numeric", "indicator"
-# Levels become model parameters, which have to fit in one process.
-MAX_LEVELS = 1_000_000
+# Features become model parameters, which have to fit in one process.
+MAX_FEATURES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -43,25 +42,17 @@ class Feature:
         return f"coalesce(try_cast({quoted(self.input_column)} AS double), {self.fill_value!r}D)"
 
 
-def _fit_numbers(df: DataFrame, columns: list[str]) -> list[Feature]:
-    if not columns:
-        return []
-    statistics = "array(avg({0}), if(min({0}) < max({0}), stddev_pop({0}), NULL))"
-    numbers = df.selectExpr(*[f"double({quoted(name)}) AS {quoted(name)}" for name in columns])
-    (figures,) = numbers.agg(per_column(statistics, columns)).first()
-    return [
-        Feature(name, NUMERIC, divisor=deviation or 1.0, fill_value=mean or 0.0)
-        for name, (mean, deviation) in zip(columns, figures)
-    ]
-
-
-def _fit_levels(df: DataFrame, columns: list[str]) -> list[Feature]:
-    if not columns:
-        return []
-    values = df.select(F.posexplode(per_column("string({0})", columns)).alias("position", "level"))
-    levels = collect_bounded(values.distinct(), MAX_LEVELS, "category levels")
-    levels.sort(key=lambda row: (row.position, row.level is None, row.level))
-    return [Feature(columns[position], INDICATOR, level) for position, level in levels]
+def _column_statistics(df: DataFrame, numeric: list[str], categorical: list[str]) -> DataFrame:
+    """In one pass, a row per numeric column and a row per level of each categorical one."""
+    cell = "struct(string({level}) AS level, double({number}) AS number)"
+    cells = [cell.format(level="NULL", number=quoted(name)) for name in numeric]
+    cells += [cell.format(level=quoted(name), number="NULL") for name in categorical]
+    exploded = df.selectExpr(f"posexplode(array({', '.join(cells)})) AS (position, cell)")
+    number = F.col("cell.number")
+    return exploded.groupBy("position", "cell.level").agg(
+        F.when(F.min(number) < F.max(number), F.stddev_pop(number)).otherwise(1.0).alias("divisor"),
+        F.zeroifnull(F.avg(number)).alias("mean"),
+    )
 
 
 @dataclass(frozen=True)
@@ -80,7 +71,17 @@ class Preprocessor:
         inputs = df.drop(*exclude)
         numeric = numeric_columns(inputs)
         categorical = [name for name in inputs.columns if name not in numeric]
-        return cls((*_fit_numbers(inputs, numeric), *_fit_levels(inputs, categorical)))
+        statistics = _column_statistics(inputs, numeric, categorical)
+        rows = collect_bounded(statistics, MAX_FEATURES, "features")
+        rows.sort(key=lambda row: (row.position, row.level is None, row.level))
+
+        features = [Feature(name, NUMERIC) for name in numeric]
+        for position, level, divisor, mean in rows:
+            if position < len(numeric):
+                features[position] = Feature(numeric[position], NUMERIC, None, divisor, mean)
+            else:
+                features.append(Feature(categorical[position - len(numeric)], INDICATOR, level))
+        return cls(tuple(features))
 
     @cached_property
     def numeric(self) -> list[Feature]:

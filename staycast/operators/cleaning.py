@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, NumericType, StringType, StructType
 
 from staycast.errors import InputError
-from staycast.functions.scalars import named, parse_int
+from staycast.functions.scalars import named, parse_int, parse_key
 
 
 def text_columns(df: DataFrame) -> list[str]:
@@ -37,6 +37,15 @@ def trim_text(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.trim(named(name)) for name in text_columns(df)})
 
 
+def normalize_key(df: DataFrame, key: str) -> DataFrame:
+    """Give a text key one spelling, so that ' 7' matches '07' and a blank counts as null."""
+    if key not in text_columns(df):
+        return df
+    text = F.nullif(F.trim(named(key)), F.lit(""))
+    number = parse_key(text).cast("string")
+    return df.withColumn(key, F.coalesce(number, text))
+
+
 def respell(header: str, names: Iterable[str]) -> str:
     """The name that differs from the header only in case and underscores, else the header."""
 

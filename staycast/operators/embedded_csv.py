@@ -3,28 +3,30 @@
 Everything about a file follows from its own row, so none of this shuffles.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.csv_text import after_header, csv_fields, csv_records, field_at, position_in
-from staycast.functions.scalars import constant, is_missing, let, parse_key, quoted
+from staycast.functions.scalars import constant, is_missing, let, parse_key
 
 # Inferred types from narrow to wide: each holds every value of those before it.
 _TYPES = ["int", "bigint", "double", "string"]
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL_NUMBER = r"\A *[+-]?[0-9]+\.[0-9]+ *\z"
 
+Parser = Callable[[Column], Column]
+
 
 def read_records(
     files: DataFrame,
     text: str,
     keep: Sequence[str],
-    names: Sequence[str],
+    parsers: Mapping[str, Parser],
     any_case: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per data record: the ``keep`` columns of its file, and the named fields as text.
+    """One row per data record: the ``keep`` columns of its file, and a column for each parser.
 
     Fields are found by each file's own header, and are null where it lacks them. The lower-case
     names in ``any_case`` match a header in any case.
@@ -34,18 +36,21 @@ def read_records(
         return F.when(F.lower(name).isin(*any_case), F.lower(name)).otherwise(name)
 
     header = F.transform(csv_fields(F.get("records", 0)), repaired)
-    wanted = constant(list(names), "array<string>")
+    wanted = constant(list(parsers), "array<string>")
     positions = let(header, lambda bound: F.transform(wanted, lambda n: position_in(bound, n)))
-    values = let(
-        csv_fields(F.col("record")),
-        lambda fields: F.transform("positions", lambda position: field_at(fields, position)),
-    )
+
+    def parsed(fields: Column) -> Column:
+        texts = F.transform("positions", lambda position: field_at(fields, position))
+        return let(
+            texts,
+            lambda bound: F.struct(*[parsers[n](bound[i]).alias(n) for i, n in enumerate(parsers)]),
+        )
+
     return (
         files.select(*keep, csv_records(F.col(text)).alias("records"))
         .withColumn("positions", positions)
         .withColumn("record", F.explode(after_header(F.col("records"))))
-        .withColumn("values", values)
-        .selectExpr(*keep, *[f"values[{i}] AS {quoted(name)}" for i, name in enumerate(names)])
+        .select(*keep, F.inline(F.array(let(csv_fields(F.col("record")), parsed))))
     )
 
 

@@ -47,12 +47,12 @@ def replace_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
     return join_null_safe(old, new.select(*keys), keys, "left_anti").unionByName(new)
 
 
-def key_problems(df: DataFrame, key: Column) -> DataFrame:
+def key_problems(df: DataFrame, key: str) -> DataFrame:
     """One row: the rows without a key (``null_keys``) and the keys that repeat (``repeated_keys``).
 
     Null counts as one key among those that repeat.
     """
-    counts = df.groupBy(key.alias("key")).count()
+    counts = df.groupBy(named(key).alias("key")).count()
     return counts.agg(
         F.zeroifnull(F.sum(F.when(F.isnull("key"), F.col("count")))).alias("null_keys"),
         F.count_if(F.col("count") > 1).alias("repeated_keys"),
@@ -61,6 +61,6 @@ def key_problems(df: DataFrame, key: Column) -> DataFrame:
 
 def require_unique_key(df: DataFrame, key: str) -> None:
     """Raise unless every row has a key of its own."""
-    null_keys, repeated_keys = key_problems(df, named(key)).first()
+    null_keys, repeated_keys = key_problems(df, key).first()
     if null_keys or repeated_keys:
         raise InputError(f"{key} is null in {null_keys} rows and repeats {repeated_keys} values")

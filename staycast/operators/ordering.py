@@ -7,17 +7,21 @@ the slices, and a table with one row per slice carries the totals from each slic
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from staycast.operators.bounded import broadcast_if_small
 from staycast.sources.scratch import checkpoint
 
 SLICE_BITS = 16
+# A position has its partition above this many bits, and counts the partition's rows below.
+_PARTITION_BITS = 33
 
 
 def _sorted_slices(
     df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], slice_bits: int
 ) -> DataFrame:
+    """Add each row's ``_position`` in the sort, and its ``_slice``: a struct, so nulls can join."""
     # Range bounds come from sampling, so the positions are fixed before they are read twice.
     positioned = checkpoint(
         df.orderBy(*groups, *order).withColumn("_position", F.monotonically_increasing_id())
@@ -26,6 +30,14 @@ def _sorted_slices(
     return positioned.withColumn("_slice", F.struct(*groups, number))
 
 
+def _slices_of_group(groups: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*[F.col("_slice")[name] for name in groups]).orderBy("_slice._number")
+
+
+def _sum_of_earlier(name: str, slices: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(name).over(slices.rowsBetween(Window.unboundedPreceding, -1)))
+
+
 def running_totals(
     df: DataFrame,
     groups: Sequence[str],
@@ -45,9 +57,8 @@ def running_totals(
     rows = _sorted_slices(df, groups, order, slice_bits)
     whole_row = F.struct(*df.columns)
 
-    in_group = Window.partitionBy(*[F.col("_slice")[name] for name in groups])
-    across_slices = in_group.orderBy("_slice._number")
-    earlier_slices = across_slices.rowsBetween(Window.unboundedPreceding, -1)
+    slices = _slices_of_group(groups)
+    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     slice_sums = rows.groupBy("_slice").agg(
         F.count("*").alias("_rows"),
         F.min_by(whole_row, "_position").alias("_first_row"),
@@ -55,19 +66,17 @@ def running_totals(
     )
     carried = slice_sums.select(
         "_slice",
-        F.lead("_first_row").over(across_slices).alias("_after_slice"),
-        *[F.sum(name).over(in_group).alias(f"total_{name}") for name in measures],
-        *[
-            F.zeroifnull(F.sum(name).over(earlier_slices)).alias(f"_before_{name}")
-            for name in ("_rows", *measures)
-        ],
+        F.lead("_first_row").over(slices).alias("_after_slice"),
+        _sum_of_earlier("_rows", slices).alias("_earlier_rows"),
+        *[_sum_of_earlier(name, slices).alias(f"_before_{name}") for name in measures],
+        *[F.sum(name).over(all_slices).alias(f"total_{name}") for name in measures],
     )
 
     in_slice = Window.partitionBy("_slice").orderBy("_position")
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.join(carried, "_slice").select(
         *df.columns,
-        (F.col("_before__rows") + F.row_number().over(in_slice)).alias("row_number"),
+        (F.col("_earlier_rows") + F.row_number().over(in_slice)).alias("row_number"),
         *[
             (F.col(f"_before_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}")
             for name in measures
@@ -80,5 +89,14 @@ def running_totals(
 def number_rows(
     df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Number each group's rows from 1 in ``order``, as the bigint column ``name``."""
-    return running_totals(df, groups, order).select(*df.columns, F.col("row_number").alias(name))
+    """Number each group's rows from 1 in ``order``, as the bigint column ``name``.
+
+    Positions are consecutive within a partition, so one shift per partition turns them into
+    numbers, and the rows are not shuffled again after the sort.
+    """
+    rows = _sorted_slices(df, groups, order, _PARTITION_BITS)
+    sizes = rows.groupBy("_slice").agg(F.count("*").alias("n"), F.min("_position").alias("first"))
+    shift = _sum_of_earlier("n", _slices_of_group(groups)) + 1 - F.col("first")
+    shifts = broadcast_if_small(sizes.select("_slice", shift.alias("_shift")))
+    number = F.col("_position") + F.col("_shift")
+    return rows.join(shifts, "_slice").select(*df.columns, number.alias(name))

@@ -11,7 +11,7 @@ from staycast.operators import evaluation
 from staycast.operators.bounded import broadcast_if_small
 from staycast.operators.distribution import QUARTILES
 from staycast.operators.keyed import join_null_safe
-from staycast.operators.profile import column_name, per_column
+from staycast.operators.profile import aggregate_columns
 from staycast.sources.scratch import checkpoint
 
 SCORE_BINS = 1 << 14
@@ -26,46 +26,32 @@ def approx_distinct(df: DataFrame, precision_bits: int = 14) -> DataFrame:
 
     The standard error is below 1% at the default precision.
     """
-    # Hashing first admits every type, and empty text, which the sketch would skip.
-    sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {precision_bits})"
-    figures = per_column(f"array(count({{0}}), hll_sketch_estimate({sketch}))", df.columns)
-    return (
-        df.agg(figures.alias("figures"))
-        .select(F.posexplode("figures").alias("column_index", "figures"))
-        .select(
-            column_name(df.columns),
-            F.col("figures")[0].alias("n_values"),
-            F.col("figures")[1].alias("approx_distinct"),
-        )
-    )
+    # The sketch takes only integers and text, and would skip empty text.
+    others = [name for name, data_type in df.dtypes if data_type not in ("int", "bigint")]
+    values = df.withColumns({n: F.concat(F.lit("="), named(n).cast("string")) for n in others})
+    estimate = f"hll_sketch_estimate(hll_sketch_agg({{0}}, {precision_bits}))"
+    figures = f"struct(count({{0}}) AS n_values, {estimate} AS approx_distinct)"
+    return aggregate_columns(values, df.columns, figures).drop("column_index")
 
 
 def approx_quartiles(
-    df: DataFrame, groups: Sequence[str], columns: Sequence[str], accuracy: int = 4000
+    df: DataFrame, groups: Sequence[str], columns: Sequence[str], sketch_size: int = 8000
 ) -> DataFrame:
-    """Per group and column: exact count and extremes, and quartiles from a mergeable sketch.
+    """Per group and column: exact count and extremes, and quartiles from a KLL sketch.
 
-    Each quartile is one of the values, about ``n / accuracy`` ranks from the true one at most.
+    Each quartile is one of the values. At the default size, an error of 0.1% in its rank would be
+    seven standard deviations.
     """
-    shares = ", ".join(map(str, QUARTILES.values()))
-    figures = per_column(
+    figures = (
         "struct(count({0}) AS n, double(min({0})) AS min_value, double(max({0})) AS max_value,"
-        f" approx_percentile(double({{0}}), array({shares}), {accuracy}) AS quartiles)",
-        columns,
-    )
-    return (
-        df.groupBy(*groups)
-        .agg(figures.alias("figures"))
-        .select(*groups, F.posexplode("figures").alias("column_index", "figures"))
-        .select(
-            *groups,
-            column_name(columns),
-            "figures.n",
-            "figures.min_value",
-            *[F.col("figures.quartiles")[i].alias(name) for i, name in enumerate(QUARTILES)],
-            "figures.max_value",
-        )
+        f" kll_sketch_agg_double(double({{0}}), {sketch_size}) AS sketch)"
     )
+    quartiles = [
+        F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(p))).alias(name)
+        for name, p in QUARTILES.items()
+    ]
+    sketched = aggregate_columns(df, columns, figures, groups)
+    return sketched.select(*groups, "column_name", "n", "min_value", *quartiles, "max_value")
 
 
 def frequent_keys(df: DataFrame, key: str, min_share: float = 0.001) -> DataFrame:

@@ -25,6 +25,7 @@ from staycast.functions.scalars import flag, named, parse_int
 from staycast.operators.bounded import local_table
 from staycast.operators.cleaning import (
     cast_declared,
+    normalize_key,
     present,
     require_column,
     respell,
@@ -35,7 +36,7 @@ from staycast.operators.keyed import latest_per_key
 from staycast.sources.exports import store_parquet
 from staycast.sources.files import write_json
 from staycast.sources.schemas import HR_RECORDS, SURVEY_RESPONSES
-from staycast.sources.scratch import new_folder
+from staycast.sources.scratch import checkpoint, new_folder
 from staycast.sources.tables import read_input, read_table, table_path
 
 MONTHS_PER_YEAR = 12.0
@@ -99,17 +100,17 @@ def build_dataset(records: DataFrame, responses: DataFrame, key: str = KEY) -> D
     return derive_columns(joined)
 
 
-def record_run_metrics(dataset: DataFrame, folder: str) -> DataFrame:
-    """Write the dataset's size, leavers, attrition rate and columns as JSON, and return them."""
-    leavers = F.count_if(F.col(LABEL) == 1) if LABEL in dataset.columns else F.lit(None)
-    rows, positives = dataset.agg(F.count("*"), leavers).first()
+def record_run_metrics(employees: DataFrame, columns: list[str], folder: str) -> DataFrame:
+    """Write a dataset's size, leavers, attrition rate and columns as JSON, and return them."""
+    leavers = F.count_if(F.col(LABEL) == 1) if LABEL in columns else F.lit(None)
+    rows, positives = employees.agg(F.count("*"), leavers).first()
     metrics = {
         "rows": rows,
         "attrition_positive": positives,
         "attrition_rate": positives / rows if rows and positives is not None else None,
-        "columns": dataset.columns,
+        "columns": columns,
     }
-    spark = dataset.sparkSession
+    spark = employees.sparkSession
     report = {"timestamp": datetime.now(UTC).isoformat(), **metrics, "outdir": folder}
     write_json(spark, f"{folder}/{RUN_METRICS_FILE}", report)
     schema = "rows bigint, attrition_positive bigint, attrition_rate double, columns array<string>"
@@ -119,10 +120,17 @@ def record_run_metrics(dataset: DataFrame, folder: str) -> DataFrame:
 def read_feed(
     spark: SparkSession, path: str, schema: StructType, key: str, multiline: bool = True
 ) -> DataFrame:
-    """Read a raw input under its declared names and types, whatever the case of its headers."""
-    feed = respell_columns(read_input(spark, path, multiline), [key, *schema.names])
+    """Read a raw input under its declared names and types, whatever the case of its headers.
+
+    Further columns are kept, with inferred types.
+    """
+    declared = [key, *schema.names]
+    feed = respell_columns(read_input(spark, path, multiline), declared)
     require_column(feed, key, path)
-    return cast_declared(feed, schema)
+    if further := [name for name in feed.columns if name not in declared]:
+        inferred = read_input(spark, path, multiline, infer_types=True).schema
+        schema = StructType([*schema, *(inferred[name] for name in further)])
+    return normalize_key(cast_declared(feed, schema), key)
 
 
 def run_etl(
@@ -141,7 +149,7 @@ def run_etl(
     records = read_feed(spark, records_path, HR_RECORDS, key, multiline)
     responses = read_feed(spark, responses_path, SURVEY_RESPONSES, key, multiline)
     dataset = store_parquet(build_dataset(records, responses, key), output_dir)
-    record_run_metrics(dataset, output_dir)
+    record_run_metrics(dataset, dataset.columns, output_dir)
     return dataset
 
 
@@ -162,8 +170,8 @@ def read_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dataset written to scratch space, for jobs that pass over it many times."""
-    return store_parquet(read_dataset(spark, data_dir), new_folder(spark, "dataset"))
+    """The dataset computed once, for jobs that pass over all its columns several times."""
+    return checkpoint(read_dataset(spark, data_dir))
 
 
 def read_workforce(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +194,9 @@ def etl_employee_dataset(
 def etl_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row that sizes the dataset. The rate divides by all rows, unlabelled ones too."""
     folder = output_dir or new_folder(spark, "dataset")
-    return record_run_metrics(read_dataset(spark, data_dir), folder)
+    # The survey adds columns but no rows, so it needn't be scanned.
+    columns = read_dataset(spark, data_dir).columns
+    return record_run_metrics(read_workforce(spark, data_dir), columns, folder)
 
 
 def survey_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staycast.concurrency import run_together
 from staycast.domain import (
+    ANSWER_PREFIX,
     KEY,
     MAX_MISSING_SHARE,
     QUESTIONS,
@@ -17,33 +18,40 @@ from staycast.domain import (
     TARGET,
     TARGET_VALUES,
 )
-from staycast.functions.scalars import constant, parse_key
+from staycast.functions.scalars import constant, parse_int, parse_key
 from staycast.operators import embedded_csv
-from staycast.operators.cleaning import cast_declared, trim_text
-from staycast.plans.dataset import answer_columns, derive_columns
+from staycast.plans.dataset import derive_columns
 from staycast.plans.gate import Status
 from staycast.sources.exports import store_json
 from staycast.sources.keyed_table import BATCH, BatchFolders
-from staycast.sources.schemas import BIGINT, DATASET, HR_RECORDS, TABLES, TEXT, schema_of, without
+from staycast.sources.schemas import (
+    BIGINT,
+    DATASET,
+    HR_RECORDS,
+    INT,
+    TABLES,
+    TEXT,
+    schema_of,
+    without,
+)
 from staycast.sources.scratch import checkpoint, new_folder
 from staycast.sources.tables import read_table
 
 DELIVERY = "delivery_id"
-HR_FILE = without(HR_RECORDS, *RECORD_VERSION)
 
 
 def hr_rows(deliveries: DataFrame) -> DataFrame:
     """Every record of the HR files, typed and trimmed. Unreadable numbers become null."""
-    fields = embedded_csv.read_records(deliveries, "hr_csv", [DELIVERY], HR_FILE.names)
-    return trim_text(cast_declared(fields.withColumn(KEY, parse_key(F.col(KEY))), HR_FILE))
+    by_type = {BIGINT: parse_key, INT: parse_int, TEXT: F.trim}
+    parsers = {f.name: by_type[f.dataType] for f in without(HR_RECORDS, *RECORD_VERSION)}
+    return embedded_csv.read_records(deliveries, "hr_csv", [DELIVERY], parsers)
 
 
 def survey_rows(deliveries: DataFrame) -> DataFrame:
     """Every record of the survey files, with the answers as prefixed ints."""
-    fields = embedded_csv.read_records(
-        deliveries, "survey_csv", [DELIVERY], [KEY, *QUESTIONS], any_case=[KEY]
-    )
-    return fields.select(DELIVERY, parse_key(F.col(KEY)).alias(KEY), *answer_columns(fields))
+    parsers = {KEY: parse_key, **dict.fromkeys(QUESTIONS, parse_int)}
+    rows = embedded_csv.read_records(deliveries, "survey_csv", [DELIVERY], parsers, any_case=[KEY])
+    return rows.withColumnsRenamed({question: ANSWER_PREFIX + question for question in QUESTIONS})
 
 
 def with_verdicts(deliveries: DataFrame, max_missing_share: float = MAX_MISSING_SHARE) -> DataFrame:

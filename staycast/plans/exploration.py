@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from staycast.domain import KEY, LABEL
 from staycast.operators import distribution, profile, sketches
+from staycast.operators.bounded import broadcast_if_small
 from staycast.operators.cleaning import numeric_columns, present
-from staycast.operators.keyed import top_rows
+from staycast.operators.keyed import join_null_safe, top_rows
 from staycast.operators.rates import stack, value_shares
-from staycast.plans.dataset import read_dataset, read_workforce, stored_dataset
+from staycast.plans.dataset import build_dataset, read_dataset, read_workforce
 from staycast.plans.kpis import attrition_by, roles_by_attrition
-from staycast.sources.scratch import checkpoint
+from staycast.sources.exports import store_parquet
+from staycast.sources.schemas import DATASET
+from staycast.sources.scratch import checkpoint, new_folder
+from staycast.sources.tables import read_table
 
 CORRELATED_COLUMNS = (
     LABEL,
@@ -78,12 +82,20 @@ def exploration_report(dataset: DataFrame) -> DataFrame:
 
 def explore_dataset_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dataset, then report balance, nulls, summaries, correlations, boxes and rates."""
-    return exploration_report(stored_dataset(spark, data_dir))
+    dataset = store_parquet(read_dataset(spark, data_dir), new_folder(spark, "dataset"))
+    return exploration_report(dataset)
 
 
 def dataset_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five employees with the lowest numbers, and the size of the dataset."""
-    return profile.preview(read_dataset(spark, data_dir), KEY)
+    """The five employees with the lowest numbers, and the size of the dataset.
+
+    The dataset has a row for each HR key, so the keys alone tell its size and which rows to build.
+    """
+    records = read_table(spark, data_dir, "hr_records")
+    responses = read_table(spark, data_dir, "survey_responses")
+    shown = broadcast_if_small(profile.preview(records.select(KEY).distinct(), KEY))
+    rows = build_dataset(join_null_safe(records, shown, [KEY]), responses.join(shown, KEY, "semi"))
+    return rows.select(*DATASET.names, "total_rows")
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

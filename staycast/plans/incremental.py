@@ -11,7 +11,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.domain import KEY, RECORD_VERSION, RESPONSE_VERSION
+from staycast.domain import KEY, QUESTIONS, RECORD_VERSION, RESPONSE_VERSION
 from staycast.errors import InputError
 from staycast.operators.bounded import local_table
 from staycast.operators.cleaning import trim_text
@@ -29,7 +29,7 @@ def as_sides(records: DataFrame, responses: DataFrame) -> DataFrame:
     """Both feeds as one table, batch or streaming, in which each row fills one side."""
     attributes = [name for name in records.columns if name not in (KEY, *RECORD_VERSION)]
     record = F.struct(*RECORD_VERSION, *attributes).alias("record")
-    response = F.struct(*RESPONSE_VERSION, *answer_columns(responses)).alias("response")
+    response = F.struct(*RESPONSE_VERSION, *QUESTIONS).alias("response")
     return records.select(KEY, record).unionByName(
         identified(responses).select(KEY, response), allowMissingColumns=True
     )
@@ -43,8 +43,8 @@ def newest_sides() -> list[Column]:
 def dataset_of(sides: DataFrame) -> DataFrame:
     """Dataset rows from merged sides. A response stays hidden until its employee has a record."""
     flat = sides.where(F.col("record").isNotNull()).select("*", "record.*", "response.*")
-    bookkeeping = ("record", "response", *RECORD_VERSION, *RESPONSE_VERSION)
-    return derive_columns(trim_text(flat.drop(*bookkeeping)))
+    raw = ("record", "response", *RECORD_VERSION, *RESPONSE_VERSION, *QUESTIONS)
+    return derive_columns(trim_text(flat.select("*", *answer_columns(flat)).drop(*raw)))
 
 
 class IncrementalDataset:

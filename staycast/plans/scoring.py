@@ -9,9 +9,9 @@ from staycast.domain import KEY, LABEL, MODEL
 from staycast.errors import InputError
 from staycast.functions.scores import DEFAULT_THRESHOLD, predict
 from staycast.ml.models import LINEAR, LinearModel, load_model, save_model
-from staycast.ml.preprocessor import INDICATOR, MAX_LEVELS, NUMERIC, Feature, Preprocessor
+from staycast.ml.preprocessor import INDICATOR, MAX_FEATURES, NUMERIC, Feature, Preprocessor
+from staycast.ml.task import lay_out
 from staycast.ml.trainers import fit_logistic
-from staycast.ml.validation import lay_out
 from staycast.operators import evaluation
 from staycast.operators.bounded import collect_bounded
 from staycast.plans.dataset import identified, labelled, stored_dataset
@@ -24,7 +24,7 @@ from staycast.sources.tables import read_table
 def model_from_terms(terms: DataFrame, model_name: str) -> LinearModel:
     """A linear model without intercept from its rows of the terms table."""
     own_terms = terms.where(F.col(MODEL) == model_name)
-    rows = collect_bounded(own_terms, MAX_LEVELS, f"terms of {model_name}")
+    rows = collect_bounded(own_terms, MAX_FEATURES, f"terms of {model_name}")
     rows.sort(key=lambda term: term.term_id)
     features = [
         Feature(

@@ -9,7 +9,9 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site per expression triples the time to build a wide plan.
+    # The JVM never compiles longer methods, and wide tables can generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording a Python call site for every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,5 +1,6 @@
 """Readers for the source tables and for raw inputs given by path."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,17 +35,18 @@ def _holds_parquet(spark: SparkSession, path: str) -> bool:
     return next(data_file_names(spark, path), "").endswith(".parquet")
 
 
-def read_input(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read Parquet or header CSV, from a file or a folder. CSV fields stay raw text.
+def read_input(
+    spark: SparkSession, path: str, multiline: bool = True, infer_types: bool = False
+) -> DataFrame:
+    """Read Parquet or header CSV, from a file or a folder.
 
-    Allowing quoted line breaks makes each CSV file a single task. Pass ``multiline=False`` for
-    very large files that have none.
+    CSV fields stay raw text unless ``infer_types`` asks for the extra pass. Allowing quoted line
+    breaks makes each file a single task; pass ``multiline=False`` for large files that have none.
     """
     try:
         if _holds_parquet(spark, path):
             return spark.read.parquet(path)
-        return spark.read.csv(
-            path, header=True, escape='"', multiLine=multiline, enforceSchema=False
-        )
-    except PySparkException as error:
+        reader = spark.read.options(header=True, escape='"', enforceSchema=False)
+        return reader.csv(path, multiLine=multiline, inferSchema=infer_types)
+    except (PySparkException, Py4JJavaError) as error:
         raise InputError(f"cannot read {path}: {error}") from error

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.domain import DASHBOARD_MODEL, KEY, RECORD_VERSION, RESPONSE_VERSION
+from staycast.domain import DASHBOARD_MODEL, KEY, QUESTIONS, RECORD_VERSION, RESPONSE_VERSION
 from staycast.functions.scores import predict
 from staycast.ml.models import Model
 from staycast.operators.cleaning import trim_text
@@ -27,9 +27,9 @@ def _upsert_job(changed: DataFrame, folder: str, table_name: str) -> StreamJob:
 
 def latest_answers_job(responses: DataFrame, folder: str) -> StreamJob:
     """Keep each employee's newest answers. The state is one response per employee."""
-    response = F.struct(*RESPONSE_VERSION, *answer_columns(responses))
-    newest = identified(responses).groupBy(KEY).agg(F.max(response).alias("response"))
-    return _upsert_job(newest.select(KEY, "response.*").drop("submitted_at"), folder, "answers")
+    newest = F.max(F.struct(*RESPONSE_VERSION, *QUESTIONS)).alias("response")
+    kept = identified(responses).groupBy(KEY).agg(newest).select(KEY, "response.*")
+    return _upsert_job(kept.select(KEY, "response_id", *answer_columns(kept)), folder, "answers")
 
 
 def employee_features_job(records: DataFrame, responses: DataFrame, folder: str) -> StreamJob:

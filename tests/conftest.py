@@ -37,3 +37,26 @@ def medium_dir(data_root) -> str:
 def table(spark):
     """Build a small DataFrame from a schema and rows."""
     return lambda schema, rows: local_table(spark, rows, schema)
+
+
+@pytest.fixture
+def set_conf(spark):
+    """Change session settings for one test."""
+    previous = {}
+
+    def change(name: str, value: str) -> None:
+        previous.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(set_conf):
+    """Keep small shuffles from collapsing into one partition, as large ones wouldn't."""
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
