@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from staycast.operators.bounded import broadcast_if_small
 from staycast.sources.scratch import checkpoint
 
-SLICE_BITS = 16
+SLICE_BITS = 14
 # A position has its partition above this many bits, and counts the partition's rows below.
 _PARTITION_BITS = 33
 

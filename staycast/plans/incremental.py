@@ -66,7 +66,7 @@ class IncrementalDataset:
         arrived = as_sides(records, responses).withColumns(
             {"first_batch": F.when(F.col("record").isNotNull(), batch), "last_batch": F.lit(batch)}
         )
-        known = self._table.read(matching=arrived.select(KEY).distinct())
+        known = self._table.read(matching=arrived)
         span = F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")
         changed = arrived.unionByName(known).groupBy(KEY).agg(*newest_sides(), *span)
         self._table.upsert(changed, batch)

@@ -7,10 +7,11 @@ from staycast.domain import KEY, LABEL, MODEL
 from staycast.functions.scalars import month_start
 from staycast.functions.scores import is_probability
 from staycast.operators import evaluation, sketches
+from staycast.operators.skew import join_salted
 from staycast.plans.dataset import identified, labelled, read_workforce
 from staycast.plans.risk import newest_predictions, with_threshold
 from staycast.sources.exports import store_json
-from staycast.sources.scratch import checkpoint, new_folder
+from staycast.sources.scratch import new_folder
 from staycast.sources.tables import read_table
 
 RECALL_TARGETS_PCT = (50, 70, 80, 90, 100)
@@ -88,10 +89,8 @@ def approx_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ROC-AUC and F1 within each department."""
-    # Scores repeat per employee. Spark can split a skewed key only if both sides of the join are
-    # freshly shuffled, which the checkpoint ensures.
-    departments = checkpoint(identified(read_workforce(spark, data_dir)).select(KEY, "department"))
-    scored = read_validation_scores(spark, data_dir).join(departments, KEY)
+    departments = identified(read_workforce(spark, data_dir)).select(KEY, "department")
+    scored = join_salted(read_validation_scores(spark, data_dir), departments, KEY)
     groups = [MODEL, "department"]
     metrics = evaluation.summarize(evaluation.sweep(scored, groups), groups)
     return metrics.select(*groups, "n", "positives", "roc_auc", "f1")

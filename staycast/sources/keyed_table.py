@@ -101,7 +101,8 @@ class KeyedTable:
         if snapshot:
             rows = rows.unionByName(self._snapshots.read(snapshot))
         if matching is not None:
-            rows = join_null_safe(rows, matching.select(*self.keys), self.keys, "left_semi")
+            wanted = matching.select(*self.keys).distinct()
+            rows = join_null_safe(rows, wanted, self.keys, "left_semi")
         if len(snapshot) + len(unfolded) > 1:
             rows = latest_per_key(rows, self.keys, [BATCH])
         return rows.drop(BATCH)

@@ -1,7 +1,9 @@
 """Declared schemas of the source tables."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -17,6 +19,8 @@ INT = IntegerType()
 BIGINT = LongType()
 DOUBLE = DoubleType()
 TEXT = StringType()
+BOOLEAN = BooleanType()
+DATE = DateType()
 # The feeds hold UTC without a zone, so weeks and months don't depend on the session's time zone.
 TIMESTAMP = TimestampNTZType()
 

@@ -1,5 +1,7 @@
 """Streams that keep one row per employee or record current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,18 +9,22 @@ from staycast.domain import DASHBOARD_MODEL, KEY, QUESTIONS, RECORD_VERSION, RES
 from staycast.functions.scores import predict
 from staycast.ml.models import Model
 from staycast.operators.cleaning import trim_text
+from staycast.operators.skew import join_salted
 from staycast.plans.dataset import answer_columns, current_answers, derive_columns, identified
 from staycast.plans.incremental import as_sides, dataset_of, newest_sides
 from staycast.plans.risk import SHOWN_ATTRIBUTES
 from staycast.plans.scoring import load_linear_model
 from staycast.plans.serving import EMPLOYEES, employee_attributes
 from staycast.sources.exports import store_parquet
-from staycast.sources.keyed_table import KeyedTable
+from staycast.sources.keyed_table import BatchFolders, KeyedTable
+from staycast.sources.schemas import BIGINT, DOUBLE, INT, schema_of
 from staycast.sources.scratch import new_folder
 from staycast.sources.tables import read_table, stream_table
 from staycast.streaming.job import StreamJob
 from staycast.streaming.sinks import Ledger
 
+RECORD_SCORES = schema_of(record_id=BIGINT, employee_number=BIGINT, proba=DOUBLE, pred=INT)
+
 
 def _upsert_job(changed: DataFrame, folder: str, table_name: str) -> StreamJob:
     table = KeyedTable(changed.sparkSession, f"{folder}/{table_name}", changed.schema, [KEY])
@@ -47,15 +53,18 @@ def record_scoring_job(
     records: DataFrame, responses: DataFrame, model: Model, threshold: float, folder: str
 ) -> StreamJob:
     """Score each arriving record once, with its employee's newest of the static ``responses``."""
+    spark = records.sparkSession
     # Stored once, or every batch would deduplicate the whole survey again.
-    scratch = new_folder(records.sparkSession, "answers")
-    answers = store_parquet(current_answers(responses), scratch)
-    prepared = derive_columns(trim_text(identified(records)).join(answers, KEY, "left"))
-    scores = model.score(prepared, "proba").select(
-        "record_id", KEY, "proba", predict(F.col("proba"), threshold).alias("pred")
-    )
-    ledger = Ledger(scores, f"{folder}/scores", "record_id")
-    return StreamJob(scores, ledger.append, ledger.read, folder)
+    answers = store_parquet(current_answers(responses), new_folder(spark, "answers"))
+    ledger = Ledger(BatchFolders(spark, f"{folder}/scores", RECORD_SCORES), "record_id")
+
+    def decide(arrived: DataFrame) -> DataFrame:
+        prepared = derive_columns(join_salted(arrived, answers, KEY, "left"))
+        scores = model.score(prepared, "proba")
+        return scores.withColumn("pred", predict(F.col("proba"), threshold))
+
+    store = partial(ledger.append, prepare=decide)
+    return StreamJob(trim_text(identified(records)), store, ledger.read, folder)
 
 
 def stream_latest_survey_answers(

@@ -19,33 +19,52 @@ from staycast.domain import (
 from staycast.functions.scalars import is_missing, week_start
 from staycast.functions.scores import is_probability
 from staycast.operators.cleaning import trim_text
+from staycast.operators.keyed import latest_per_key
 from staycast.operators.rates import stack
 from staycast.plans.dataset import derive_columns, read_workforce
 from staycast.plans.risk import with_threshold
 from staycast.sources.exports import store_parquet
+from staycast.sources.keyed_table import BatchFolders, KeyedTable
+from staycast.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, TEXT, schema_of
 from staycast.sources.scratch import new_folder
 from staycast.sources.tables import read_table, stream_table
 from staycast.streaming.job import StreamJob
-from staycast.streaming.sinks import Counters, Ledger, NewestRows
+from staycast.streaming.sinks import Counters, Ledger, merge_newest
 
 ALERTED_DEPARTMENTS = 3
 
+DEPARTMENT_ATTRITION = schema_of(
+    department=TEXT, n=BIGINT, attrition_positive=BIGINT, attrition_rate=DOUBLE, n_labelled=BIGINT
+)
+WEEKLY_QUALITY = schema_of(
+    week_start=DATE, column_name=TEXT, n=BIGINT, n_missing=BIGINT, frac=DOUBLE, failed=BOOLEAN
+)
+TEAM_ALERTS = schema_of(
+    model_name=TEXT,
+    week_start=DATE,
+    department=TEXT,
+    n=BIGINT,
+    n_flagged=BIGINT,
+    flagged_share=DOUBLE,
+    alert=BOOLEAN,
+)
+
 
 def department_attrition_job(records: DataFrame, folder: str) -> StreamJob:
     """Keep attrition per department, moving employees whose record changes."""
+    spark = records.sparkSession
     rows = derive_columns(trim_text(records)).select(KEY, *RECORD_VERSION, "department", LABEL)
-    employees = NewestRows(rows, f"{folder}/employees", [KEY], RECORD_VERSION)
+    employees = KeyedTable(spark, f"{folder}/employees", rows.schema, [KEY])
     rate = F.try_divide("attrition_positive", "n_labelled")
     kpis = Counters(
-        rows,
-        f"{folder}/department_attrition",
+        BatchFolders(spark, f"{folder}/department_attrition", DEPARTMENT_ATTRITION),
         ["department"],
         {"attrition_positive": F.col(LABEL) == 1, "n_labelled": F.col(LABEL).isNotNull()},
         lambda counts: counts.withColumn("attrition_rate", rate),
     )
 
     def store(arrived: DataFrame, batch: int) -> None:
-        kpis.update(batch, *employees.merge(arrived, batch))
+        kpis.update(batch, *merge_newest(employees, arrived, RECORD_VERSION, batch))
 
     return StreamJob(rows, store, lambda: kpis.read().drop("n_labelled"), folder)
 
@@ -54,29 +73,25 @@ def survey_quality_job(
     responses: DataFrame, folder: str, max_missing_share: float = MAX_MISSING_SHARE
 ) -> StreamJob:
     """Keep the share of missing values per week and column, counting each response once."""
-    checked = (KEY, *QUESTIONS)
+    spark = responses.sparkSession
+    flags = {name: f"lacks_{name}" for name in (KEY, *QUESTIONS)}
     rows = responses.select(
         "response_id",
         week_start(F.col("submitted_at")).alias("week_start"),
-        *[is_missing(F.col(name).cast("string")).alias(f"lacks_{name}") for name in checked],
+        *[is_missing(F.col(name).cast("string")).alias(flag) for name, flag in flags.items()],
     )
-
-    def by_column(flags: DataFrame) -> DataFrame:
-        lacking = {name: F.col(f"lacks_{name}") for name in checked}
-        return stack(flags, lacking, "column_name", "missing")
-
-    ledger = Ledger(rows, f"{folder}/responses", "response_id")
+    ledger = Ledger(BatchFolders(spark, f"{folder}/responses", rows.schema), "response_id")
     share = F.col("n_missing") / F.col("n")
     weeks = Counters(
-        by_column(rows),
-        f"{folder}/weekly_quality",
+        BatchFolders(spark, f"{folder}/weekly_quality", WEEKLY_QUALITY),
         ["week_start", "column_name"],
         {"n_missing": F.col("missing")},
         lambda counts: counts.withColumns({"frac": share, "failed": share > max_missing_share}),
     )
 
     def store(arrived: DataFrame, batch: int) -> None:
-        weeks.update(batch, by_column(ledger.append(arrived, batch)))
+        lacking = {name: F.col(flag) for name, flag in flags.items()}
+        weeks.update(batch, stack(ledger.append(arrived, batch), lacking, "column_name", "missing"))
 
     return StreamJob(rows, store, weeks.read, folder)
 
@@ -95,26 +110,27 @@ def team_alerts_job(
 
     Each employee counts with their last prediction of the week.
     """
-    scratch = new_folder(log.sparkSession, "departments")
+    spark = log.sparkSession
+    scratch = new_folder(spark, "departments")
     departments = store_parquet(employees.select(KEY, "department"), scratch)
     keys = [KEY, MODEL, "week_start"]
     rows = (
         with_threshold(log.where(is_probability(F.col("proba"))), models)
         .withColumn("week_start", week_start(F.col("scored_at")))
-        .join(departments, KEY)
-        .select(*keys, *PREDICTION_VERSION, "department", "pred")
+        .select(*keys, *PREDICTION_VERSION, "pred")
     )
-    predictions = NewestRows(rows, f"{folder}/predictions", keys, PREDICTION_VERSION)
+    kept = KeyedTable(spark, f"{folder}/predictions", schema_of(rows.schema, department=TEXT), keys)
     alerts = Counters(
-        rows,
-        f"{folder}/alerts",
+        BatchFolders(spark, f"{folder}/alerts", TEAM_ALERTS),
         [MODEL, "week_start", "department"],
         {"n_flagged": F.col("pred") == 1},
         _with_alerts,
     )
 
     def store(arrived: DataFrame, batch: int) -> None:
-        alerts.update(batch, *predictions.merge(arrived, batch))
+        # Reduced before the join, so an employee who floods the log cannot skew it.
+        placed = latest_per_key(arrived, keys, PREDICTION_VERSION).join(departments, KEY)
+        alerts.update(batch, *merge_newest(kept, placed, PREDICTION_VERSION, batch))
 
     return StreamJob(rows, store, alerts.read, folder)
 

@@ -1,95 +1,79 @@
-"""Sinks whose work follows the size of a batch rather than that of the history.
+"""Sinks that write only what a batch changes.
 
 Each builds a batch only from the batches before it, so a replayed batch gives the same result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.operators.bounded import local_table
 from staycast.operators.keyed import latest_per_key
 from staycast.sources.keyed_table import BATCH, BatchFolders, KeyedTable
 from staycast.sources.scratch import checkpoint
 
+Step = Callable[[DataFrame], DataFrame]
 
+
+@dataclass(frozen=True)
 class Ledger:
-    """An append-only table, shaped like ``rows``, that takes each id once."""
-
-    def __init__(self, rows: DataFrame, path: str, row_id: str) -> None:
-        self._folders = BatchFolders(rows.sparkSession, path, rows.schema)
-        self._id = row_id
-
-    def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store and return the rows with a new id. Rows with one id must be copies."""
-        new = rows.distinct()
-        if earlier := self._folders.numbers(before=batch):
-            # Ids mostly rise, so Parquet statistics let this range skip nearly all old files.
-            lowest, highest = rows.agg(F.min(self._id), F.max(self._id)).first()
-            seen = self._folders.read(earlier).where(F.col(self._id).between(lowest, highest))
-            new = new.join(seen, self._id, "left_anti")
-        self._folders.write(new, batch)
-        return self._folders.read([batch]).drop(BATCH)
+    """An append-only table that takes each id once. Rows that share an id must be copies."""
+
+    folders: BatchFolders
+    row_id: str
+
+    def append(self, rows: DataFrame, batch: int, prepare: Step = lambda rows: rows) -> DataFrame:
+        """Store and return the rows with a new id, which ``prepare`` gives the table's columns."""
+        new = prepare(rows).select(*self.folders.schema.names).distinct()
+        if earlier := self.folders.numbers(before=batch):
+            # Ids mostly rise, so Parquet statistics let this range skip nearly all old rows.
+            lowest, highest = rows.agg(F.min(self.row_id), F.max(self.row_id)).first()
+            seen = self.folders.read(earlier).where(F.col(self.row_id).between(lowest, highest))
+            new = new.join(seen, self.row_id, "left_anti")
+        self.folders.write(new, batch)
+        return self.folders.read([batch]).drop(BATCH)
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._folders.read(self._folders.numbers()).drop(BATCH)
-
-
-class NewestRows:
-    """The newest row per key, shaped like ``rows``, and what each batch changes about them."""
+        return self.folders.read(self.folders.numbers()).drop(BATCH)
 
-    def __init__(
-        self, rows: DataFrame, path: str, keys: Sequence[str], version: Sequence[str]
-    ) -> None:
-        self._table = KeyedTable(rows.sparkSession, path, rows.schema, keys)
-        self._version = version
 
-    def merge(self, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
-        """Merge a batch in; return the rows of its keys as they are now, and as they were."""
-        keys = self._table.keys
-        previous = checkpoint(self._table.read(batch, matching=rows.select(*keys).distinct()))
-        newest = latest_per_key(previous.unionByName(rows), keys, self._version)
-        return self._table.upsert(newest, batch), previous
+def merge_newest(
+    table: KeyedTable, rows: DataFrame, version: Sequence[str], batch: int
+) -> tuple[DataFrame, DataFrame]:
+    """Keep the newest row per key; return the rows of the batch's keys after it, and before it."""
+    previous = checkpoint(table.read(before=batch, matching=rows))
+    newest = latest_per_key(previous.unionByName(rows), table.keys, version)
+    return table.upsert(newest, batch), previous
 
 
+@dataclass(frozen=True)
 class Counters:
     """A stored report of how many rows per group meet each condition. ``n`` counts them all.
 
     ``finish`` adds the columns that follow from the counts, such as rates and ranks.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        path: str,
-        groups: Sequence[str],
-        conditions: Mapping[str, Column],
-        finish: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        self._groups = groups
-        self._conditions = {"n": F.lit(True), **conditions}
-        self._finish = finish
-        empty_report = finish(self._votes(local_table(rows.sparkSession, [], rows.schema), 1))
-        self._folders = BatchFolders(rows.sparkSession, path, empty_report.schema)
+    folders: BatchFolders
+    groups: Sequence[str]
+    conditions: Mapping[str, Column]
+    finish: Step
 
     def update(self, batch: int, added: DataFrame, removed: DataFrame | None = None) -> None:
         """Count rows in and out. A group that is left without rows disappears."""
         votes = self._votes(added, 1)
         if removed is not None:
             votes = votes.unionByName(self._votes(removed, -1))
-        votes = votes.unionByName(self._folders.read_last(before=batch).select(*votes.columns))
-        sums = votes.groupBy(*self._groups).agg(*[F.sum(n).alias(n) for n in self._conditions])
-        self._folders.write(self._finish(sums.where(F.col("n") > 0)), batch)
+        votes = votes.unionByName(self.folders.read_last(before=batch).select(*votes.columns))
+        sums = [F.sum(name).alias(name) for name in ("n", *self.conditions)]
+        counts = votes.groupBy(*self.groups).agg(*sums).where(F.col("n") > 0)
+        self.folders.write(self.finish(counts), batch)
 
     def read(self) -> DataFrame:
         """The report after the newest batch."""
-        return self._folders.read_last()
+        return self.folders.read_last()
 
     def _votes(self, rows: DataFrame, sign: int) -> DataFrame:
-        votes = [
-            F.when(condition, sign).otherwise(0).cast("bigint").alias(name)
-            for name, condition in self._conditions.items()
-        ]
-        return rows.select(*self._groups, *votes)
+        votes = [F.when(met, sign).otherwise(0).alias(n) for n, met in self.conditions.items()]
+        return rows.select(*self.groups, F.lit(sign).alias("n"), *votes)
