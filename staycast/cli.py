@@ -12,9 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycast.domain import KEY, MAX_MISSING_SHARE
 from staycast.errors import StaycastError
-from staycast.plans import dataset, exploration, features, gate, kpis, serving, training, weekly
+from staycast.plans import (
+    dataset,
+    exploration,
+    features,
+    gate,
+    kpis,
+    registry,
+    serving,
+    training,
+    weekly,
+)
 from staycast.session import build_session
-from staycast.sources.exports import export_summary_csv, store_parquet
+from staycast.sources.exports import export_csv
+from staycast.sources.metric_store import scan_metric_files
 from staycast.sources.serving_store import open_store
 from staycast.sources.tables import read_input
 
@@ -46,7 +57,7 @@ _OPTIONS = {
     "model-name": {"help": "the name that the model is registered under, such as LogReg"},
     "registry": {"help": "the JSON metric registry"},
     "name": {"type": _find_query, "help": "a query, such as plans.risk.department_risk"},
-    "save-to": {"default": None, "help": "store the result as Parquet instead of showing it"},
+    "save-to": {"default": None, "help": "a new folder for the result, instead of showing it"},
 }
 
 
@@ -71,7 +82,7 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the exploration report of a dataset."""
     report = exploration.exploration_report(read_input(spark, args.dataset))
-    export_summary_csv(report, args.output, ["section", "item", "detail", "measure"])
+    export_csv(report.orderBy(*report.columns), f"{args.output}/exploration")
 
 
 def _kpis(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,6 +112,12 @@ def _network(spark: SparkSession, args: argparse.Namespace) -> None:
     training.run_network(read_input(spark, args.dataset), training.Folders.under(args.output))
 
 
+def _leaderboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the model comparison of every folder with metric files under the output folder."""
+    ranked = registry.leaderboard(scan_metric_files(spark, args.output))
+    export_csv(ranked.orderBy("workspace", "model_rank"), f"{args.output}/leaderboard")
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score everyone with a saved model, and replace its predictions and metrics."""
     employees, store = read_input(spark, args.dataset), open_store(spark, args.target)
@@ -127,7 +144,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over the source tables."""
     result = args.name(spark, args.data)
     if args.save_to:
-        store_parquet(result, args.save_to)
+        result.write.parquet(args.save_to)
     else:
         result.show(truncate=60)
 
@@ -141,6 +158,7 @@ _COMMANDS = {
     "train": (_train, "dataset model output"),
     "baselines": (_baselines, "dataset output"),
     "network": (_network, "dataset output"),
+    "leaderboard": (_leaderboard, "output"),
     "score": (_score, "dataset model-path model-name registry target"),
     "employees": (_employees, "dataset target"),
     "effects": (_effects, "model-path model-name output target"),

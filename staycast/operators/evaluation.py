@@ -194,6 +194,47 @@ def recall_thresholds(points: DataFrame, groups: Groups, targets_pct: Sequence[i
     )
 
 
+def cheapest_thresholds(points: DataFrame, groups: Groups, miss_costs: Sequence[int]) -> DataFrame:
+    """Per group and cost of a miss, counted in false alarms, the threshold that costs least.
+
+    ``saving`` compares with flagging nobody, and is negative where that would be cheaper.
+    """
+    tp, fp, fn, miss_cost = F.col("tp"), F.col("fp"), F.col("fn"), F.col("miss_cost")
+    cost, saving = miss_cost * fn + fp, miss_cost * tp - fp
+    point = F.struct("threshold", "tp", "fp", "fn", cost.alias("cost"), saving.alias("saving"))
+    return (
+        points.withColumn("miss_cost", F.explode(F.lit(list(miss_costs))))
+        .groupBy(*groups, "miss_cost")
+        .agg(at_best(point, saving).alias("point"))
+        .select(*groups, "miss_cost", "point.*")
+    )
+
+
+def score_drift(scores: DataFrame, baseline: DataFrame, groups: Groups, period: str) -> DataFrame:
+    """The population stability index (``psi``) of each period's scores against a group's baseline.
+
+    Both are counted in ten bins, with half a row added to each so that empty bins stay finite.
+    """
+
+    def histogram(df: DataFrame, keys: Groups, suffix: str) -> DataFrame:
+        n, bins = F.count("*"), 10
+        counts = [F.count_if(score_bin(F.col("score"), bins) == i) for i in range(bins)]
+        shares = F.array(*[(count + 0.5) / (n + 0.5 * bins) for count in counts])
+        return df.groupBy(*keys).agg(
+            n.alias(f"n{suffix}"),
+            F.avg("score").alias(f"mean_score{suffix}"),
+            shares.alias(f"shares{suffix}"),
+        )
+
+    terms = F.zip_with("shares", "shares_baseline", lambda p, q: (p - q) * F.log(p / q))
+    return (
+        histogram(scores, [*groups, period], "")
+        .join(histogram(baseline, groups, "_baseline"), list(groups), "left")
+        .withColumn("psi", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
+        .drop("shares", "shares_baseline")
+    )
+
+
 def fold_summary(scored: DataFrame, groups: Groups) -> DataFrame:
     """The mean and population spread of ROC-AUC and F1 over the values of the column ``fold``."""
     by_fold = [*groups, "fold"]

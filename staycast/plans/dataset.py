@@ -36,7 +36,7 @@ from staycast.operators.keyed import latest_per_key
 from staycast.sources.exports import store_parquet
 from staycast.sources.files import write_json
 from staycast.sources.schemas import HR_RECORDS, SURVEY_RESPONSES
-from staycast.sources.scratch import checkpoint, new_folder
+from staycast.sources.scratch import checkpoint, output_folder
 from staycast.sources.tables import read_input, read_table, table_path
 
 MONTHS_PER_YEAR = 12.0
@@ -187,13 +187,13 @@ def etl_employee_dataset(
         spark,
         table_path(data_dir, "hr_records"),
         table_path(data_dir, "survey_responses"),
-        output_dir or new_folder(spark, "dataset"),
+        output_folder(spark, output_dir, "dataset"),
     )
 
 
 def etl_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row that sizes the dataset. The rate divides by all rows, unlabelled ones too."""
-    folder = output_dir or new_folder(spark, "dataset")
+    folder = output_folder(spark, output_dir, "dataset")
     # The survey adds columns but no rows, so it needn't be scanned.
     columns = read_dataset(spark, data_dir).columns
     return record_run_metrics(read_workforce(spark, data_dir), columns, folder)

@@ -34,7 +34,7 @@ from staycast.sources.schemas import (
     schema_of,
     without,
 )
-from staycast.sources.scratch import checkpoint, new_folder
+from staycast.sources.scratch import checkpoint, output_folder
 from staycast.sources.tables import read_table
 
 DELIVERY = "delivery_id"
@@ -163,13 +163,13 @@ def delivery_quality_gate(
     """Give every delivery its own PASS, FAIL or ERROR verdict, and store the verdicts as JSON."""
     checked = with_verdicts(read_table(spark, data_dir, "file_deliveries"))
     verdicts = checked.drop("received_at", "hr_csv", "survey_csv")
-    return store_json(verdicts, output_dir or new_folder(spark, "verdicts"))
+    return store_json(verdicts, output_folder(spark, output_dir, "verdicts"))
 
 
 def gated_delivery_etl(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the deliveries that pass the gate, quarantine the rest and return the stored rows."""
-    store = DeliveryStore(spark, output_dir or new_folder(spark, "deliveries"))
+    store = DeliveryStore(spark, output_folder(spark, output_dir, "deliveries"))
     store.load(read_table(spark, data_dir, "file_deliveries"))
     return store.accepted()

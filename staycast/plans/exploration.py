@@ -103,6 +103,11 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_shares(read_workforce(spark, data_dir), LABEL)
 
 
+def dataset_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and share of nulls in every column, which is what training has to fill in."""
+    return profile.null_profile(read_dataset(spark, data_dir))
+
+
 def top_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten columns of the dataset with the most nulls. Blank text is not null here."""
     return emptiest_columns(read_dataset(spark, data_dir))

@@ -28,10 +28,16 @@ SELECT attrition_label, count(*) AS n, count(*) / sum(count(*)) OVER () AS pct
 FROM ({WORKFORCE}) GROUP BY attrition_label
 """
 
-TOP_NULL_COLUMNS = f"""
-SELECT column_name, row_number() OVER (ORDER BY count(cell), position)::INT AS null_rank,
+NULL_PROFILE = f"""
+SELECT position::INT - 1 AS column_index, column_name,
        count(*) - count(cell) AS "nulls", (count(*) - count(cell)) / count(*) AS frac
-FROM ({DATASET_CELLS}) GROUP BY column_name, position QUALIFY null_rank <= 10
+FROM ({DATASET_CELLS}) GROUP BY column_name, position
+"""
+
+TOP_NULL_COLUMNS = f"""
+SELECT column_name, row_number() OVER (ORDER BY "nulls" DESC, column_index)::INT AS null_rank,
+       "nulls", frac
+FROM ({NULL_PROFILE}) QUALIFY null_rank <= 10
 """
 
 NUMERIC_SUMMARY = f"""

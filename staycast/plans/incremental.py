@@ -18,7 +18,7 @@ from staycast.operators.cleaning import trim_text
 from staycast.plans.dataset import answer_columns, derive_columns, identified
 from staycast.sources.keyed_table import KeyedTable
 from staycast.sources.schemas import DATASET, HR_RECORDS, INT, SURVEY_RESPONSES, schema_of
-from staycast.sources.scratch import new_folder
+from staycast.sources.scratch import output_folder
 from staycast.sources.tables import read_table
 
 # Where the backfill starts its second and third batch.
@@ -89,7 +89,7 @@ def incremental_dataset_refresh(
     cuts: Sequence[str] = BACKFILL_CUTS,
 ) -> DataFrame:
     """Backfill the stored dataset period by period, resuming after the last finished one."""
-    dataset = IncrementalDataset(spark, output_dir or new_folder(spark, "incremental"))
+    dataset = IncrementalDataset(spark, output_folder(spark, output_dir, "incremental"))
     records = read_table(spark, data_dir, "hr_records")
     responses = read_table(spark, data_dir, "survey_responses")
     for batch, period in enumerate(pairwise([None, *cuts, None]), start=1):

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.concurrency import run_together
@@ -12,7 +12,7 @@ from staycast.functions.scalars import band, ratio_or_zero
 from staycast.operators.keyed import top_rows
 from staycast.operators.rates import rate_cube, rates_by, stack
 from staycast.plans.dataset import read_dataset, read_workforce
-from staycast.sources.exports import export_csv, export_summary_csv
+from staycast.sources.exports import export_csv
 from staycast.sources.scratch import checkpoint, new_folder
 
 # The dashboard's bands: exclusive upper edges, then labels. Unknown values join the top band.
@@ -42,10 +42,13 @@ def roles_by_attrition(employees: DataFrame, k: int = 10) -> DataFrame:
     return top.select("job_role", "role_rank", "n", "attrition_rate")
 
 
+def band_segments() -> dict[str, Column]:
+    """An employee's income band and tenure band, by name."""
+    return {name: band(F.col(column), *bands) for name, (column, bands) in BAND_TABLES.items()}
+
+
 def _segment_kpis(employees: DataFrame) -> DataFrame:
-    segments = {table: F.col(column) for table, column in CATEGORY_TABLES.items()}
-    for table, (column, bands) in BAND_TABLES.items():
-        segments[table] = band(F.col(column), *bands)
+    segments = {table: F.col(column) for table, column in CATEGORY_TABLES.items()} | band_segments()
     keys = ["kpi_table", "segment"]
     return attrition_by(stack(employees, segments, *keys), keys)
 
@@ -74,7 +77,7 @@ def export_kpis(employees: DataFrame, output_dir: str) -> DataFrame:
         rows = rows.select("segment", "n", "attrition_rate")
         order = ["segment"] if table in BAND_TABLES else [F.desc("attrition_rate"), "segment"]
         folder = f"{output_dir}/attrition_by_{table}"
-        exports.append(partial(export_summary_csv, rows, folder, order))
+        exports.append(partial(export_csv, rows.orderBy(*order), folder))
     run_together(employees.sparkSession, exports)
     return overview.unionByName(segment_kpis)
 

@@ -11,10 +11,13 @@ from staycast.operators.skew import join_salted
 from staycast.plans.dataset import identified, labelled, read_workforce
 from staycast.plans.risk import newest_predictions, with_threshold
 from staycast.sources.exports import store_json
-from staycast.sources.scratch import new_folder
+from staycast.sources.scratch import output_folder
 from staycast.sources.tables import read_table
 
 RECALL_TARGETS_PCT = (50, 70, 80, 90, 100)
+MISS_COSTS = (2, 5, 10, 20)
+# By the usual rule of thumb, a larger population stability index is a real shift.
+DRIFT_LIMIT = 0.25
 
 _CELLS = ("tp", "fp", "fn", "tn")
 
@@ -64,7 +67,7 @@ def best_f1_threshold(
     """Each model's threshold with the highest F1 and the confusion matrix there, stored as JSON."""
     best = evaluation.summarize(_model_sweep(spark, data_dir), [MODEL]).select(MODEL, "best.*")
     tuned = best.withColumnsRenamed({"threshold": "best_threshold", "f1": "best_f1"})
-    return store_json(tuned, output_dir or new_folder(spark, "thresholds"))
+    return store_json(tuned, output_folder(spark, output_dir, "thresholds"))
 
 
 def cv_fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +80,11 @@ def threshold_for_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.recall_thresholds(_model_sweep(spark, data_dir), [MODEL], RECALL_TARGETS_PCT)
 
 
+def threshold_for_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's cheapest threshold when a missed leaver costs 2, 5, 10 or 20 false alarms."""
+    return evaluation.cheapest_thresholds(_model_sweep(spark, data_dir), [MODEL], MISS_COSTS)
+
+
 def observed_rate_by_score_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's predicted chance of leaving next to the observed rate, in ten bands."""
     return evaluation.calibration_bands(read_validation_scores(spark, data_dir), [MODEL])
@@ -96,12 +104,17 @@ def department_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.select(*groups, "n", "positives", "roc_auc", "f1")
 
 
+def _monthly_scores(log: DataFrame) -> DataFrame:
+    """Each month's last valid prediction per model and employee, as ``score``."""
+    dated = log.withColumn("month_start", month_start(F.col("scored_at")))
+    return newest_predictions(dated, ["month_start"]).withColumn("score", F.col("proba"))
+
+
 def monthly_performance(log: DataFrame, employees: DataFrame, models: DataFrame) -> DataFrame:
     """Compare each month's last prediction per employee with the label, model by model."""
-    dated = log.withColumn("month_start", month_start(F.col("scored_at")))
     labels = labelled(employees).select(KEY, F.col(LABEL).alias("label"))
-    scored = with_threshold(newest_predictions(dated, ["month_start"]).join(labels, KEY), models)
-    scored = scored.withColumnsRenamed({"proba": "score", "threshold": "served_threshold"})
+    decided = with_threshold(_monthly_scores(log).join(labels, KEY), models)
+    scored = decided.withColumnRenamed("threshold", "served_threshold")
 
     groups = [MODEL, "month_start", "served_threshold"]
     points = evaluation.sweep(scored, groups)
@@ -120,3 +133,14 @@ def monthly_model_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
         read_workforce(spark, data_dir),
         read_table(spark, data_dir, "saved_models"),
     )
+
+
+def monthly_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's served scores have moved from the model's held-out ones.
+
+    It needs no labels, so it warns long before anybody has left.
+    """
+    log = read_table(spark, data_dir, "prediction_log")
+    baseline = read_validation_scores(spark, data_dir)
+    drift = evaluation.score_drift(_monthly_scores(log), baseline, [MODEL], "month_start")
+    return drift.withColumn("drifted", F.col("psi") > DRIFT_LIMIT)

@@ -105,6 +105,13 @@ WHERE tp > 0 AND 100 * tp >= target_pct * (tp + fn)
 QUALIFY row_number() OVER (PARTITION BY model_name, target_pct ORDER BY threshold DESC) = 1
 """
 
+THRESHOLDS_FOR_COST = f"""
+SELECT model_name, miss_cost, threshold, tp, fp, fn, miss_cost * fn + fp AS cost,
+       miss_cost * (tp + fn) - cost AS saving
+FROM (SELECT *, unnest([2, 5, 10, 20]) AS miss_cost FROM ({THRESHOLD_SWEEP}))
+QUALIFY row_number() OVER (PARTITION BY model_name, miss_cost ORDER BY cost, threshold) = 1
+"""
+
 OBSERVED_RATE_BY_SCORE_BAND = f"""
 SELECT model_name, least(floor(score * 10), 9)::INT AS band, count(*) AS n,
        sum(outcome)::BIGINT AS positives, avg(score) AS mean_score, avg(outcome) AS observed_rate
@@ -118,10 +125,12 @@ SELECT model_name, department, n, positives, roc_auc, f1
 FROM ({_figures(_SCORES_BY_DEPARTMENT, "model_name, department")})
 """
 
+_MONTHLY_DECISIONS = decisions("date_trunc('month', scored_at)::DATE")
+
 _MONTHLY_SCORES = f"""
 SELECT model_name, period AS month_start, threshold AS served, proba AS score,
        attrition_label AS outcome
-FROM ({decisions("date_trunc('month', scored_at)::DATE")})
+FROM ({_MONTHLY_DECISIONS})
 JOIN ({EMPLOYEES}) USING (employee_number) WHERE attrition_label IS NOT NULL
 """
 
@@ -136,3 +145,21 @@ JOIN (
     FROM ({_sweep(_MONTHLY_SCORES, "model_name, month_start")}) GROUP BY ALL
 ) USING (model_name, month_start)
 """
+
+_SMOOTHED_SHARE = "(count(*) FILTER (least(floor(score * 10), 9) = bin) + 0.5) / (count(*) + 5)"
+
+MONTHLY_SCORE_DRIFT = f"""
+WITH served AS (
+    SELECT model_name, period AS month_start, bin, count(*) AS n, avg(score) AS mean,
+           {_SMOOTHED_SHARE} AS p
+    FROM (SELECT *, proba AS score, unnest(range(10)) AS bin FROM ({_MONTHLY_DECISIONS}))
+    GROUP BY 1, 2, 3),
+held_out AS (
+    SELECT model_name, bin, count(*) AS n_baseline, avg(score) AS mean, {_SMOOTHED_SHARE} AS q
+    FROM (SELECT *, unnest(range(10)) AS bin FROM ({SCORES})) GROUP BY 1, 2)
+SELECT model_name, month_start, n, min(served.mean) AS mean_score, n_baseline,
+       min(held_out.mean) AS mean_score_baseline, sum((p - q) * ln(p / q)) AS psi,
+       psi > 0.25 AS drifted
+FROM served LEFT JOIN held_out USING (model_name, bin)
+GROUP BY model_name, month_start, n, n_baseline
+"""

@@ -14,7 +14,7 @@ from staycast.operators.keyed import latest_per_key, replace_by_key, top_per_gro
 from staycast.sources.exports import export_csv, store_json, store_parquet
 from staycast.sources.keyed_table import KeyedTable
 from staycast.sources.metric_store import BASELINE_FILE, REGISTRY_FILE, RESULT_FILE
-from staycast.sources.scratch import checkpoint, new_folder
+from staycast.sources.scratch import checkpoint, output_folder
 from staycast.sources.tables import read_table
 
 SERVED_MODELS = ("LogReg", "RF")
@@ -133,7 +133,7 @@ def model_leaderboard(
 ) -> DataFrame:
     """Build every workspace's model comparison and export it as CSV."""
     ranked = checkpoint(leaderboard(read_table(spark, data_dir, "metric_files")))
-    export_csv(ranked, output_dir or new_folder(spark, "leaderboard"))
+    export_csv(ranked, output_folder(spark, output_dir, "leaderboard"))
     return ranked
 
 
@@ -141,7 +141,7 @@ def upsert_metric_registry(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each workspace's registry, merge its run results in, and write the outcome as JSON."""
-    folder = output_dir or new_folder(spark, "registry")
+    folder = output_folder(spark, output_dir, "registry")
     files = read_table(spark, data_dir, "metric_files")
     starting = store_parquet(registered_entries(files), f"{folder}/starting")
     return store_json(merge_results(starting, files), f"{folder}/merged")
@@ -152,7 +152,8 @@ def publish_model_metrics(
 ) -> DataFrame:
     """Upsert the served models' metrics by workspace and model, and return the stored table."""
     rows = served_metrics(read_table(spark, data_dir, "metric_files"))
-    table = KeyedTable(spark, output_dir or new_folder(spark, "metrics"), rows.schema, _ENTRY_KEY)
+    folder = output_folder(spark, output_dir, "workspace_metrics")
+    table = KeyedTable(spark, folder, rows.schema, _ENTRY_KEY)
     table.upsert(rows, table.next_batch())
     return table.read()
 

@@ -13,10 +13,10 @@ from staycast.operators.keyed import join_null_safe, latest_per_key, top_per_gro
 from staycast.operators.ordering import number_rows
 from staycast.operators.rates import stack
 from staycast.plans.dataset import identified, read_workforce
-from staycast.plans.kpis import SLICERS
+from staycast.plans.kpis import SLICERS, band_segments
 from staycast.plans.registry import central_registry
 from staycast.sources.model_table import ModelTable
-from staycast.sources.scratch import checkpoint, new_folder
+from staycast.sources.scratch import checkpoint, output_folder
 from staycast.sources.tables import read_table
 
 SHOWN_ATTRIBUTES = (
@@ -47,13 +47,15 @@ def with_threshold(predictions: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def _risk_measures() -> list[Column]:
-    return [
+def risk_by(scored: DataFrame, segments: Sequence[str]) -> DataFrame:
+    """Predicted risk next to observed attrition, per model and segment."""
+    return scored.groupBy(MODEL, *segments).agg(
         F.count("*").alias("n"),
         F.sum("pred").alias("n_flagged"),
         F.avg("pred").alias("flagged_share"),
         F.avg("proba").alias("mean_proba"),
-    ]
+        F.avg(LABEL).alias("attrition_rate"),
+    )
 
 
 def _riskiest_first() -> list[Column]:
@@ -90,22 +92,19 @@ def histogram(scored: DataFrame, segments: Sequence[str] = SLICERS, bins: int =
 
 
 def risk_by_department(scored: DataFrame) -> DataFrame:
-    """Predicted risk next to observed attrition, with departments ranked by flagged share."""
-    departments = scored.groupBy(MODEL, "department").agg(
-        *_risk_measures(), F.avg(LABEL).alias("attrition_rate")
-    )
+    """Each model's departments, ranked by their flagged share."""
     by_share = Window.partitionBy(MODEL).orderBy(F.desc("flagged_share"))
-    return departments.withColumn("risk_rank", F.rank().over(by_share))
+    return risk_by(scored, ["department"]).withColumn("risk_rank", F.rank().over(by_share))
 
 
 def risk_by_role_and_overtime(scored: DataFrame) -> DataFrame:
     """Risk per job role and overtime flag, also as a ratio to the same role without overtime."""
-    keys = [MODEL, "job_role", "overtime_flag"]
-    cells = scored.groupBy(*keys).agg(*_risk_measures())
+    cell = ["job_role", "overtime_flag"]
     without_overtime = F.max(F.when(F.col("overtime_flag") == 0, F.col("mean_proba")))
     baseline = without_overtime.over(Window.partitionBy(MODEL, "job_role"))
     risk_ratio = F.try_divide("mean_proba", baseline).alias("risk_ratio")
-    return cells.select(*keys, "n", "mean_proba", "flagged_share", risk_ratio)
+    cells = risk_by(scored, cell)
+    return cells.select(MODEL, *cell, "n", "mean_proba", "flagged_share", risk_ratio)
 
 
 def summary_kpis(scored: DataFrame, employees: DataFrame, registry: DataFrame) -> DataFrame:
@@ -115,8 +114,7 @@ def summary_kpis(scored: DataFrame, employees: DataFrame, registry: DataFrame) -
         F.try_divide(F.count_if(F.col(LABEL) == 1), F.count("*")).alias("attrition_rate"),
     )
     return (
-        scored.groupBy(MODEL)
-        .agg(*_risk_measures())
+        risk_by(scored, [])
         .join(registry, MODEL, "left")
         .withColumns({"workforce": employees.agg(totals).scalar(), "n_scored": F.col("n")})
         .select(MODEL, "workforce.*", "n_scored", "mean_proba", "flagged_share", *TUNING_METRICS)
@@ -141,7 +139,7 @@ def predictions_latest(
     decisions = read_decisions(spark, data_dir).select(
         MODEL, KEY, "prediction_id", "proba", "threshold", "pred"
     )
-    table = ModelTable(spark, output_dir or new_folder(spark, "predictions"), decisions.schema)
+    table = ModelTable(spark, output_folder(spark, output_dir, "decisions"), decisions.schema)
     table.replace_models(decisions)
     return table.read()
 
@@ -182,6 +180,13 @@ def role_overtime_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_by_role_and_overtime(read_scored_workforce(spark, data_dir))
 
 
+def income_tenure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted risk and observed attrition by income and tenure band, to aim retention policy."""
+    bands = band_segments()
+    scored = read_scored_workforce(spark, data_dir).withColumns(bands)
+    return risk_by(scored, list(bands))
+
+
 def dashboard_summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's first page, per model."""
     return summary_kpis(

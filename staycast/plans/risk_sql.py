@@ -1,6 +1,7 @@
 """The dashboard's risk views, stated in DuckDB SQL."""
 
 from staycast.plans.dataset_sql import EMPLOYEES
+from staycast.plans.kpis_sql import BANDS
 from staycast.plans.registry_sql import CENTRAL_REGISTRY
 
 
@@ -72,6 +73,12 @@ FROM cells c LEFT JOIN cells base
  AND base.overtime_flag = 0
 """
 
+INCOME_TENURE_RISK = f"""
+SELECT model_name, {BANDS}, count(*) AS n, sum(pred)::BIGINT AS n_flagged,
+       avg(pred) AS flagged_share, avg(proba) AS mean_proba, avg(attrition_label) AS attrition_rate
+FROM {_SCORED} GROUP BY ALL
+"""
+
 SUMMARY_KPIS = f"""
 WITH employees AS ({EMPLOYEES})
 SELECT model_name, (SELECT count(*) FROM employees) AS n_employees,

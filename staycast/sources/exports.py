@@ -1,8 +1,9 @@
 """Sinks that replace a whole folder of Parquet, CSV or JSON files."""
 
-from collections.abc import Sequence
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from staycast.errors import InputError
+from staycast.sources.files import holds_only_spark_output
 
 # RFC 4180: quotes are doubled, and white space belongs to its field.
 _CSV_OPTIONS = {
@@ -14,28 +15,28 @@ _CSV_OPTIONS = {
 }
 
 
+def _replacing(df: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output, but refuses to wipe anything else."""
+    if not holds_only_spark_output(df.sparkSession, folder):
+        raise InputError(f"{folder} holds other files; choose a folder of its own for this output")
+    return df.write.mode("overwrite")
+
+
 def store_parquet(df: DataFrame, folder: str) -> DataFrame:
     """Replace the folder with Snappy Parquet and return the stored rows."""
-    df.write.parquet(folder, mode="overwrite", compression="snappy")
+    _replacing(df, folder).parquet(folder, compression="snappy")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def store_json(df: DataFrame, folder: str) -> DataFrame:
     """Replace the folder with JSON lines, null fields included, and return the stored rows."""
-    df.write.json(folder, mode="overwrite", ignoreNullFields=False)
+    _replacing(df, folder).json(folder, ignoreNullFields=False)
     return df.sparkSession.read.schema(df.schema).json(folder)
 
 
 def export_csv(df: DataFrame, folder: str) -> None:
-    """Replace the folder with header CSV, one file per partition."""
-    df.write.options(**_CSV_OPTIONS).csv(folder, mode="overwrite")
-
-
-def export_summary_csv(
-    summary: DataFrame, folder: str, order: Sequence[Column | str], columns: Sequence[str] = ("*",)
-) -> None:
-    """Export an aggregated table as one sorted file, for spreadsheets and BI tools."""
-    export_csv(summary.repartition(1).sortWithinPartitions(*order).select(*columns), folder)
+    """Replace the folder with header CSV. Sorted rows stay in order across the part files."""
+    _replacing(df, folder).options(**_CSV_OPTIONS).csv(folder)
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema: str) -> DataFrame:

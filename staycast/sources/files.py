@@ -43,6 +43,15 @@ def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or []]
 
 
+def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
+    """Whether the path is absent, or a folder of nothing but part files and markers."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return True
+    visible, parts = (system.globStatus(location.suffix(glob)) for glob in ("/[^_.]*", "/part-*"))
+    return system.getFileStatus(location).isDirectory() and len(visible) == len(parts)
+
+
 def data_file_names(spark: SparkSession, path: str) -> Iterator[str]:
     """Lazily yield the names of the files under a path, skipping markers and hidden files."""
     system, location = _locate(spark, path)

@@ -34,6 +34,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where the output ``name`` goes: under ``output_dir``, or to scratch space without one."""
+    return f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage."""
     shared_folder(df.sparkSession)

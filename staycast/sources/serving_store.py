@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -12,7 +13,9 @@ from pyspark.sql.types import StructType
 
 from staycast.domain import MODEL
 from staycast.errors import StaycastError
+from staycast.sources.exports import store_parquet
 from staycast.sources.model_table import ModelTable
+from staycast.sources.scratch import new_folder
 
 _JDBC_SETTINGS = "spark.staycast.jdbc."
 # Column types that PostgreSQL and Derby both accept; the length is the most that Derby allows.
@@ -45,7 +48,7 @@ class FolderStore:
 
     def replace_table(self, table: ServingTable, rows: DataFrame) -> None:
         """Create the table if it is absent, and replace all its rows."""
-        rows.select(*table.schema.names).write.parquet(self._folder(table), mode="overwrite")
+        store_parquet(rows.select(*table.schema.names), self._folder(table))
 
     def replace_models(self, loads: Loads, model_names: Collection[str]) -> None:
         """Replace the named models' rows in each table, and keep those of other models."""
@@ -184,15 +187,16 @@ def open_store(spark: SparkSession, target: str) -> ServingStore:
 
 
 def configured_database(spark: SparkSession, url: str | None = None) -> DatabaseStore:
-    """The database set in ``spark.staycast.jdbc.url``, ``.user`` and ``.password``.
-
-    Without a URL, a local session gets an in-memory Derby database for trying things out. Only
-    this process sees it, and it is gone when the process ends.
-    """
+    """The database set in ``spark.staycast.jdbc.url``, ``.user`` and ``.password``."""
     settings = {name: spark.conf.get(_JDBC_SETTINGS + name, None) for name in ("user", "password")}
-    url = url or spark.conf.get(_JDBC_SETTINGS + "url", None)
-    if url is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise StaycastError(f"set {_JDBC_SETTINGS}url to a database that executors can reach")
-        url = f"jdbc:derby:memory:staycast_{uuid.uuid4().hex};create=true"
+    url = url or spark.conf.get(_JDBC_SETTINGS + "url", None) or _embedded_database_url(spark)
     return DatabaseStore(spark, url, {name: value for name, value in settings.items() if value})
+
+
+def _embedded_database_url(spark: SparkSession) -> str:
+    """A new Derby database in scratch space, for trying things out. Only this process sees it."""
+    folder = urlparse(new_folder(spark, "database"), scheme="file")
+    if spark.sparkContext.master.partition("[")[0] != "local" or folder.scheme != "file":
+        raise StaycastError(f"set {_JDBC_SETTINGS}url to a database that executors can reach")
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder.path}.log")
+    return f"jdbc:derby:{folder.path};create=true"

@@ -18,7 +18,7 @@ from staycast.plans.serving import EMPLOYEES, employee_attributes
 from staycast.sources.exports import store_parquet
 from staycast.sources.keyed_table import BatchFolders, KeyedTable
 from staycast.sources.schemas import BIGINT, DOUBLE, INT, schema_of
-from staycast.sources.scratch import new_folder
+from staycast.sources.scratch import new_folder, output_folder
 from staycast.sources.tables import read_table, stream_table
 from staycast.streaming.job import StreamJob
 from staycast.streaming.sinks import Ledger
@@ -72,7 +72,7 @@ def stream_latest_survey_answers(
 ) -> DataFrame:
     """Catch up with the survey feed and return each employee's newest answers."""
     responses = stream_table(spark, data_dir, "survey_responses")
-    return latest_answers_job(responses, output_dir or new_folder(spark, "stream")).catch_up()
+    return latest_answers_job(responses, output_folder(spark, output_dir, "answers")).catch_up()
 
 
 def stream_employee_features(
@@ -82,7 +82,7 @@ def stream_employee_features(
     return employee_features_job(
         stream_table(spark, data_dir, "hr_records"),
         stream_table(spark, data_dir, "survey_responses"),
-        output_dir or new_folder(spark, "stream"),
+        output_folder(spark, output_dir, "employees"),
     ).catch_up()
 
 
@@ -97,5 +97,5 @@ def stream_score_records(
         stream_table(spark, data_dir, "hr_records"),
         read_table(spark, data_dir, "survey_responses"),
         *load_linear_model(spark, data_dir, model_name),
-        output_dir or new_folder(spark, "stream"),
+        output_folder(spark, output_dir, "record_scores"),
     ).catch_up()

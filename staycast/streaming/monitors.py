@@ -26,7 +26,7 @@ from staycast.plans.risk import with_threshold
 from staycast.sources.exports import store_parquet
 from staycast.sources.keyed_table import BatchFolders, KeyedTable
 from staycast.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, TEXT, schema_of
-from staycast.sources.scratch import new_folder
+from staycast.sources.scratch import new_folder, output_folder
 from staycast.sources.tables import read_table, stream_table
 from staycast.streaming.job import StreamJob
 from staycast.streaming.sinks import Counters, Ledger, merge_newest
@@ -140,7 +140,8 @@ def stream_department_attrition(
 ) -> DataFrame:
     """Catch up with the HR feed and return attrition per department."""
     records = stream_table(spark, data_dir, "hr_records")
-    return department_attrition_job(records, output_dir or new_folder(spark, "stream")).catch_up()
+    folder = output_folder(spark, output_dir, "departments")
+    return department_attrition_job(records, folder).catch_up()
 
 
 def stream_weekly_survey_quality(
@@ -148,7 +149,8 @@ def stream_weekly_survey_quality(
 ) -> DataFrame:
     """Catch up with the survey feed and return the missing-value check for every week."""
     responses = stream_table(spark, data_dir, "survey_responses")
-    return survey_quality_job(responses, output_dir or new_folder(spark, "stream")).catch_up()
+    folder = output_folder(spark, output_dir, "survey_quality")
+    return survey_quality_job(responses, folder).catch_up()
 
 
 def stream_weekly_team_alerts(
@@ -159,5 +161,5 @@ def stream_weekly_team_alerts(
         stream_table(spark, data_dir, "prediction_log"),
         read_workforce(spark, data_dir),
         read_table(spark, data_dir, "saved_models"),
-        output_dir or new_folder(spark, "stream"),
+        output_folder(spark, output_dir, "team_alerts"),
     ).catch_up()

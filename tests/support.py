@@ -27,7 +27,8 @@ def _close(actual, expected) -> bool:
     if isinstance(expected, list | tuple) and actual is not None:
         return len(actual) == len(expected) and all(map(_close, actual, expected))
     if isinstance(expected, float) and actual is not None:
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
     return actual == expected
 
 

@@ -164,7 +164,7 @@ def test_only_passing_deliveries_are_loaded(spark, data_dir, files, tmp_path):
 
     assert accepted and quarantined
     assert_rows(deliveries.gated_delivery_etl(spark, data_dir, str(tmp_path)), accepted)
-    store = deliveries.DeliveryStore(spark, str(tmp_path))
+    store = deliveries.DeliveryStore(spark, str(tmp_path / "deliveries"))
     assert_rows(store.quarantined().drop("received_at"), quarantined)
 
 

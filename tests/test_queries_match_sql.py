@@ -41,6 +41,7 @@ STATED_IN_SQL = {
     exploration.explore_dataset_report: exploration_sql.EXPLORATION_REPORT,
     exploration.dataset_preview: exploration_sql.DATASET_PREVIEW,
     exploration.class_balance: exploration_sql.CLASS_BALANCE,
+    exploration.dataset_null_profile: exploration_sql.NULL_PROFILE,
     exploration.top_null_columns: exploration_sql.TOP_NULL_COLUMNS,
     exploration.numeric_summary: exploration_sql.NUMERIC_SUMMARY,
     exploration.correlation_matrix: exploration_sql.CORRELATION_MATRIX,
@@ -64,8 +65,10 @@ STATED_IN_SQL = {
     model_quality.best_f1_threshold: model_quality_sql.BEST_F1_THRESHOLD,
     model_quality.cv_fold_summary: model_quality_sql.FOLD_SUMMARY,
     model_quality.threshold_for_recall: model_quality_sql.THRESHOLDS_FOR_RECALL,
+    model_quality.threshold_for_cost: model_quality_sql.THRESHOLDS_FOR_COST,
     model_quality.department_model_quality: model_quality_sql.DEPARTMENT_MODEL_QUALITY,
     model_quality.observed_rate_by_score_band: model_quality_sql.OBSERVED_RATE_BY_SCORE_BAND,
+    model_quality.monthly_score_drift: model_quality_sql.MONTHLY_SCORE_DRIFT,
     model_quality.monthly_model_monitoring: model_quality_sql.MONTHLY_PERFORMANCE,
     registry.model_leaderboard: registry_sql.MODEL_LEADERBOARD,
     registry.read_metric_files: registry_sql.METRIC_FILE_ENTRIES,
@@ -79,6 +82,7 @@ STATED_IN_SQL = {
     risk.score_histogram: risk_sql.SCORE_HISTOGRAM,
     risk.department_risk: risk_sql.DEPARTMENT_RISK,
     risk.role_overtime_risk: risk_sql.ROLE_OVERTIME_RISK,
+    risk.income_tenure_risk: risk_sql.INCOME_TENURE_RISK,
     risk.dashboard_summary_kpis: risk_sql.SUMMARY_KPIS,
     serving.load_employee_features: serving_sql.EMPLOYEE_FEATURES,
     serving.score_and_publish: serving_sql.PUBLISHED_PREDICTIONS,

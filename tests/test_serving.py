@@ -98,5 +98,6 @@ def test_the_kpi_exports_are_complete_and_ordered(spark, small_dir, tmp_path):
 
 def test_the_leaderboard_export_holds_the_returned_rows(spark, small_dir, tmp_path):
     ranked = registry.model_leaderboard(spark, small_dir, str(tmp_path))
-    exported = [(r["workspace"], r[MODEL], int(r["model_rank"])) for r in read_csv_folder(tmp_path)]
+    records = read_csv_folder(tmp_path / "leaderboard")
+    exported = [(r["workspace"], r[MODEL], int(r["model_rank"])) for r in records]
     assert_rows(ranked.select("workspace", MODEL, "model_rank"), exported)

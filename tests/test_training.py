@@ -1,6 +1,5 @@
 """The training jobs: held-out quality, figures that follow from the scores, and stored outputs."""
 
-import json
 from functools import partial
 
 import numpy as np
@@ -49,7 +48,8 @@ def test_coefficients_reach_the_optimum(spark, medium_dir, exact, tmp_path):
     found = exact.objective(rows.sort_values("feature_index").effect.to_numpy())
     assert found == pytest.approx(exact.objective(exact.solution), rel=1e-7)
     ranked = rows[rows.feature_index >= 0].sort_values("effect", ascending=False, kind="stable")
-    assert [record["feature"] for record in read_csv_folder(tmp_path)] == list(ranked.feature)
+    exported = read_csv_folder(tmp_path / "coefficients")
+    assert [record["feature"] for record in exported] == list(ranked.feature)
 
 
 def test_reloaded_models_score_everyone(spark, medium_dir, employees, exact):
@@ -77,7 +77,8 @@ def test_forest_importances(spark, medium_dir, tmp_path):
     assert rows.importance.sum() == pytest.approx(1) and rows.importance.min() >= 0
     overtime, gender = (rows[rows.feature.str.match(name)] for name in ("over_?time", "gender"))
     assert overtime.importance.sum() > gender.importance.sum()
-    assert [record["feature"] for record in read_csv_folder(tmp_path)] == list(rows.feature)
+    exported = read_csv_folder(tmp_path / "importances")
+    assert [record["feature"] for record in exported] == list(rows.feature)
 
 
 @pytest.mark.parametrize(
@@ -166,7 +167,7 @@ def test_a_stopped_weekly_run_resumes_and_its_outputs_can_be_reused(spark, small
     for name in ("LogReg", "RF"):
         published = rows[rows.model_name == name]
         assert sorted(published[KEY]) == keys
-        assert only(published.threshold) == json.loads(registry.read_text())[name]["thr_opt"]
+        assert only(published.threshold) == read_json_file(registry)[name]["thr_opt"]
 
     copy = tmp_path / "copy"
     dataset = f"--dataset {tmp_path}/dataset"
