@@ -1,4 +1,4 @@
-"""Operators on rows that share a key: keep the newest, replace, match and check."""
+"""Operators on rows that share a key: keep the first or newest, match and check."""
 
 from collections.abc import Sequence
 
@@ -42,11 +42,6 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def replace_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All new rows, and the old rows whose key they don't mention."""
-    return join_null_safe(old, new.select(*keys), keys, "left_anti").unionByName(new)
-
-
 def key_problems(df: DataFrame, key: str) -> DataFrame:
     """One row: the rows without a key (``null_keys``) and the keys that repeat (``repeated_keys``).
 

@@ -155,11 +155,13 @@ def run_etl(
 
 def identified(df: DataFrame) -> DataFrame:
     """The rows that have an employee number."""
+    require_column(df, KEY, "the input")
     return df.where(F.col(KEY).isNotNull())
 
 
 def labelled(df: DataFrame) -> DataFrame:
     """The rows that a model can learn from: those with an employee number and a label."""
+    require_column(df, LABEL, "the input")
     return identified(df).where(F.col(LABEL).isNotNull())
 
 

@@ -1,11 +1,12 @@
 """Exploration of the prepared dataset: size, balance, nulls, distributions and correlations."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.concurrency import run_together
 from staycast.domain import KEY, LABEL
 from staycast.operators import distribution, profile, sketches
 from staycast.operators.bounded import broadcast_if_small
@@ -65,15 +66,19 @@ def _section(name: str, table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def exploration_report(dataset: DataFrame) -> DataFrame:
     """The whole exploration in long form. Each section scans only its own columns."""
+    summary, boxes = run_together(
+        dataset.sparkSession,
+        [partial(profile.describe_numeric, dataset), partial(income_boxes, dataset)],
+    )
     roles = roles_by_attrition(dataset).drop("role_rank")
     correlations = attrition_correlations(dataset).drop("n_pairs")
     overtime = attrition_by(dataset, ["over_time"]).drop("attrition_positive")
     sections = [
         _section("class_balance", value_shares(dataset, LABEL), [LABEL]),
         _section("top_null_columns", emptiest_columns(dataset).drop("null_rank"), ["column_name"]),
-        _section("numeric_summary", profile.describe_numeric(dataset), ["column_name"]),
+        _section("numeric_summary", summary, ["column_name"]),
         _section("correlation_matrix", correlations, ["column_a", "column_b"]),
-        _section("income_box_stats", income_boxes(dataset), ["column_name", LABEL]),
+        _section("income_box_stats", boxes, ["column_name", LABEL]),
         _section("top_job_roles", roles, ["job_role"]),
         _section("over_time", overtime, ["over_time"]),
     ]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staycast.domain import CENTRAL_WORKSPACE, FILE_VERSION, MODEL
 from staycast.functions.metric_json import ALL_METRICS, TUNING_METRICS, metric, parse_entries
-from staycast.operators.keyed import latest_per_key, replace_by_key, top_per_group
+from staycast.operators.keyed import latest_per_key, top_per_group
 from staycast.sources.exports import export_csv, store_json, store_parquet
 from staycast.sources.keyed_table import KeyedTable
 from staycast.sources.metric_store import BASELINE_FILE, REGISTRY_FILE, RESULT_FILE
@@ -90,8 +90,9 @@ def registered_entries(files: DataFrame) -> DataFrame:
 def merge_results(registry: DataFrame, files: DataFrame) -> DataFrame:
     """Apply run results to a registry: a model's newest result replaces its entry whole."""
     results = parse_files(_named(files, RESULT_FILE)).select("*", F.inline("entries"))
-    newest = latest_per_key(results, _ENTRY_KEY, FILE_VERSION).select(*registry.columns)
-    return replace_by_key(registry, newest, _ENTRY_KEY)
+    # The registry's own entries have no time, which makes them older than any result.
+    candidates = results.unionByName(registry, allowMissingColumns=True)
+    return latest_per_key(candidates, _ENTRY_KEY, FILE_VERSION).select(*registry.columns)
 
 
 def served_metrics(files: DataFrame, models: Sequence[str] = SERVED_MODELS) -> DataFrame:

@@ -50,3 +50,9 @@ def test_rows_arrive_shuffled_over_three_runs_and_one_crashes(spark, tmp_path, q
         deliver(1)
     assert_matches_sql(deliver(2), data, STATED_IN_SQL[query])
     assert_matches_sql(query(spark, str(data), output), data, STATED_IN_SQL[query])
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, small_dir, tmp_path):
+    employees.stream_latest_survey_answers(spark, small_dir, str(tmp_path))
+    assert "RocksDB" in (tmp_path / "answers" / "stream" / "offsets" / "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
