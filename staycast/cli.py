@@ -1,11 +1,12 @@
 """The command line: one subcommand per job.
 
-The exit code is 0 on success, 1 if the quality gate fails, and 2 for unusable input or settings.
+The exit code is 0 on success, 1 if the quality gate fails, and 2 if the job could not finish.
 """
 
 import argparse
 import pkgutil
 import sys
+import traceback
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -187,4 +188,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return int(args.run(build_session(master=args.master), args) or 0)
     except StaycastError as error:
         print(f"staycast: {error}", file=sys.stderr)
-        return int(gate.Status.ERROR)
+    except Exception:
+        # Python's own exit code for a crash is 1, which a scheduler would take for a verdict.
+        traceback.print_exc()
+    return int(gate.Status.ERROR)

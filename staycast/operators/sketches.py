@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from staycast.functions.scalars import named
@@ -14,6 +14,7 @@ from staycast.operators.keyed import join_null_safe
 from staycast.operators.profile import aggregate_columns
 from staycast.sources.scratch import checkpoint
 
+STRIPES = 256
 SCORE_BINS = 1 << 14
 # The largest absolute errors that ``approx_metrics`` lets through.
 ROC_AUC_ERROR = 0.002
@@ -21,6 +22,18 @@ PR_AUC_ERROR = 0.01
 F1_ERROR = 0.005
 
 
+def _partial_sketches(
+    df: DataFrame, columns: Sequence[str], figures: str, groups: Sequence[str] = ()
+) -> GroupedData:
+    """Sketch the columns in stripes of partitions, and group the stripes for a final merge.
+
+    Merging in two steps keeps any one task from receiving a sketch from every partition.
+    """
+    striped = df.withColumn("_stripe", F.spark_partition_id() % STRIPES)
+    sketched = aggregate_columns(striped, columns, figures, [*groups, "_stripe"])
+    return sketched.groupBy(*groups, "column_name")
+
+
 def approx_distinct(df: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Per column, its non-null values and a HyperLogLog estimate of the distinct ones.
 
@@ -29,9 +42,13 @@ def approx_distinct(df: DataFrame, precision_bits: int = 14) -> DataFrame:
     # The sketch takes only integers and text, and would skip empty text.
     others = [name for name, data_type in df.dtypes if data_type not in ("int", "bigint")]
     values = df.withColumns({n: F.concat(F.lit("="), named(n).cast("string")) for n in others})
-    estimate = f"hll_sketch_estimate(hll_sketch_agg({{0}}, {precision_bits}))"
-    figures = f"struct(count({{0}}) AS n_values, {estimate} AS approx_distinct)"
-    return aggregate_columns(values, df.columns, figures).drop("column_index")
+    figures = f"struct(count({{0}}) AS n, hll_sketch_agg({{0}}, {precision_bits}) AS sketch)"
+    # A row of nulls changes no figure, but lets an empty table report its columns.
+    padded = values.unionByName(df.sparkSession.range(1).select(), allowMissingColumns=True)
+    return _partial_sketches(padded, df.columns, figures).agg(
+        F.sum("n").alias("n_values"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+    )
 
 
 def approx_quartiles(
@@ -50,8 +67,13 @@ def approx_quartiles(
         F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(p))).alias(name)
         for name, p in QUARTILES.items()
     ]
-    sketched = aggregate_columns(df, columns, figures, groups)
-    return sketched.select(*groups, "column_name", "n", "min_value", *quartiles, "max_value")
+    merged = _partial_sketches(df, columns, figures, groups).agg(
+        F.sum("n").alias("n"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.expr(f"kll_merge_agg_double(sketch, {sketch_size})").alias("sketch"),
+    )
+    return merged.select(*groups, "column_name", "n", "min_value", *quartiles, "max_value")
 
 
 def frequent_keys(df: DataFrame, key: str, min_share: float = 0.001) -> DataFrame:
