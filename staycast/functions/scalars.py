@@ -1,6 +1,7 @@
 """Small expressions for reading, deriving and bucketing values."""
 
 import json
+import zlib
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 _INT_TEXT = r"\A *[+-]?[0-9]{1,9}(\.[0-9]+)? *\z"
 _KEY_TEXT = r"\A *[0-9]{1,18} *\z"
+_MAP_SIZE = 32
 
 
 def quoted(name: str) -> str:
@@ -80,7 +82,14 @@ def constant(value: list | dict, data_type: str) -> Column:
 def lookup(
     text: Column, numbers: Mapping[str | None, float], default: float | None = None
 ) -> Column:
-    """The number listed for the text, else ``default``. The key ``None`` stands for null."""
-    by_text = {key: number for key, number in numbers.items() if key is not None}
-    listed = F.try_element_at(constant(by_text, "map<string, double>"), text)
+    """The number listed for the text, else ``default``. The key ``None`` stands for null.
+
+    Spark searches a map from end to end, so a long list is hashed into many short maps.
+    """
+    maps = [{} for _ in range(1 + len(numbers) // _MAP_SIZE)]
+    for key, number in numbers.items():
+        if key is not None:
+            maps[zlib.crc32(key.encode()) % len(maps)][key] = number
+    which = (F.crc32(text) % len(maps)).cast("int") if len(maps) > 1 else 0
+    listed = F.try_element_at(constant(maps, "array<map<string, double>>")[which], text)
     return F.coalesce(F.when(text.isNull(), numbers.get(None)).otherwise(listed), F.lit(default))

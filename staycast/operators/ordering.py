@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staycast.operators.bounded import broadcast_if_small
-from staycast.sources.scratch import checkpoint
+from staycast.scratch import checkpoint
 
 SLICE_BITS = 14
 # A position has its partition above this many bits, and counts the partition's rows below.

@@ -12,7 +12,7 @@ from staycast.operators.bounded import broadcast_if_small
 from staycast.operators.distribution import QUARTILES
 from staycast.operators.keyed import join_null_safe
 from staycast.operators.profile import aggregate_columns
-from staycast.sources.scratch import checkpoint
+from staycast.scratch import checkpoint
 
 STRIPES = 256
 SCORE_BINS = 1 << 14

@@ -33,10 +33,10 @@ from staycast.operators.cleaning import (
     trim_text,
 )
 from staycast.operators.keyed import latest_per_key
+from staycast.scratch import checkpoint, output_folder
 from staycast.sources.exports import store_parquet
 from staycast.sources.files import write_json
 from staycast.sources.schemas import HR_RECORDS, SURVEY_RESPONSES
-from staycast.sources.scratch import checkpoint, output_folder
 from staycast.sources.tables import read_input, read_table, table_path
 
 MONTHS_PER_YEAR = 12.0

@@ -22,6 +22,7 @@ from staycast.functions.scalars import constant, parse_int, parse_key
 from staycast.operators import embedded_csv
 from staycast.plans.dataset import derive_columns
 from staycast.plans.gate import Status
+from staycast.scratch import checkpoint, output_folder
 from staycast.sources.exports import store_json
 from staycast.sources.keyed_table import BATCH, BatchFolders
 from staycast.sources.schemas import (
@@ -34,7 +35,6 @@ from staycast.sources.schemas import (
     schema_of,
     without,
 )
-from staycast.sources.scratch import checkpoint, output_folder
 from staycast.sources.tables import read_table
 
 DELIVERY = "delivery_id"

@@ -15,9 +15,9 @@ from staycast.operators.keyed import join_null_safe, top_rows
 from staycast.operators.rates import stack, value_shares
 from staycast.plans.dataset import build_dataset, read_dataset, read_workforce
 from staycast.plans.kpis import attrition_by, roles_by_attrition
+from staycast.scratch import checkpoint, new_folder
 from staycast.sources.exports import store_parquet
 from staycast.sources.schemas import DATASET
-from staycast.sources.scratch import checkpoint, new_folder
 from staycast.sources.tables import read_table
 
 CORRELATED_COLUMNS = (

@@ -16,9 +16,9 @@ from staycast.errors import InputError
 from staycast.operators.bounded import local_table
 from staycast.operators.cleaning import trim_text
 from staycast.plans.dataset import answer_columns, derive_columns, identified
+from staycast.scratch import output_folder
 from staycast.sources.keyed_table import KeyedTable
 from staycast.sources.schemas import DATASET, HR_RECORDS, INT, SURVEY_RESPONSES, schema_of
-from staycast.sources.scratch import output_folder
 from staycast.sources.tables import read_table
 
 # Where the backfill starts its second and third batch.

@@ -12,8 +12,8 @@ from staycast.functions.scalars import band, ratio_or_zero
 from staycast.operators.keyed import top_rows
 from staycast.operators.rates import rate_cube, rates_by, stack
 from staycast.plans.dataset import read_dataset, read_workforce
+from staycast.scratch import checkpoint, new_folder
 from staycast.sources.exports import export_csv
-from staycast.sources.scratch import checkpoint, new_folder
 
 # The dashboard's bands: exclusive upper edges, then labels. Unknown values join the top band.
 INCOME_BANDS = (40_000, 60_000, 80_000, 100_000), ("<40k", "40–60k", "60–80k", "80–100k", ">=100k")

@@ -10,8 +10,8 @@ from staycast.operators import evaluation, sketches
 from staycast.operators.skew import join_salted
 from staycast.plans.dataset import identified, labelled, read_workforce
 from staycast.plans.risk import newest_predictions, with_threshold
+from staycast.scratch import output_folder
 from staycast.sources.exports import store_json
-from staycast.sources.scratch import output_folder
 from staycast.sources.tables import read_table
 
 RECALL_TARGETS_PCT = (50, 70, 80, 90, 100)

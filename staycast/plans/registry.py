@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from staycast.domain import CENTRAL_WORKSPACE, FILE_VERSION, MODEL
 from staycast.functions.metric_json import ALL_METRICS, TUNING_METRICS, metric, parse_entries
 from staycast.operators.keyed import latest_per_key, top_per_group
+from staycast.scratch import checkpoint, output_folder
 from staycast.sources.exports import export_csv, store_json, store_parquet
 from staycast.sources.keyed_table import KeyedTable
 from staycast.sources.metric_store import BASELINE_FILE, REGISTRY_FILE, RESULT_FILE
-from staycast.sources.scratch import checkpoint, output_folder
 from staycast.sources.tables import read_table
 
 SERVED_MODELS = ("LogReg", "RF")

@@ -15,8 +15,8 @@ from staycast.operators.rates import stack
 from staycast.plans.dataset import identified, read_workforce
 from staycast.plans.kpis import SLICERS, band_segments
 from staycast.plans.registry import central_registry
+from staycast.scratch import checkpoint, output_folder
 from staycast.sources.model_table import ModelTable
-from staycast.sources.scratch import checkpoint, output_folder
 from staycast.sources.tables import read_table
 
 SHOWN_ATTRIBUTES = (

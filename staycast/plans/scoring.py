@@ -17,7 +17,7 @@ from staycast.operators.bounded import collect_bounded
 from staycast.plans.dataset import identified, labelled, stored_dataset
 from staycast.plans.deliveries import DELIVERY, prepare, split_by_verdict
 from staycast.plans.features import ATTRITION
-from staycast.sources.scratch import new_folder
+from staycast.scratch import new_folder
 from staycast.sources.tables import read_table
 
 

@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 
 from staycast.domain import MODEL
 from staycast.errors import StaycastError
+from staycast.scratch import new_folder
 from staycast.sources.exports import store_parquet
 from staycast.sources.model_table import ModelTable
-from staycast.sources.scratch import new_folder
 
 _JDBC_SETTINGS = "spark.staycast.jdbc."
 # Column types that PostgreSQL and Derby both accept; the length is the most that Derby allows.

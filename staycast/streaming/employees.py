@@ -15,10 +15,10 @@ from staycast.plans.incremental import as_sides, dataset_of, newest_sides
 from staycast.plans.risk import SHOWN_ATTRIBUTES
 from staycast.plans.scoring import load_linear_model
 from staycast.plans.serving import EMPLOYEES, employee_attributes
+from staycast.scratch import new_folder, output_folder
 from staycast.sources.exports import store_parquet
 from staycast.sources.keyed_table import BatchFolders, KeyedTable
 from staycast.sources.schemas import BIGINT, DOUBLE, INT, schema_of
-from staycast.sources.scratch import new_folder, output_folder
 from staycast.sources.tables import read_table, stream_table
 from staycast.streaming.job import StreamJob
 from staycast.streaming.sinks import Ledger

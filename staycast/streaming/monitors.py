@@ -23,10 +23,10 @@ from staycast.operators.keyed import latest_per_key
 from staycast.operators.rates import stack
 from staycast.plans.dataset import derive_columns, read_workforce
 from staycast.plans.risk import with_threshold
+from staycast.scratch import new_folder, output_folder
 from staycast.sources.exports import store_parquet
 from staycast.sources.keyed_table import BatchFolders, KeyedTable
 from staycast.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, TEXT, schema_of
-from staycast.sources.scratch import new_folder, output_folder
 from staycast.sources.tables import read_table, stream_table
 from staycast.streaming.job import StreamJob
 from staycast.streaming.sinks import Counters, Ledger, merge_newest

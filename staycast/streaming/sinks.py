@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.operators.keyed import latest_per_key
+from staycast.scratch import checkpoint
 from staycast.sources.keyed_table import BATCH, BatchFolders, KeyedTable
-from staycast.sources.scratch import checkpoint
 
 Step = Callable[[DataFrame], DataFrame]
 

@@ -12,7 +12,8 @@ from staycast.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = build_session("staycast-tests", "local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("staycast-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

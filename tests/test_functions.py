@@ -42,8 +42,10 @@ def test_band_edges_are_exclusive_and_nulls_go_to_the_top(check):
     check("int", lambda x: band(x, *TENURE_BANDS), {-1: "0–2", 2: "2–5", 5: "5–10", 10: ">=10"})
 
 
-def test_lookup_tells_null_from_unlisted_text(check):
+@pytest.mark.parametrize("further_keys", [0, 5000])
+def test_lookup_tells_null_from_unlisted_text(check, further_keys):
     numbers = {"a": 1.0, "": 2.0, None: 3.0, '"\\😀': 4.0}
+    numbers |= {f"é{i}": i / 3 for i in range(further_keys)}
     check("string", lambda x: lookup(x, numbers, 0.0), numbers | {"A": 0.0})
 
 

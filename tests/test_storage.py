@@ -6,10 +6,10 @@ import pytest
 
 from staycast.errors import StaycastError, TooLargeError
 from staycast.operators.bounded import broadcast_if_small, collect_bounded
+from staycast.scratch import new_folder
 from staycast.sources.keyed_table import KeyedTable
 from staycast.sources.metric_store import read_entries, upsert_entries
 from staycast.sources.schemas import INT, schema_of
-from staycast.sources.scratch import new_folder
 from tests.support import assert_rows, physical_plan
 
 SCHEMA = schema_of(k=INT, v=INT)
