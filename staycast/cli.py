@@ -48,6 +48,11 @@ _OPTIONS = {
     "target": {"help": "the serving tables: a folder or a jdbc: URL"},
     "key": {"default": KEY, "help": "the column that identifies an employee"},
     "max-null-frac": {"default": MAX_MISSING_SHARE, "type": float, "help": "missing share allowed"},
+    "strict-labels": {
+        "default": False,
+        "action": "store_true",
+        "help": "also fail on labels other than Yes and No",
+    },
     "single-line": {
         "default": False,
         "action": "store_true",
@@ -64,9 +69,8 @@ _OPTIONS = {
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check both raw inputs and write the quality report."""
-    verdict = gate.run_gate(
-        spark, args.records, args.responses, args.output, args.key, args.max_null_frac
-    )
+    paths = args.records, args.responses, args.output
+    verdict = gate.run_gate(spark, *paths, args.key, args.max_null_frac, args.strict_labels)
     for check in verdict.checks:
         if check.failed:
             print(f"{check.input_name}.{check.column_name}: {check.check_name} ({check.n})")
@@ -151,7 +155,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _COMMANDS = {
-    "gate": (_gate, "records responses output key max-null-frac"),
+    "gate": (_gate, "records responses output key max-null-frac strict-labels"),
     "etl": (_etl, "records responses output key single-line"),
     "explore": (_explore, "dataset output"),
     "kpis": (_kpis, "dataset output"),

@@ -55,8 +55,9 @@ def test_a_repeated_key_a_null_key_or_a_sparse_column_fails(run, extra_line):
     assert run("gate", survey=SURVEY_CSV + extra_line) == 1
 
 
-def test_the_null_limit_is_an_option(run):
-    assert run("gate", "--max-null-frac", "0.2") == 1
+@pytest.mark.parametrize("option", ["--max-null-frac=0.2", "--strict-labels"])
+def test_options_make_the_gate_stricter(run, option):
+    assert run("gate", option) == 1
 
 
 @pytest.mark.parametrize("survey", [None, "", SURVEY_CSV.lower()])

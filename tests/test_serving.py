@@ -7,7 +7,7 @@ from staycast.domain import KEY, MODEL
 from staycast.errors import InputError
 from staycast.ml.models import LinearModel
 from staycast.ml.preprocessor import NUMERIC, Feature, Preprocessor
-from staycast.plans import kpis, registry, risk_sql, serving, serving_sql
+from staycast.plans import kpis, registry, risk, risk_sql, serving, serving_sql
 from staycast.plans.serving import EFFECTS, EMPLOYEES, METRICS, PREDICTIONS
 from staycast.sources.serving_store import FolderStore, configured_database
 from tests.support import assert_matches_sql, assert_rows, read_csv_folder
@@ -101,3 +101,29 @@ def test_the_leaderboard_export_holds_the_returned_rows(spark, small_dir, tmp_pa
     records = read_csv_folder(tmp_path / "leaderboard")
     exported = [(r["workspace"], r[MODEL], int(r["model_rank"])) for r in records]
     assert_rows(ranked.select("workspace", MODEL, "model_rank"), exported)
+
+
+def test_publishing_a_second_model_does_not_bring_back_logged_scores(spark, small_dir, tmp_path):
+    def publish(name):
+        published = serving.score_and_publish(spark, small_dir, str(tmp_path), name)
+        return published.where(f"{MODEL} = 'logreg'").collect()
+
+    fresh = publish("logreg")
+    assert fresh and all(row.pred is not None for row in fresh)
+    assert_rows(publish("LogReg"), fresh)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        serving.score_and_publish,
+        serving.publish_feature_effects,
+        registry.publish_model_metrics,
+        registry.upsert_metric_registry,
+        risk.predictions_latest,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_publishing_twice_equals_publishing_once(spark, small_dir, tmp_path, query):
+    once = query(spark, small_dir, str(tmp_path)).collect()
+    assert_rows(query(spark, small_dir, str(tmp_path)), once)
