@@ -3,23 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_SHARE = 0.01
+from staycast.operators.bounded import collect_bounded, local_table
+
 SALTS_PER_PARTITION = 4
 
 
+def _salts_of_hot_keys(facts: DataFrame, key: str) -> DataFrame:
+    """The hash of each key that needs more than one salt, and how many it needs."""
+    salts = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = facts.groupBy(F.xxhash64(key).alias("_code")).count()
+    total = counts.agg(F.sum("count")).scalar()
+    needed = counts.select("_code", F.ceil(F.col("count") / total * salts).alias("_salts"))
+    hot = collect_bounded(needed.filter("_salts > 1"), salts, "hot keys")
+    return F.broadcast(local_table(facts.sparkSession, hot, needed.schema))
+
+
 def join_salted(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join that spreads each hot key of ``facts`` over all tasks.
+    """An inner or left join that cuts each hot key of ``facts`` into quarters of a partition.
 
-    Use it where the facts cannot be reduced by key first. A frequent-items sketch names at most
-    ``1 / HOT_SHARE`` keys, and only their lookup rows are repeated, once for each salt.
+    Use it where the facts cannot be reduced by key first. A key gets salts in proportion to its
+    rows, and its lookup rows are repeated for each, so the repeats are a few per partition.
     """
-    (hot_keys,) = facts.select(key).dropna().freqItems([key], HOT_SHARE).first()
-    is_hot = F.col(key).isin(hot_keys) | F.col(key).isNull()
-    salts = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = _salts_of_hot_keys(facts, key)
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salts(df: DataFrame) -> DataFrame:
+        return df.join(hot, F.xxhash64(key) == F.col("_code"), "left").drop("_code")
 
     # Unlike a random salt, this one is the same when a lost task runs again.
-    spread = F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(salts))
-    salted = facts.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(every_salt))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    drawn = facts.withColumn("_salt", F.hash(F.spark_partition_id(), "*"))
+    salted = with_salts(drawn).withColumn("_salt", F.pmod("_salt", salts))
+    repeated = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt", "_salts")
