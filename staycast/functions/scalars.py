@@ -8,8 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INT_TEXT = r"\A *[+-]?[0-9]{1,9}(\.[0-9]+)? *\z"
+_NUMBER_TEXT = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
 _KEY_TEXT = r"\A *[0-9]{1,18} *\z"
-_MAP_SIZE = 32
+_LIST_SIZE = 32
 
 
 def quoted(name: str) -> str:
@@ -37,10 +38,15 @@ def is_missing(text: Column) -> Column:
 
 
 def parse_int(text: Column) -> Column:
-    """Read plain decimal text as an int, truncating toward zero; anything else is null."""
+    """Read a typed answer of up to nine digits, truncating toward zero; anything else is null."""
     return F.when(text.rlike(_INT_TEXT), F.substring_index(text, ".", 1).cast("int"))
 
 
+def parse_any_int(text: Column) -> Column:
+    """As ``parse_int``, but over the whole range of the type."""
+    return F.when(text.rlike(_NUMBER_TEXT), F.substring_index(text, ".", 1).try_cast("int"))
+
+
 def parse_key(text: Column) -> Column:
     """Read 1 to 18 ASCII digits as a bigint; anything else is null."""
     return F.when(text.rlike(_KEY_TEXT), text.cast("bigint"))
@@ -56,12 +62,22 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def band(value: Column, edges: Sequence[float], labels: Sequence[str]) -> Column:
-    """The label of the first edge above the value. Larger values and nulls get the last label."""
+def band(
+    value: Column, edges: Sequence[float], labels: Sequence, null_label: str | None = None
+) -> Column:
+    """The label of the first edge above the value, or else the last label.
+
+    Nulls get the last label too, unless they have a ``null_label``.
+    """
     if len(labels) != len(edges) + 1:
         raise ValueError("bands need one more label than edges")
     below = [F.when(value < edge, label) for edge, label in zip(edges, labels)]
-    return F.coalesce(*below, F.lit(labels[-1]))
+    return F.coalesce(*below, F.when(value.isNull(), null_label), F.lit(labels[-1]))
+
+
+def band_order(value: Column, edges: Sequence[float]) -> Column:
+    """The place of the value's band, from 1, since labels don't sort as text. Null stays null."""
+    return F.when(value.isNotNull(), band(value, edges, range(1, len(edges) + 2)))
 
 
 def week_start(timestamp: Column) -> Column:
@@ -74,9 +90,9 @@ def month_start(timestamp: Column) -> Column:
     return F.trunc(timestamp.cast("date"), "month")
 
 
-def constant(value: list | dict, data_type: str) -> Column:
-    """An array or map literal of any length, sent as one JSON text that the optimizer folds."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+def constant(value: list, data_type: str) -> Column:
+    """An array literal of any length, sent as one JSON text that the optimizer folds."""
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
 def lookup(
@@ -84,12 +100,14 @@ def lookup(
 ) -> Column:
     """The number listed for the text, else ``default``. The key ``None`` stands for null.
 
-    Spark searches a map from end to end, so a long list is hashed into many short maps.
+    Spark searches a list from end to end, so a long one is hashed into many short ones.
     """
-    maps = [{} for _ in range(1 + len(numbers) // _MAP_SIZE)]
-    for key, number in numbers.items():
+    lists = [[] for _ in range(1 + len(numbers) // _LIST_SIZE)]
+    for key in numbers:
         if key is not None:
-            maps[zlib.crc32(key.encode()) % len(maps)][key] = number
-    which = (F.crc32(text) % len(maps)).cast("int") if len(maps) > 1 else 0
-    listed = F.try_element_at(constant(maps, "array<map<string, double>>")[which], text)
+            lists[zlib.crc32(key.encode()) % len(lists)].append(key)
+    which = (F.crc32(text) % len(lists)).cast("int") if len(lists) > 1 else 0
+    keys = constant(lists, "array<array<string>>")[which]
+    values = constant([[numbers[key] for key in one] for one in lists], "array<array<double>>")
+    listed = F.get(values[which], F.array_position(keys, text).cast("int") - 1)
     return F.coalesce(F.when(text.isNull(), numbers.get(None)).otherwise(listed), F.lit(default))

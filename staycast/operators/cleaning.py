@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, NumericType, StringType, StructType
 
 from staycast.errors import InputError
-from staycast.functions.scalars import named, parse_int, parse_key
+from staycast.functions.scalars import named, parse_any_int, parse_key
 
 
 def text_columns(df: DataFrame) -> list[str]:
@@ -67,7 +67,7 @@ def cast_declared(df: DataFrame, schema: StructType) -> DataFrame:
     for name in present(df, schema.names):
         source, target = df.schema[name].dataType, schema[name].dataType
         if isinstance(source, StringType) and isinstance(target, IntegerType):
-            casts[name] = parse_int(named(name))
+            casts[name] = parse_any_int(named(name))
         elif source != target:
             casts[name] = named(name).try_cast(target)
     return df.withColumns(casts)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from staycast.errors import InputError
 from staycast.sources.files import holds_only_spark_output
+from staycast.sources.tables import CSV_NULL
 
 # RFC 4180: quotes are doubled, and white space belongs to its field.
 _CSV_OPTIONS = {
@@ -42,4 +43,4 @@ def export_csv(df: DataFrame, folder: str) -> None:
 def read_csv_export(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read an export back with its text unchanged, checking the header against the schema."""
     reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False)
-    return reader.csv(folder, schema=schema)
+    return reader.csv(folder, schema=schema, nullValue=CSV_NULL)

@@ -5,9 +5,10 @@ on a laptop, on HDFS and on an object store.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
-from typing import Any
+from typing import Any, NamedTuple
 
 from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
@@ -58,16 +59,26 @@ def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory() and len(visible) == len(parts)
 
 
-def data_file_names(spark: SparkSession, path: str) -> Iterator[str]:
-    """Lazily yield the names of the files under a path, skipping markers and hidden files."""
+class DataFile(NamedTuple):
+    """One version of a file: rewriting it changes its size or its time."""
+
+    path: str
+    size: int
+    modified: int
+
+
+def data_files(spark: SparkSession, path: str) -> Iterator[DataFile]:
+    """Lazily yield the files under a path, skipping markers and whatever is hidden."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return
+    root = system.makeQualified(location).toString()
     listing = system.listFiles(location, True)
     while listing.hasNext():
-        name = listing.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            yield name
+        status = listing.next()
+        found = status.getPath().toString()
+        if not re.search("/[_.]", found.removeprefix(root)):
+            yield DataFile(found, status.getLen(), status.getModificationTime())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

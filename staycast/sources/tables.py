@@ -5,9 +5,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.errors import InputError
-from staycast.sources.files import data_file_names
+from staycast.sources.files import data_files
 from staycast.sources.schemas import TABLES
 
+# By default Spark reads a quoted empty text as null too. With a marker that no file contains, only
+# fields with nothing in them are.
+CSV_NULL = "\0null\0"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a source table lies: a Parquet file, or a folder of them."""
@@ -29,10 +33,12 @@ def stream_table(
     return reader.parquet(pattern)
 
 
-def _holds_parquet(spark: SparkSession, path: str) -> bool:
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether an input is Parquet rather than CSV, going by its file names."""
     if path.rstrip("/").endswith(".parquet"):
         return True
-    return next(data_file_names(spark, path), "").endswith(".parquet")
+    first = next(data_files(spark, path), None)
+    return first is not None and first.path.endswith(".parquet")
 
 
 def read_input(
@@ -44,9 +50,9 @@ def read_input(
     breaks makes each file a single task; pass ``multiline=False`` for large files that have none.
     """
     try:
-        if _holds_parquet(spark, path):
+        if holds_parquet(spark, path):
             return spark.read.parquet(path)
         reader = spark.read.options(header=True, escape='"', enforceSchema=False)
-        return reader.csv(path, multiLine=multiline, inferSchema=infer_types)
+        return reader.csv(path, multiLine=multiline, inferSchema=infer_types, nullValue=CSV_NULL)
     except (PySparkException, Py4JJavaError) as error:
         raise InputError(f"cannot read {path}: {error}") from error

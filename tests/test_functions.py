@@ -3,7 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from staycast.functions.scalars import band, flag, lookup, parse_int, parse_key
+from staycast.functions.scalars import (
+    band,
+    band_order,
+    constant,
+    flag,
+    lookup,
+    parse_int,
+    parse_key,
+)
 from staycast.functions.scores import score_bin, sigmoid
 from staycast.operators.cleaning import conform, respell_columns, trim_text
 from staycast.plans.kpis import INCOME_BANDS, TENURE_BANDS
@@ -42,9 +50,15 @@ def test_band_edges_are_exclusive_and_nulls_go_to_the_top(check):
     check("int", lambda x: band(x, *TENURE_BANDS), {-1: "0–2", 2: "2–5", 5: "5–10", 10: ">=10"})
 
 
+def test_unknown_values_can_have_their_own_band_and_bands_an_order(check):
+    incomes = {0: "<40k", 100_000: ">=100k", None: "unknown"}
+    check("int", lambda x: band(x, *INCOME_BANDS, null_label="unknown"), incomes)
+    check("int", lambda x: band_order(x, INCOME_BANDS[0]), {0: 1, 40_000: 2, 10**6: 5, None: None})
+
+
 @pytest.mark.parametrize("further_keys", [0, 5000])
 def test_lookup_tells_null_from_unlisted_text(check, further_keys):
-    numbers = {"a": 1.0, "": 2.0, None: 3.0, '"\\😀': 4.0}
+    numbers = {"a": 1.0, "": 2.0, None: 3.0, '"\\😀': 4.0, "long" * 15_000: 5.0}
     numbers |= {f"é{i}": i / 3 for i in range(further_keys)}
     check("string", lambda x: lookup(x, numbers, 0.0), numbers | {"A": 0.0})
 
@@ -72,3 +86,14 @@ def test_conforming_nulls_what_is_absent_or_unreadable(table):
     rows = table("b string, a string, extra int", [("1.5", "3.7", 0), ("many", "old", 0)])
     conformed = conform(rows, schema_of(a=INT, b=DOUBLE, c=INT))
     assert conformed.collect() == [(3, 1.5, None), (None, None, None)]
+
+
+def test_declared_ints_are_read_over_their_whole_range(table):
+    texts = ["1500000000", " -2147483648.9 ", "0000000000007", "2147483648"]
+    conformed = conform(table("a string", [(text,) for text in texts]), schema_of(a=INT))
+    assert [row.a for row in conformed.collect()] == [1_500_000_000, -(2**31), 7, None]
+
+
+def test_a_constant_that_does_not_fit_its_type_is_an_error(spark):
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        spark.range(1).select(constant(["text"], "array<int>")).collect()
