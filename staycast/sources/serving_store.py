@@ -8,23 +8,21 @@ from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycast.domain import MODEL
 from staycast.errors import StaycastError
+from staycast.operators.cleaning import text_columns
 from staycast.scratch import new_folder
-from staycast.sources.exports import store_parquet
 from staycast.sources.model_table import ModelTable
 
 _JDBC_SETTINGS = "spark.staycast.jdbc."
-# Column types that PostgreSQL and Derby both accept; the length is the most that Derby allows.
-_SQL_TYPES = {
-    "int": "INTEGER",
-    "bigint": "BIGINT",
-    "double": "DOUBLE PRECISION",
-    "string": "VARCHAR(32672)",
-}
+_NUMBER_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION"}
+# PostgreSQL has text of any length. Other databases get the longest VARCHAR that Derby allows.
+_UNLIMITED_TEXT_URL = "jdbc:postgresql:"
+MAX_VARCHAR = 32_672
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,29 +39,26 @@ Loads = Mapping[ServingTable, DataFrame]
 
 @dataclass(frozen=True)
 class FolderStore:
-    """Serving tables as Parquet folders under one path."""
+    """Serving tables as Parquet folders under one path. A failed write leaves the old rows."""
 
     spark: SparkSession
     path: str
 
     def replace_table(self, table: ServingTable, rows: DataFrame) -> None:
         """Create the table if it is absent, and replace all its rows."""
-        store_parquet(rows.select(*table.schema.names), self._folder(table))
+        self._stored(table).replace_all(rows)
 
     def replace_models(self, loads: Loads, model_names: Collection[str]) -> None:
         """Replace the named models' rows in each table, and keep those of other models."""
         for table, rows in loads.items():
-            stored = ModelTable(self.spark, self._folder(table), table.schema)
-            stored.replace_models(rows, model_names)
+            self._stored(table).replace_models(rows, model_names)
 
     def read(self, table: ServingTable) -> DataFrame:
         """The stored rows."""
-        if MODEL in table.key:
-            return ModelTable(self.spark, self._folder(table), table.schema).read()
-        return self.spark.read.schema(table.schema).parquet(self._folder(table))
+        return self._stored(table).read()
 
-    def _folder(self, table: ServingTable) -> str:
-        return f"{self.path}/{table.name}"
+    def _stored(self, table: ServingTable) -> ModelTable:
+        return ModelTable(self.spark, f"{self.path}/{table.name}", table.schema)
 
 
 def _execute(connection: JavaObject, sql: str, *texts: str) -> None:
@@ -80,19 +75,25 @@ def _has_table(connection: JavaObject, name: str) -> bool:
     return False
 
 
-def _column_types(table: ServingTable) -> dict[str, str]:
-    return {f'"{f.name}"': _SQL_TYPES[f.dataType.simpleString()] for f in table.schema}
+def _refusing_long_text(rows: DataFrame, limit: int) -> DataFrame:
+    """The rows, failing on a text that the database would otherwise cut off without a word."""
 
+    def checked(name: str) -> Column:
+        too_long = F.octet_length(F.encode(name, "UTF-16BE")) > 2 * limit
+        refusal = F.raise_error(f"{name} is longer than the database's {limit:,} characters")
+        return F.when(too_long, refusal).otherwise(F.col(name))
 
-def _create_sql(table: ServingTable) -> str:
-    columns = ", ".join(f"{name} {sql_type}" for name, sql_type in _column_types(table).items())
+    return rows.withColumns({name: checked(name) for name in text_columns(rows)})
+
+
+def _create_sql(table: ServingTable, types: Mapping[str, str]) -> str:
+    columns = ", ".join(f"{name} {sql_type}" for name, sql_type in types.items())
     key = ", ".join(f'"{name}"' for name in table.key)
     return f"CREATE TABLE {table.name} ({columns}, PRIMARY KEY ({key}))"
 
 
-def _copy_sql(table: ServingTable, staging: str) -> str:
+def _copy_sql(table: ServingTable, types: Mapping[str, str], staging: str) -> str:
     # A task that is lost just after its commit runs again, so staged rows may be there twice.
-    types = _column_types(table)
     values = ", ".join(f"CAST({name} AS {sql_type})" for name, sql_type in types.items())
     return f"INSERT INTO {table.name} ({', '.join(types)}) SELECT DISTINCT {values} FROM {staging}"
 
@@ -124,13 +125,29 @@ class DatabaseStore:
                     _execute(connection, f'DELETE FROM {table.name} WHERE "{MODEL}" = ?', name)
 
     def read(self, table: ServingTable) -> DataFrame:
-        """The stored rows."""
-        return self.spark.read.jdbc(self.url, table.name, properties=dict(self.properties))
+        """The stored rows, read in parallel by ranges of the key's last column if it is a number."""
+        reader, column = self.spark.read.option("fetchsize", self.batch_size), table.key[-1]
+        if table.schema[column].dataType.simpleString() in _NUMBER_TYPES:
+            ends = f'SELECT MIN("{column}") AS "low", MAX("{column}") AS "high" FROM {table.name}'
+            low, high = self.query(ends).fillna(0).first()
+            reader = reader.options(partitionColumn=column, numPartitions=self.max_connections)
+            reader = reader.options(lowerBound=low, upperBound=high)
+        return reader.jdbc(self.url, table.name, properties=dict(self.properties))
+
+    def column_types(self, table: ServingTable) -> dict[str, str]:
+        """This database's type for each quoted column name. Text that it cannot hold is refused."""
+        text = f"VARCHAR({self._text_limit})" if self._text_limit else "TEXT"
+        types = {**_NUMBER_TYPES, "string": text}
+        return {f'"{f.name}"': types[f.dataType.simpleString()] for f in table.schema}
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database runs itself."""
         return self.spark.read.jdbc(self.url, f"({sql}) answer", properties=dict(self.properties))
 
+    @property
+    def _text_limit(self) -> int | None:
+        return None if self.url.startswith(_UNLIMITED_TEXT_URL) else MAX_VARCHAR
+
     @contextmanager
     def _swap_in(self, loads: Loads) -> Iterator[JavaObject]:
         """Stage the rows; then, in one transaction, let the caller delete, and copy them in."""
@@ -141,7 +158,7 @@ class DatabaseStore:
             with self._transaction(loads) as connection:
                 yield connection
                 for table in loads:
-                    _execute(connection, _copy_sql(table, staging[table]))
+                    _execute(connection, _copy_sql(table, self.column_types(table), staging[table]))
         finally:
             with closing(self._connect()) as connection:
                 for name in staging.values():
@@ -149,6 +166,8 @@ class DatabaseStore:
                         _execute(connection, f"DROP TABLE {name}")
 
     def _stage(self, rows: DataFrame, name: str) -> None:
+        if self._text_limit:
+            rows = _refusing_long_text(rows, self._text_limit)
         # A shuffle, unlike the writer's own limit, doesn't narrow the stages that compute the rows.
         writer = rows.hint("rebalance").write
         writer = writer.options(numPartitions=self.max_connections, batchsize=self.batch_size)
@@ -159,7 +178,7 @@ class DatabaseStore:
         with closing(self._connect()) as connection:
             for table in tables:
                 if not _has_table(connection, table.name):
-                    _execute(connection, _create_sql(table))
+                    _execute(connection, _create_sql(table, self.column_types(table)))
             connection.setAutoCommit(False)
             try:
                 yield connection

@@ -9,7 +9,12 @@ from staycast.ml.models import LinearModel
 from staycast.ml.preprocessor import NUMERIC, Feature, Preprocessor
 from staycast.plans import kpis, registry, risk, risk_sql, serving, serving_sql
 from staycast.plans.serving import EFFECTS, EMPLOYEES, METRICS, PREDICTIONS
-from staycast.sources.serving_store import FolderStore, configured_database
+from staycast.sources.serving_store import (
+    MAX_VARCHAR,
+    DatabaseStore,
+    FolderStore,
+    configured_database,
+)
 from tests.support import assert_matches_sql, assert_rows, read_csv_folder
 
 BY_AGE = LinearModel(Preprocessor((Feature("age", NUMERIC),)), (1000.0,))
@@ -27,7 +32,7 @@ def people(table):
     return lambda *rows: table(f"{KEY} bigint, age int", rows)
 
 
-@pytest.mark.parametrize("name", ["RF", "it's/a=b %41", ""])
+@pytest.mark.parametrize("name", ["RF", "it's/a=b %41", "", pytest.param("x" * 300, id="long")])
 def test_publishing_replaces_one_model_and_keeps_the_others(store, people, name):
     serving.publish_scores(people((1, 0)), BY_AGE, "rf", {"rf": {"thr_opt": "0.9"}}, store)
     serving.publish_scores(people((1, 1), (2, 1)), BY_AGE, name, {}, store)
@@ -51,6 +56,28 @@ def test_reloading_employees_leaves_nothing_old_unless_the_key_repeats(store, pe
     assert_rows(stored, [(2, None, None), (3, 50, None)])
 
 
+def test_a_failed_reload_leaves_the_old_rows(spark, table, store):
+    old = [("RF", rank, "age", 0.5, "effect") for rank in range(3)]
+    store.replace_table(EFFECTS, table(EFFECTS.schema, old))
+    feature = "if(id < 7, 'pay', raise_error('lost'))"
+    failing = spark.range(8).selectExpr("'RF'", "int(id)", feature, "1D", "'effect'")
+    with pytest.raises(Exception, match="lost"):
+        store.replace_table(EFFECTS, failing.toDF(*EFFECTS.schema.names))
+    assert_rows(store.read(EFFECTS), old)
+    store.replace_table(EFFECTS, table(EFFECTS.schema, []))
+    assert store.read(EFFECTS).isEmpty()
+
+
+def test_database_text_is_stored_whole_or_refused(spark, table):
+    database, longest = configured_database(spark), ("RF", 1, "x" * MAX_VARCHAR, 0.5, "effect")
+    database.replace_table(EFFECTS, table(EFFECTS.schema, [longest]))
+    too_long = table(EFFECTS.schema, [("RF", 1, "x" * MAX_VARCHAR + " ", 0.5, "effect")])
+    with pytest.raises(Exception, match="feature is longer"):
+        database.replace_table(EFFECTS, too_long)
+    assert_rows(database.read(EFFECTS), [longest])
+    assert DatabaseStore(spark, "jdbc:postgresql:hr").column_types(EFFECTS)['"feature"'] == "TEXT"
+
+
 def test_a_failed_transaction_changes_no_table_and_leaves_no_staging(spark, table):
     database = configured_database(spark)
 
@@ -78,6 +105,7 @@ def test_all_four_tables_reach_the_database(spark, small_dir):
     assert_matches_sql(database.read(PREDICTIONS), small_dir, decisions)
     assert_matches_sql(database.read(EMPLOYEES), small_dir, serving_sql.EMPLOYEE_FEATURES)
     assert_matches_sql(database.read(EFFECTS), small_dir, serving_sql.FEATURE_EFFECTS)
+    assert database.read(EMPLOYEES).rdd.getNumPartitions() == database.max_connections
     for table in (PREDICTIONS, METRICS, EMPLOYEES, EFFECTS):
         reported = sum(row.n_rows for row in counts if row.table_name == table.name)
         assert reported == database.read(table).count() > 0
