@@ -23,7 +23,7 @@ LONG_TEXTS = ['x, "y"\r\nz\\', "line\rfeed\n", " padded\t"]
 YES_NO = ["Yes", "No", "No", " Yes ", "yes", "Yes\t", "", None]
 ANSWERS = [None, "", " ", "1", "5", " 3 ", "+2", "-0.5", "2.99999999999999999999", "4\n", "1e1"]
 NUMBERS = [None, -1, 0, 1, 2, 5, 10, 3333, 5000]
-MODELS = ["LogReg", "logreg", "RF", "", "a/b=c %41"]
+MODELS = ["LogReg", "logreg", "RF", "", "long" * 75, "a/b=c %41"]
 SCORES = [None, float("nan"), -0.1, 1.1, 0.0, 1.0, 0.5, 0.3, 0.3, 0.7, 0.1, 1e-300]
 DAMAGED_BODIES = [
     None,
@@ -36,6 +36,8 @@ DAMAGED_BODIES = [
     '{"RF": {"roc_auc": 0.9}',
     '{"RF": {"roc_auc": 0.9}} trailing',
     '{"RF": {"roc_auc": 0.9}}, {}',
+    '{"RF": {"roc_auc": 0.9}}] trailing',
+    '{"RF": {"roc_auc": 0.9}}, {}]',
     '{"RF": {"roc_auc": 0.9}, "rf": 3}',
     '{"RF": {"roc_auc": 0.9}, "rf": null}',
     '{"RF": [{"roc_auc": 0.9}]}',
