@@ -19,6 +19,8 @@ from staycast.operators.ordering import number_rows, running_totals
 
 # Keeps the tuning F-measure defined where precision and recall are both 0.
 F_EPSILON = 1e-9
+# The share that an empty bin counts as in the population stability index.
+MIN_BIN_SHARE = 1e-4
 
 Groups = Sequence[str]
 
@@ -197,29 +199,35 @@ def recall_thresholds(points: DataFrame, groups: Groups, targets_pct: Sequence[i
 def cheapest_thresholds(points: DataFrame, groups: Groups, miss_costs: Sequence[int]) -> DataFrame:
     """Per group and cost of a miss, counted in false alarms, the threshold that costs least.
 
-    ``saving`` compares with flagging nobody, and is negative where that would be cheaper.
+    Of equally cheap thresholds the lowest wins. Where flagging nobody is cheaper than all of them,
+    the threshold is null. ``saving`` compares with flagging nobody, so it is never negative.
     """
     tp, fp, fn, miss_cost = F.col("tp"), F.col("fp"), F.col("fn"), F.col("miss_cost")
-    cost, saving = miss_cost * fn + fp, miss_cost * tp - fp
-    point = F.struct("threshold", "tp", "fp", "fn", cost.alias("cost"), saving.alias("saving"))
+    saving = miss_cost * tp - fp
+    cheapest = at_best(F.struct("threshold", "tp", "fp"), F.when(saving >= 0, saving))
     return (
         points.withColumn("miss_cost", F.explode(F.lit(list(miss_costs))))
         .groupBy(*groups, "miss_cost")
-        .agg(at_best(point, saving).alias("point"))
-        .select(*groups, "miss_cost", "point.*")
+        .agg(cheapest.alias("point"), F.sum("pos").alias("positives"))
+        .select(*groups, "miss_cost", "point.*", "positives")
+        .fillna(0, ["tp", "fp"])
+        .withColumn("fn", F.col("positives") - tp)
+        .withColumns({"cost": miss_cost * fn + fp, "saving": saving})
+        .drop("positives")
     )
 
 
 def score_drift(scores: DataFrame, baseline: DataFrame, groups: Groups, period: str) -> DataFrame:
     """The population stability index (``psi``) of each period's scores against a group's baseline.
 
-    Both are counted in ten bins, with half a row added to each so that empty bins stay finite.
+    Both are counted in ten bins. Shares have the same floor on both sides, so that empty bins stay
+    finite and equal distributions give 0 whatever their sizes.
     """
 
     def histogram(df: DataFrame, keys: Groups, suffix: str) -> DataFrame:
         n, bins = F.count("*"), 10
         counts = [F.count_if(score_bin(F.col("score"), bins) == i) for i in range(bins)]
-        shares = F.array(*[(count + 0.5) / (n + 0.5 * bins) for count in counts])
+        shares = F.array(*[F.greatest(count / n, F.lit(MIN_BIN_SHARE)) for count in counts])
         return df.groupBy(*keys).agg(
             n.alias(f"n{suffix}"),
             F.avg("score").alias(f"mean_score{suffix}"),

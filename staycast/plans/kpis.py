@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.concurrency import run_together
@@ -42,13 +42,9 @@ def roles_by_attrition(employees: DataFrame, k: int = 10) -> DataFrame:
     return top.select("job_role", "role_rank", "n", "attrition_rate")
 
 
-def band_segments() -> dict[str, Column]:
-    """An employee's income band and tenure band, by name."""
-    return {name: band(F.col(column), *bands) for name, (column, bands) in BAND_TABLES.items()}
-
-
 def _segment_kpis(employees: DataFrame) -> DataFrame:
-    segments = {table: F.col(column) for table, column in CATEGORY_TABLES.items()} | band_segments()
+    segments = {table: F.col(column) for table, column in CATEGORY_TABLES.items()}
+    segments |= {name: band(F.col(column), *bands) for name, (column, bands) in BAND_TABLES.items()}
     keys = ["kpi_table", "segment"]
     return attrition_by(stack(employees, segments, *keys), keys)
 

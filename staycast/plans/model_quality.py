@@ -141,6 +141,7 @@ def monthly_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     It needs no labels, so it warns long before anybody has left.
     """
     log = read_table(spark, data_dir, "prediction_log")
-    baseline = read_validation_scores(spark, data_dir)
+    held_out = read_table(spark, data_dir, "validation_scores")
+    baseline = held_out.where(is_probability(F.col("score")))
     drift = evaluation.score_drift(_monthly_scores(log), baseline, [MODEL], "month_start")
     return drift.withColumn("drifted", F.col("psi") > DRIFT_LIMIT)

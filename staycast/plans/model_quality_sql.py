@@ -108,7 +108,10 @@ QUALIFY row_number() OVER (PARTITION BY model_name, target_pct ORDER BY threshol
 THRESHOLDS_FOR_COST = f"""
 SELECT model_name, miss_cost, threshold, tp, fp, fn, miss_cost * fn + fp AS cost,
        miss_cost * (tp + fn) - cost AS saving
-FROM (SELECT *, unnest([2, 5, 10, 20]) AS miss_cost FROM ({THRESHOLD_SWEEP}))
+FROM (SELECT *, unnest([2, 5, 10, 20]) AS miss_cost FROM (
+    SELECT model_name, threshold, tp, fp, fn FROM ({THRESHOLD_SWEEP})
+    UNION ALL
+    SELECT model_name, NULL, 0, 0, sum(outcome)::BIGINT FROM ({SCORES}) GROUP BY model_name))
 QUALIFY row_number() OVER (PARTITION BY model_name, miss_cost ORDER BY cost, threshold) = 1
 """
 
@@ -146,7 +149,7 @@ JOIN (
 ) USING (model_name, month_start)
 """
 
-_SMOOTHED_SHARE = "(count(*) FILTER (least(floor(score * 10), 9) = bin) + 0.5) / (count(*) + 5)"
+_SMOOTHED_SHARE = "greatest(count(*) FILTER (least(floor(score * 10), 9) = bin) / count(*), 1e-4)"
 
 MONTHLY_SCORE_DRIFT = f"""
 WITH served AS (
@@ -156,7 +159,8 @@ WITH served AS (
     GROUP BY 1, 2, 3),
 held_out AS (
     SELECT model_name, bin, count(*) AS n_baseline, avg(score) AS mean, {_SMOOTHED_SHARE} AS q
-    FROM (SELECT *, unnest(range(10)) AS bin FROM ({SCORES})) GROUP BY 1, 2)
+    FROM (SELECT *, unnest(range(10)) AS bin FROM validation_scores WHERE score BETWEEN 0 AND 1)
+    GROUP BY 1, 2)
 SELECT model_name, month_start, n, min(served.mean) AS mean_score, n_baseline,
        min(held_out.mean) AS mean_score_baseline, sum((p - q) * ln(p / q)) AS psi,
        psi > 0.25 AS drifted

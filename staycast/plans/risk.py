@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from staycast.domain import DASHBOARD_MODEL, KEY, LABEL, MODEL, PREDICTION_VERSION
 from staycast.functions.metric_json import TUNING_METRICS
+from staycast.functions.scalars import band, band_order
 from staycast.functions.scores import DEFAULT_THRESHOLD, is_probability, predict, score_bin
 from staycast.operators.bounded import broadcast_if_small
 from staycast.operators.keyed import join_null_safe, latest_per_key, top_per_group
 from staycast.operators.ordering import number_rows
 from staycast.operators.rates import stack
 from staycast.plans.dataset import identified, read_workforce
-from staycast.plans.kpis import SLICERS, band_segments
+from staycast.plans.kpis import BAND_TABLES, SLICERS
 from staycast.plans.registry import central_registry
 from staycast.scratch import checkpoint, output_folder
 from staycast.sources.model_table import ModelTable
@@ -132,6 +133,15 @@ def read_scored_workforce(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_decisions(spark, data_dir).join(read_workforce(spark, data_dir), KEY)
 
 
+def read_scored_by(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
+    """The same for one model. Its log is reduced by employee alone, so the join needs no shuffle."""
+    log = read_table(spark, data_dir, "prediction_log")
+    valid = log.where((F.col(MODEL) == model_name) & is_probability(F.col("proba")))
+    newest = latest_per_key(valid, [KEY], PREDICTION_VERSION)
+    decisions = with_threshold(newest, read_table(spark, data_dir, "saved_models"))
+    return decisions.join(read_workforce(spark, data_dir), KEY)
+
+
 def predictions_latest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -148,7 +158,7 @@ def scored_employees(
     spark: SparkSession, data_dir: str, model_name: str = DASHBOARD_MODEL
 ) -> DataFrame:
     """One model's current decisions with the employee attributes that the dashboard shows."""
-    scored = read_scored_workforce(spark, data_dir).where(F.col(MODEL) == model_name)
+    scored = read_scored_by(spark, data_dir, model_name)
     return scored.select(KEY, "proba", "pred", *SHOWN_ATTRIBUTES)
 
 
@@ -161,7 +171,7 @@ def stay_interview_shortlist(
     spark: SparkSession, data_dir: str, model_name: str = DASHBOARD_MODEL
 ) -> DataFrame:
     """The twenty flagged employees of each department who should be interviewed first."""
-    return shortlist(read_scored_workforce(spark, data_dir).where(F.col(MODEL) == model_name))
+    return shortlist(read_scored_by(spark, data_dir, model_name))
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,10 +191,15 @@ def role_overtime_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def income_tenure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted risk and observed attrition by income and tenure band, to aim retention policy."""
-    bands = band_segments()
-    scored = read_scored_workforce(spark, data_dir).withColumns(bands)
-    return risk_by(scored, list(bands))
+    """Predicted risk and observed attrition by income and tenure band, to aim retention policy.
+
+    Unlike in the KPI tables, unknown values have a band of their own, whose order is null.
+    """
+    bands = {}
+    for name, (column, (edges, labels)) in BAND_TABLES.items():
+        bands[name] = band(F.col(column), edges, labels, null_label="unknown")
+        bands[f"{name}_order"] = band_order(F.col(column), edges)
+    return risk_by(read_scored_workforce(spark, data_dir).withColumns(bands), list(bands))
 
 
 def dashboard_summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,9 +74,16 @@ FROM cells c LEFT JOIN cells base
 """
 
 INCOME_TENURE_RISK = f"""
-SELECT model_name, {BANDS}, count(*) AS n, sum(pred)::BIGINT AS n_flagged,
+SELECT model_name,
+       if(income_yearly IS NULL, 'unknown', income_band) AS income_band,
+       1 + (income_yearly >= 40000)::INT + (income_yearly >= 60000)::INT
+         + (income_yearly >= 80000)::INT + (income_yearly >= 100000)::INT AS income_band_order,
+       if(years_at_company IS NULL, 'unknown', tenure_band) AS tenure_band,
+       1 + (years_at_company >= 2)::INT + (years_at_company >= 5)::INT
+         + (years_at_company >= 10)::INT AS tenure_band_order,
+       count(*) AS n, sum(pred)::BIGINT AS n_flagged,
        avg(pred) AS flagged_share, avg(proba) AS mean_proba, avg(attrition_label) AS attrition_rate
-FROM {_SCORED} GROUP BY ALL
+FROM (SELECT *, {BANDS} FROM {_SCORED}) GROUP BY ALL
 """
 
 SUMMARY_KPIS = f"""

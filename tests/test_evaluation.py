@@ -87,3 +87,23 @@ def test_estimates_hold_on_the_sample_tables(spark, medium_dir):
     for name, rows in read_validation_scores(spark, medium_dir).toPandas().groupby("model_name"):
         assert_within_stated_errors(estimates.pop(name), rows.label.values, rows.score.values)
     assert not estimates
+
+
+def test_the_cheapest_threshold_may_be_to_flag_nobody(table):
+    # Catching the only leaver takes three false alarms: a loss at 2, a tie at 3 and a gain at 5.
+    points = sweep_of(table, [(0, 0.9), (0, 0.8), (0, 0.7), (1, 0.6), (0, 0.1)])
+    assert_rows(
+        evaluation.cheapest_thresholds(points, ["g"], [2, 3, 5]),
+        [(0, 2, None, 0, 0, 1, 2, 0), (0, 3, 0.6, 1, 3, 0, 3, 0), (0, 5, 0.6, 1, 3, 0, 3, 2)],
+    )
+
+
+@pytest.mark.parametrize("baseline_rows", [2, 100, 1_000_000])
+def test_drift_depends_on_the_shares_and_not_on_the_sizes(spark, table, baseline_rows):
+    baseline = spark.range(baseline_rows).selectExpr("0 AS g", "if(id % 2 = 0, .1D, .9D) AS score")
+    periods = {"same": [0.1, 0.9] * 50, "moved": [0.1, 0.9, 0.9, 0.9]}
+    rows = [(0, name, score) for name, scores in periods.items() for score in scores]
+    served = table("g int, period string, score double", rows)
+    drift = evaluation.score_drift(served, baseline, ["g"], "period").select("period", "psi")
+    # (1/4 - 1/2) ln(1/2) + (3/4 - 1/2) ln(3/2) = ln(3) / 4
+    assert_rows(drift, [("same", 0.0), ("moved", float(np.log(3) / 4))])

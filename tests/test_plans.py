@@ -53,3 +53,16 @@ def test_a_salted_join_is_exact_and_spreads_copies_and_nulls(spark, many_partiti
     assert_rows(joined, facts.join(lookup, "k", how).collect())
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 4
+
+
+def test_a_key_with_half_a_percent_is_hot_among_many_partitions(spark, many_partitions, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "600")
+    facts = spark.range(120_000).selectExpr("if(id % 200 = 0, 0, id) AS k", "id")
+    joined = join_salted(facts, spark.range(120_000).toDF("k"), "k")
+    placed = joined.select("k", F.spark_partition_id()).collect()
+    assert len(placed) == 120_000 and len({task for key, task in placed if key == 0}) >= 10
+
+
+def test_one_model_is_joined_to_the_workforce_with_one_shuffle_each(spark, small_dir):
+    plan = physical_plan(risk.scored_employees(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning") == 2
