@@ -8,14 +8,19 @@ what it reads. A table has one writer at a time.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from staycast.operators.bounded import local_table
 from staycast.operators.keyed import join_null_safe, latest_per_key
-from staycast.sources.files import complete_folders
+from staycast.scratch import new_folder
+from staycast.sources.files import complete_folders, exists
 
 BATCH = "batch"
+MAX_PUSHED_KEYS = 500
+# A page is the least that a lookup can read.
+_PAGE_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -26,17 +31,16 @@ class BatchFolders:
     path: str
     schema: StructType
 
-    def numbers(self, before: int | None = None) -> list[int]:
-        """The complete batches in order, or only those before the given one."""
+    def numbers(self) -> list[int]:
+        """The complete batches, in order."""
         names = complete_folders(self.spark, self.path)
-        numbers = sorted(int(name.removeprefix(f"{BATCH}=")) for name in names)
-        return [number for number in numbers if before is None or number < before]
+        return sorted(int(name.removeprefix(f"{BATCH}=")) for name in names)
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Store the rows as that batch, in place of any earlier attempt."""
         writer = rows.select(*self.schema.names).write.mode("overwrite")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(number))
+        writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(self.folder(number))
 
     def read(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their number in the column ``batch``."""
@@ -44,22 +48,51 @@ class BatchFolders:
         if not numbers:
             return local_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, numbers))
+        return reader.parquet(*map(self.folder, numbers))
 
-    def read_last(self, before: int | None = None) -> DataFrame:
-        """The rows of the newest complete batch, for tables that each batch writes whole."""
-        return self.read(self.numbers(before)[-1:]).drop(BATCH)
+    def is_complete(self, number: int) -> bool:
+        """Whether that batch has been written. Unlike ``numbers``, this lists nothing."""
+        return exists(self.spark, f"{self.folder(number)}/_SUCCESS")
 
-    def _folder(self, number: int) -> str:
+    def folder(self, number: int) -> str:
+        """Where that batch lies."""
         return f"{self.path}/{BATCH}={number}"
 
 
+def _any(conditions: Sequence[Column]) -> Column:
+    """A balanced ``OR``. Parquet tests each term against its statistics, unlike a list's values."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any(conditions[:middle]) | _any(conditions[middle:])
+
+
+def matching_rows(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``wanted``, reading little else of Parquet sorted by them.
+
+    A few keys are pushed into the scan one by one, and many as the range that they span.
+    """
+    wanted = wanted.select(*keys).distinct()
+    few = wanted.take(MAX_PUSHED_KEYS + 1)
+    for key in keys:
+        column = F.col(key)
+        if len(few) <= MAX_PUSHED_KEYS:
+            near = _any([column == value for value in {row[key] for row in few} - {None}])
+        else:
+            near = column.between(*wanted.agg(F.min(key), F.max(key)).first())
+        rows = rows.where(near | column.isNull())
+    return join_null_safe(rows, wanted, keys, "left_semi")
+
+
 class KeyedTable:
-    """A table with one row per key. An upsert writes only the rows that change.
+    """A table with one row per key, whose batches cost about as much as the rows they bring.
 
-    Readers take each key's row from the newest batch that has it. Every ``snapshot_every``
-    batches the table is folded into a snapshot, which bounds what they have to merge. Folders
-    older than the last two snapshots are never read again and can be expired.
+    Batches are numbered from 0, and readers take each key's row from the newest that has it. Every
+    ``fan_in``-th folder takes in the ones before it, and so on by powers of ``fan_in``. A row is
+    thus rewritten, and a reader opens folders, only a logarithmic number of times. Folders that
+    have been taken in are not read by later batches, and can be expired.
+
+    A ``searchable`` table sorts its folders by key, so that looking up a few keys reads few pages.
     """
 
     def __init__(
@@ -68,47 +101,58 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        snapshot_every: int = 20,
+        fan_in: int = 8,
+        searchable: bool = True,
     ) -> None:
         self.keys = keys
-        self._changes = BatchFolders(spark, f"{path}/changes", schema)
-        self._snapshots = BatchFolders(spark, f"{path}/snapshots", schema)
-        self._snapshot_every = snapshot_every
-
-    def batches(self) -> list[int]:
-        """The numbers of the complete batches, in order."""
-        return self._changes.numbers()
+        self._folders = BatchFolders(spark, path, schema)
+        self._fan_in = fan_in
+        self._searchable = searchable
 
     def next_batch(self) -> int:
         """The number to use for a new batch."""
-        return max(self.batches(), default=0) + 1
+        return max(self._folders.numbers(), default=-1) + 1
 
-    def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Insert or replace rows that are unique by key, and return them as stored."""
-        self._changes.write(rows, batch)
-        _, unfolded = self._layers(before=batch + 1)
-        if len(unfolded) >= self._snapshot_every:
-            self._snapshots.write(self.read(before=batch + 1), batch)
-        return self._changes.read([batch]).drop(BATCH)
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Insert or replace rows that are unique by key."""
+        if taken_in := self._layers(self._first_covered(batch), batch):
+            rows = rows.select(*self._folders.schema.names, F.lit(batch).alias(BATCH))
+            rows = latest_per_key(rows.unionByName(self._folders.read(taken_in)), self.keys, [BATCH])
+        self._folders.write(rows.orderBy(*self.keys) if self._searchable else rows, batch)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a batch.
 
         ``matching`` keeps only the keys that it holds, and does so before versions are merged.
         """
-        snapshot, unfolded = self._layers(before)
-        rows = self._changes.read(unfolded)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read(snapshot))
-        if matching is not None:
-            wanted = matching.select(*self.keys).distinct()
-            rows = join_null_safe(rows, wanted, self.keys, "left_semi")
-        if len(snapshot) + len(unfolded) > 1:
+        layers = self._layers(0, self.next_batch() if before is None else before)
+        rows = self._folders.read(layers)
+        if layers and matching is not None:
+            rows = matching_rows(rows, matching, self.keys)
+        if len(layers) > 1:
             rows = latest_per_key(rows, self.keys, [BATCH])
         return rows.drop(BATCH)
 
-    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if any, and the batches that came after it."""
-        snapshot = self._snapshots.numbers(before)[-1:]
-        folded_through = max(snapshot, default=-1)
-        return snapshot, [n for n in self._changes.numbers(before) if n > folded_through]
+    def _first_covered(self, batch: int) -> int:
+        """The first of the batches that this one's folder holds."""
+        span = 1
+        while (batch + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        return batch + 1 - span
+
+    def _layers(self, start: int, end: int) -> list[int]:
+        """The fewest folders that hold the batches from ``start`` until before ``end``."""
+        layers = []
+        while end > start:
+            end -= 1
+            if self._folders.is_complete(end):
+                layers.append(end)
+                end = self._first_covered(end)
+        return layers
+
+
+def lookup_table(rows: DataFrame, key: str, label: str) -> KeyedTable:
+    """Store fixed rows in scratch space, for many small batches to look their keys up in."""
+    table = KeyedTable(rows.sparkSession, new_folder(rows.sparkSession, label), rows.schema, [key])
+    table.upsert(rows, 0)
+    return table

@@ -15,19 +15,18 @@ from staycast.plans.incremental import as_sides, dataset_of, newest_sides
 from staycast.plans.risk import SHOWN_ATTRIBUTES
 from staycast.plans.scoring import load_linear_model
 from staycast.plans.serving import EMPLOYEES, employee_attributes
-from staycast.scratch import new_folder, output_folder
-from staycast.sources.exports import store_parquet
-from staycast.sources.keyed_table import BatchFolders, KeyedTable
+from staycast.scratch import checkpoint, output_folder
+from staycast.sources.keyed_table import BATCH, BatchFolders, KeyedTable, lookup_table
 from staycast.sources.schemas import BIGINT, DOUBLE, INT, schema_of
 from staycast.sources.tables import read_table, stream_table
 from staycast.streaming.job import StreamJob
-from staycast.streaming.sinks import Ledger
 
 RECORD_SCORES = schema_of(record_id=BIGINT, employee_number=BIGINT, proba=DOUBLE, pred=INT)
 
 
 def _upsert_job(changed: DataFrame, folder: str, table_name: str) -> StreamJob:
-    table = KeyedTable(changed.sparkSession, f"{folder}/{table_name}", changed.schema, [KEY])
+    path = f"{folder}/{table_name}"
+    table = KeyedTable(changed.sparkSession, path, changed.schema, [KEY], searchable=False)
     return StreamJob(changed, table.upsert, table.read, folder)
 
 
@@ -55,16 +54,18 @@ def record_scoring_job(
     """Score each arriving record once, with its employee's newest of the static ``responses``."""
     spark = records.sparkSession
     # Stored once, or every batch would deduplicate the whole survey again.
-    answers = store_parquet(current_answers(responses), new_folder(spark, "answers"))
-    ledger = Ledger(BatchFolders(spark, f"{folder}/scores", RECORD_SCORES), "record_id")
-
-    def decide(arrived: DataFrame) -> DataFrame:
-        prepared = derive_columns(join_salted(arrived, answers, KEY, "left"))
-        scores = model.score(prepared, "proba")
-        return scores.withColumn("pred", predict(F.col("proba"), threshold))
-
-    store = partial(ledger.append, prepare=decide)
-    return StreamJob(trim_text(identified(records)), store, ledger.read, folder)
+    answers = lookup_table(current_answers(responses), KEY, "answers")
+    scores = BatchFolders(spark, f"{folder}/scores", RECORD_SCORES)
+
+    def store(arrived: DataFrame, batch: int) -> None:
+        arrived = checkpoint(arrived)
+        joined = join_salted(arrived, answers.read(matching=arrived), KEY, "left")
+        scored = model.score(derive_columns(joined), "proba")
+        scores.write(scored.withColumn("pred", predict(F.col("proba"), threshold)), batch)
+
+    # The state is the ids seen so far. It has no watermark, since no row is too late.
+    new = trim_text(identified(records)).dropDuplicates(["record_id"])
+    return StreamJob(new, store, lambda: scores.read(scores.numbers()).drop(BATCH), folder)
 
 
 def stream_latest_survey_answers(

@@ -23,13 +23,12 @@ from staycast.operators.keyed import latest_per_key
 from staycast.operators.rates import stack
 from staycast.plans.dataset import derive_columns, read_workforce
 from staycast.plans.risk import with_threshold
-from staycast.scratch import new_folder, output_folder
-from staycast.sources.exports import store_parquet
-from staycast.sources.keyed_table import BatchFolders, KeyedTable
+from staycast.scratch import checkpoint, output_folder
+from staycast.sources.keyed_table import BatchFolders, KeyedTable, lookup_table
 from staycast.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, TEXT, schema_of
 from staycast.sources.tables import read_table, stream_table
 from staycast.streaming.job import StreamJob
-from staycast.streaming.sinks import Counters, Ledger, merge_newest
+from staycast.streaming.sinks import Counters, merge_newest
 
 ALERTED_DEPARTMENTS = 3
 
@@ -79,8 +78,7 @@ def survey_quality_job(
         "response_id",
         week_start(F.col("submitted_at")).alias("week_start"),
         *[is_missing(F.col(name).cast("string")).alias(flag) for name, flag in flags.items()],
-    )
-    ledger = Ledger(BatchFolders(spark, f"{folder}/responses", rows.schema), "response_id")
+    ).dropDuplicates(["response_id"])
     share = F.col("n_missing") / F.col("n")
     weeks = Counters(
         BatchFolders(spark, f"{folder}/weekly_quality", WEEKLY_QUALITY),
@@ -91,7 +89,7 @@ def survey_quality_job(
 
     def store(arrived: DataFrame, batch: int) -> None:
         lacking = {name: F.col(flag) for name, flag in flags.items()}
-        weeks.update(batch, stack(ledger.append(arrived, batch), lacking, "column_name", "missing"))
+        weeks.update(batch, stack(arrived, lacking, "column_name", "missing"))
 
     return StreamJob(rows, store, weeks.read, folder)
 
@@ -111,9 +109,9 @@ def team_alerts_job(
     Each employee counts with their last prediction of the week.
     """
     spark = log.sparkSession
-    scratch = new_folder(spark, "departments")
-    departments = store_parquet(employees.select(KEY, "department"), scratch)
-    keys = [KEY, MODEL, "week_start"]
+    departments = lookup_table(employees.select(KEY, "department"), KEY, "departments")
+    # With the week first, a batch reads only the weeks that it has scores for.
+    keys = ["week_start", KEY, MODEL]
     rows = (
         with_threshold(log.where(is_probability(F.col("proba"))), models)
         .withColumn("week_start", week_start(F.col("scored_at")))
@@ -129,7 +127,8 @@ def team_alerts_job(
 
     def store(arrived: DataFrame, batch: int) -> None:
         # Reduced before the join, so an employee who floods the log cannot skew it.
-        placed = latest_per_key(arrived, keys, PREDICTION_VERSION).join(departments, KEY)
+        newest = checkpoint(latest_per_key(arrived, keys, PREDICTION_VERSION))
+        placed = newest.join(departments.read(matching=newest), KEY)
         alerts.update(batch, *merge_newest(kept, placed, PREDICTION_VERSION, batch))
 
     return StreamJob(rows, store, alerts.read, folder)

@@ -16,36 +16,15 @@ from staycast.sources.keyed_table import BATCH, BatchFolders, KeyedTable
 Step = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class Ledger:
-    """An append-only table that takes each id once. Rows that share an id must be copies."""
-
-    folders: BatchFolders
-    row_id: str
-
-    def append(self, rows: DataFrame, batch: int, prepare: Step = lambda rows: rows) -> DataFrame:
-        """Store and return the rows with a new id, which ``prepare`` gives the table's columns."""
-        new = prepare(rows).select(*self.folders.schema.names).distinct()
-        if earlier := self.folders.numbers(before=batch):
-            # Ids mostly rise, so Parquet statistics let this range skip nearly all old rows.
-            lowest, highest = rows.agg(F.min(self.row_id), F.max(self.row_id)).first()
-            seen = self.folders.read(earlier).where(F.col(self.row_id).between(lowest, highest))
-            new = new.join(seen, self.row_id, "left_anti")
-        self.folders.write(new, batch)
-        return self.folders.read([batch]).drop(BATCH)
-
-    def read(self) -> DataFrame:
-        """All stored rows."""
-        return self.folders.read(self.folders.numbers()).drop(BATCH)
-
-
 def merge_newest(
     table: KeyedTable, rows: DataFrame, version: Sequence[str], batch: int
 ) -> tuple[DataFrame, DataFrame]:
     """Keep the newest row per key; return the rows of the batch's keys after it, and before it."""
+    rows = checkpoint(rows)
     previous = checkpoint(table.read(before=batch, matching=rows))
-    newest = latest_per_key(previous.unionByName(rows), table.keys, version)
-    return table.upsert(newest, batch), previous
+    newest = checkpoint(latest_per_key(previous.unionByName(rows), table.keys, version))
+    table.upsert(newest, batch)
+    return newest, previous
 
 
 @dataclass(frozen=True)
@@ -65,14 +44,15 @@ class Counters:
         votes = self._votes(added, 1)
         if removed is not None:
             votes = votes.unionByName(self._votes(removed, -1))
-        votes = votes.unionByName(self.folders.read_last(before=batch).select(*votes.columns))
+        if batch > 0:
+            votes = votes.unionByName(self.folders.read([batch - 1]).select(*votes.columns))
         sums = [F.sum(name).alias(name) for name in ("n", *self.conditions)]
         counts = votes.groupBy(*self.groups).agg(*sums).where(F.col("n") > 0)
         self.folders.write(self.finish(counts), batch)
 
     def read(self) -> DataFrame:
         """The report after the newest batch."""
-        return self.folders.read_last()
+        return self.folders.read(self.folders.numbers()[-1:]).drop(BATCH)
 
     def _votes(self, rows: DataFrame, sign: int) -> DataFrame:
         votes = [F.when(met, sign).otherwise(0).alias(n) for n, met in self.conditions.items()]

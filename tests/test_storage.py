@@ -15,8 +15,8 @@ from tests.support import assert_rows, physical_plan
 SCHEMA = schema_of(k=INT, v=INT)
 
 
-def test_upserts_read_the_same_through_snapshots(spark, table, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], snapshot_every=3)
+def test_upserts_read_the_same_as_folders_take_in_earlier_ones(spark, table, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], fan_in=2)
     assert stored.read().isEmpty()
     history = [{}]
     for batch in range(7):
@@ -27,8 +27,20 @@ def test_upserts_read_the_same_through_snapshots(spark, table, tmp_path):
     for batch in (0, 2, 3, 4, 7):
         assert_rows(stored.read(before=batch), list(history[batch].items()))
     assert_rows(stored.read(matching=table("k int", [(None,), (9,)])), [(None, 5)])
-    folders = {"/".join(path.split("/")[-3:-1]) for path in stored.read().inputFiles()}
-    assert folders == {"snapshots/batch=5", "changes/batch=6"}
+    folders = {path.split("/")[-2] for path in stored.read().inputFiles()}
+    assert folders == {"batch=3", "batch=5", "batch=6"}
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, set_conf, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
+    stored.upsert(spark.range(2_000_000).selectExpr("int(id) AS k", "0 AS v"), 0)
+    stored.upsert(spark.range(0, 2_000_000, 80_000).selectExpr("int(id) AS k", "1 AS v"), 1)
+
+    set_conf("spark.sql.adaptive.enabled", "false")
+    found = stored.read(matching=spark.range(0, 2_000_000, 40_000).selectExpr("int(id) AS k"))
+    assert_rows(found, [(k, int(k % 80_000 == 0)) for k in range(0, 2_000_000, 40_000)])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 0.03 * 2_000_000
 
 
 def test_a_batch_that_fails_halfway_is_invisible(spark, table, tmp_path):
