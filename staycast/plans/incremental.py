@@ -6,24 +6,26 @@ apply it before the shuffle.
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.domain import KEY, QUESTIONS, RECORD_VERSION, RESPONSE_VERSION
-from staycast.errors import InputError
 from staycast.operators.bounded import local_table
 from staycast.operators.cleaning import trim_text
 from staycast.plans.dataset import answer_columns, derive_columns, identified
 from staycast.scratch import output_folder
+from staycast.sources.files import DataFile, data_files, exists, read_json, write_json
 from staycast.sources.keyed_table import KeyedTable
-from staycast.sources.schemas import DATASET, HR_RECORDS, INT, SURVEY_RESPONSES, schema_of
-from staycast.sources.tables import read_table
+from staycast.sources.schemas import DATASET, HR_RECORDS, INT, SURVEY_RESPONSES, TABLES, schema_of
+from staycast.sources.tables import table_path
 
 # Where the backfill starts its second and third batch.
 BACKFILL_CUTS = ("2025-10-01", "2025-12-01")
 
+_TIMESTAMPS = {"hr_records": "exported_at", "survey_responses": "submitted_at"}
+
 
 def as_sides(records: DataFrame, responses: DataFrame) -> DataFrame:
     """Both feeds as one table, batch or streaming, in which each row fills one side."""
@@ -56,26 +58,26 @@ class IncrementalDataset:
         self._table = KeyedTable(spark, path, schema, [KEY])
 
     def merge(self, records: DataFrame, responses: DataFrame, batch: int) -> None:
-        """Merge a batch in. Numbers must rise; a batch that is already in is skipped."""
-        merged = self._table.batches()
-        if batch in merged:
-            return
-        if merged and batch < merged[-1]:
-            raise InputError(f"batch {batch} cannot follow batch {merged[-1]}")
-
+        """Merge in rows of the period numbered ``batch``, however late and however often."""
         arrived = as_sides(records, responses).withColumns(
             {"first_batch": F.when(F.col("record").isNotNull(), batch), "last_batch": F.lit(batch)}
         )
         known = self._table.read(matching=arrived)
         span = F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")
         changed = arrived.unionByName(known).groupBy(KEY).agg(*newest_sides(), *span)
-        self._table.upsert(changed, batch)
+        self._table.upsert(changed, self._table.next_batch())
 
     def read(self) -> DataFrame:
         """The dataset, with the batch of each employee's first record and of their last change."""
         return dataset_of(self._table.read()).select(*DATASET.names, "first_batch", "last_batch")
 
 
+def _read_files(spark: SparkSession, name: str, files: Sequence[DataFile]) -> DataFrame:
+    if not files:
+        return local_table(spark, [], TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(*[file.path for file in files])
+
+
 def _during(feed: DataFrame, timestamp: str, start: str | None, end: str | None) -> DataFrame:
     if start:
         feed = feed.where(F.col(timestamp) >= start)
@@ -88,14 +90,20 @@ def incremental_dataset_refresh(
     output_dir: str | None = None,
     cuts: Sequence[str] = BACKFILL_CUTS,
 ) -> DataFrame:
-    """Backfill the stored dataset period by period, resuming after the last finished one."""
-    dataset = IncrementalDataset(spark, output_folder(spark, output_dir, "incremental"))
-    records = read_table(spark, data_dir, "hr_records")
-    responses = read_table(spark, data_dir, "survey_responses")
+    """Bring the stored dataset up to date with both feeds, period by period.
+
+    Each period records the files that it has merged. A rerun reads only the others, so it resumes
+    after a stop and takes in whatever has arrived since, late rows included.
+    """
+    folder = output_folder(spark, output_dir, "incremental")
+    dataset = IncrementalDataset(spark, f"{folder}/employees")
+    files = {name: list(data_files(spark, table_path(data_dir, name))) for name in _TIMESTAMPS}
     for batch, period in enumerate(pairwise([None, *cuts, None]), start=1):
-        dataset.merge(
-            _during(records, "exported_at", *period),
-            _during(responses, "submitted_at", *period),
-            batch,
-        )
+        receipt = f"{folder}/merged/{period[0] or 'start'}_{period[1] or 'end'}.json"
+        merged = set(map(tuple, read_json(spark, receipt))) if exists(spark, receipt) else set()
+        new = {name: [file for file in files[name] if file not in merged] for name in files}
+        if any(new.values()):
+            feeds = [_during(_read_files(spark, n, new[n]), _TIMESTAMPS[n], *period) for n in new]
+            dataset.merge(*feeds, batch)
+            write_json(spark, receipt, list(chain(*files.values())))
     return dataset.read()
