@@ -5,7 +5,7 @@ shuffle, so a kiosk login that floods the survey costs nothing extra. The join t
 partitioning: one shuffle per feed in all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,7 +36,7 @@ from staycast.operators.keyed import latest_per_key
 from staycast.scratch import checkpoint, output_folder
 from staycast.sources.exports import store_parquet
 from staycast.sources.files import write_json
-from staycast.sources.schemas import HR_RECORDS, SURVEY_RESPONSES
+from staycast.sources.schemas import HR_RECORDS, SURVEY_RESPONSES, TEXT, schema_of
 from staycast.sources.tables import read_input, read_table, table_path
 
 MONTHS_PER_YEAR = 12.0
@@ -45,6 +45,8 @@ TENURE_EPSILON = 1e-9
 # The leading underscore hides the file from Parquet readers.
 RUN_METRICS_FILE = "_etl_metrics.json"
 
+_SURVEY_HEADERS = schema_of(SURVEY_RESPONSES, **{ANSWER_PREFIX + name: TEXT for name in QUESTIONS})
+
 
 def _newest(feed: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """One row per key. Plain exports have no version, so a content hash picks a stable row."""
@@ -54,12 +56,29 @@ def _newest(feed: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     return latest_per_key(feed, [key], known).drop(*known)
 
 
+def _answer_headers(responses: DataFrame) -> dict[str, str]:
+    """The column that holds each answer, by the answer's name in the dataset."""
+    found = {q: present(responses, [q, ANSWER_PREFIX + q]) for q in QUESTIONS}
+    return {ANSWER_PREFIX + question: names[0] for question, names in found.items() if names}
+
+
 def answer_columns(responses: DataFrame) -> list[Column]:
-    """The answers that the table has, as prefixed ints. Unreadable answers become null."""
-    return [
-        parse_int(F.col(question).cast("string")).alias(ANSWER_PREFIX + question)
-        for question in present(responses, QUESTIONS)
-    ]
+    """The answers that the table has, prefixed or not, as prefixed ints; null if unreadable."""
+    headers = _answer_headers(responses).items()
+    return [parse_int(F.col(header).cast("string")).alias(name) for name, header in headers]
+
+
+def _set_apart(names: Sequence[str], taken: Iterable[str]) -> dict[str, str]:
+    """Each survey column's name in the dataset: its own, or prefixed if that is taken."""
+    taken = {name.lower() for name in taken}
+    used, renamed = taken | {name.lower() for name in names}, {}
+    for name in names:
+        new = name
+        while name.lower() in taken and new.lower() in used:
+            new = ANSWER_PREFIX + new
+        used.add(new.lower())
+        renamed[name] = new
+    return renamed
 
 
 def current_records(records: DataFrame, key: str = KEY) -> DataFrame:
@@ -68,9 +87,12 @@ def current_records(records: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def current_answers(responses: DataFrame, key: str = KEY) -> DataFrame:
-    """The answers of each employee's newest response."""
+    """The answers of each employee's newest response, and its further columns, trimmed."""
     newest = _newest(responses.where(named(key).isNotNull()), key, RESPONSE_VERSION)
-    return newest.select(named(key), *answer_columns(responses))
+    headers = _answer_headers(responses)
+    further = [name for name in newest.columns if name not in (key, *headers.values())]
+    kept = [named(name).alias(new) for name, new in _set_apart(further, headers).items()]
+    return trim_text(newest.select(named(key), *answer_columns(responses), *kept))
 
 
 def derive_columns(df: DataFrame) -> DataFrame:
@@ -96,8 +118,11 @@ def derive_columns(df: DataFrame) -> DataFrame:
 
 def build_dataset(records: DataFrame, responses: DataFrame, key: str = KEY) -> DataFrame:
     """Join current records to current answers. Employees who never answered stay."""
-    joined = current_records(records, key).join(current_answers(responses, key), key, "left")
-    return derive_columns(joined)
+    employees, answers = current_records(records, key), current_answers(responses, key)
+    # A survey column must not pass for one of HR's, or for one that is derived from them.
+    reserved = {*employees.columns, *HR_RECORDS.names, *derive_columns(employees).columns}
+    answers = answers.withColumnsRenamed(_set_apart(answers.columns[1:], reserved))
+    return derive_columns(employees.join(answers, key, "left"))
 
 
 def record_run_metrics(employees: DataFrame, columns: list[str], folder: str) -> DataFrame:
@@ -147,7 +172,7 @@ def run_etl(
     """
     key = respell(key, HR_RECORDS.names)
     records = read_feed(spark, records_path, HR_RECORDS, key, multiline)
-    responses = read_feed(spark, responses_path, SURVEY_RESPONSES, key, multiline)
+    responses = read_feed(spark, responses_path, _SURVEY_HEADERS, key, multiline)
     dataset = store_parquet(build_dataset(records, responses, key), output_dir)
     record_run_metrics(dataset, dataset.columns, output_dir)
     return dataset

@@ -43,3 +43,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
+    """Write the rows once as Parquet. Unlike a checkpoint, each reader scans only what it needs."""
+    spark = df.sparkSession
+    folder = new_folder(spark, label)
+    df.write.partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -10,10 +10,12 @@ from staycast.errors import InputError
 from staycast.plans import dataset, gate
 from staycast.plans.dataset_sql import EMPLOYEE_DATASET
 from staycast.plans.gate_sql import QUALITY_CHECKS
-from staycast.plans.incremental import IncrementalDataset
+from staycast.plans.incremental import IncrementalDataset, incremental_dataset_refresh
+from staycast.plans.incremental_sql import BACKFILLED_DATASET
 from staycast.sources.exports import export_csv, store_parquet
 from staycast.sources.schemas import HR_RECORDS, SURVEY_RESPONSES
 from staycast.sources.tables import read_table
+from tests.awkward_tables import awkward_tables, write_table
 from tests.support import assert_matches_sql, assert_rows, read_json_file
 
 # Employees made up for the tests.
@@ -109,8 +111,9 @@ def test_an_unlabelled_input_under_another_key(spark, run, tmp_path):
 def test_feeds_exported_as_csv_give_the_same_results(spark, small_dir, tmp_path):
     paths = [str(tmp_path / name) for name in gate.FEEDS]
     for name, path in zip(gate.FEEDS, paths):
-        # CSV has a single empty value, which stands for null.
-        feed = read_table(spark, small_dir, name).replace("", None)
+        feed = read_table(spark, small_dir, name).replace("Sales", "")
+        if name == "hr_records":
+            feed = feed.withColumn("monthly_income", feed.monthly_income + 1_500_000_000)
         export_csv(store_parquet(feed, f"{path}.parquet").repartition(3), path)
     verdict = gate.run_gate(spark, *paths, str(tmp_path))
     assert_matches_sql(verdict.to_table(spark), tmp_path, QUALITY_CHECKS)
@@ -137,5 +140,57 @@ def test_batches_merge_by_version_and_survive_a_restart(spark, table, tmp_path):
     expected = [(1, 30, None, 1, 3), (2, 40, 4, 3, 3), (None, 50, None, 3, 3)]
     assert_rows(merge(3, late_and_new), expected)
     assert_rows(merge(3, late_and_new), expected)
-    with pytest.raises(InputError):
-        merge(2)
+    late_period = [(1, 30, None, 1, 3), (2, 40, 4, 2, 3), (None, 50, None, 3, 3)]
+    assert_rows(merge(2, records=[(5, 2, 2, 39)]), late_period)
+
+
+def test_a_rerun_of_the_refresh_takes_in_new_and_late_rows(spark, tmp_path):
+    data, tables = tmp_path / "data", awkward_tables(seed=3)
+
+    def refresh():
+        result = incremental_dataset_refresh(spark, str(data), str(tmp_path))
+        assert_matches_sql(result, data, BACKFILLED_DATASET)
+        rebuilt = dataset.etl_employee_dataset(spark, str(data))
+        assert_rows(result.select(rebuilt.columns), rebuilt.collect())
+        return sorted((tmp_path / "incremental" / "employees").iterdir())
+
+    for name in gate.FEEDS:
+        write_table(data, name, tables[name][:40])
+    refresh()
+    # One feed gets a new file, and the other has its only file written anew.
+    write_table(data, "hr_records", tables["hr_records"][40:], part=1)
+    write_table(data, "survey_responses", tables["survey_responses"])
+    assert refresh() == refresh()
+
+
+def test_further_and_prefixed_survey_columns_reach_the_dataset(spark, run, tmp_path):
+    survey = "EmployeeNumber,Survey_Satisfaction,Commute.Km,Desk.Floor,Attrition\n2,4.5,12, top ,Yes\n"
+    assert run("etl", survey=survey) == 0
+    row = spark.read.parquet(str(tmp_path / "out")).where(f"{KEY} = 2").first().asDict()
+    carried = {"survey_satisfaction": 4, "Commute.Km": 12, "survey_Desk.Floor": "top"}
+    untouched = {"Desk.Floor": 4, "survey_Attrition": "Yes", "attrition_label": 0}
+    assert (carried | untouched).items() <= row.items()
+
+
+def test_the_gate_names_the_odd_labels_or_their_absent_column(spark, run, tmp_path):
+    def reported():
+        return read_json_file(tmp_path / "out" / gate.REPORT_FILE)["label_column"]
+
+    run("gate")
+    assert_rows(spark.read.json(reported()["odd_labels"]), [(" Yes ", 1), ("Maybe", 1)])
+    run("gate", hr=SURVEY_CSV)
+    assert reported() == {"present": False, "odd_labels": None}
+
+
+def test_the_gate_splits_a_large_single_line_file(run, set_conf, monkeypatch):
+    tasks, store = [], gate.stored
+
+    def counting(feed, label):
+        tasks.append(feed.rdd.getNumPartitions())
+        return store(feed, label)
+
+    monkeypatch.setattr(gate, "stored", counting)
+    set_conf("spark.sql.files.maxPartitionBytes", "10000")
+    large = "EmployeeNumber,Age\n" + "".join(f"{number},30\n" for number in range(20_000))
+    assert run("gate", "--single-line", hr=large) == 0
+    assert len(tasks) == 2 and tasks[0] > 10
