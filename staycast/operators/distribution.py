@@ -11,22 +11,18 @@ from pyspark.sql import functions as F
 
 from staycast.operators.bounded import broadcast_if_small
 from staycast.operators.keyed import join_null_safe
-from staycast.operators.ordering import running_totals
+from staycast.operators.ordering import running_counts_near
+from staycast.scratch import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # A box plot's fences stand this many interquartile ranges outside its box.
 FENCE_WIDTH = 1.5
 
 
-def cumulative_counts(df: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group and non-null ``value``: its count ``n``, with ``running_n`` and ``total_n``."""
-    counts = (
-        df.where(F.col("value").isNotNull())
-        .groupBy(*groups, "value")
-        .agg(F.count("*").alias("n"))
-        .withColumn("mass", F.col("value").cast("double") * F.col("n"))
-    )
-    return running_totals(counts, groups, ["value"], ["n", "mass"])
+def value_counts(df: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group and non-null ``value``, its count ``n``; stored, since sorting reads it twice."""
+    known = df.where(F.col("value").isNotNull())
+    return checkpoint(known.groupBy(*groups, "value").agg(F.count("*").alias("n")))
 
 
 def quantile(p: float) -> Column:
@@ -37,24 +33,30 @@ def quantile(p: float) -> Column:
     return below + (above.cast("double") - below) * F.min(position - F.floor(position))
 
 
-def _quartiles() -> list[Column]:
-    return [quantile(p).alias(name) for name, p in QUARTILES.items()]
+def _quartiles(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    near = running_counts_near(counts, groups, list(QUARTILES.values()))
+    return near.groupBy(*groups).agg(*[quantile(p).alias(name) for name, p in QUARTILES.items()])
 
 
 def describe(df: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and quartiles of ``value`` per group."""
+    counts = value_counts(df, groups)
     n, lowest, highest = F.sum("n"), F.min("value"), F.max("value")
-    deviation = F.col("value") - F.col("total_mass") / F.col("total_n")
+    mean = F.sum(F.col("value").cast("double") * F.col("n")) / n
+    means = counts.groupBy(*groups).agg(mean.alias("mean"))
+    centres = broadcast_if_small(join_null_safe(means, _quartiles(counts, groups), groups))
+
+    deviation = F.col("value") - F.col("mean")
     squares = F.when(lowest == highest, 0.0).otherwise(F.sum(F.col("n") * deviation * deviation))
     return (
-        cumulative_counts(df, groups)
+        join_null_safe(counts, centres, groups)
         .groupBy(*groups)
         .agg(
             n.alias("n"),
-            (F.sum("mass") / n).alias("mean"),
+            F.min("mean").alias("mean"),
             F.sqrt(F.try_divide(squares, n - 1)).alias("std"),
             lowest.alias("min_value"),
-            *_quartiles(),
+            *[F.min(name).alias(name) for name in QUARTILES],
             highest.alias("max_value"),
         )
     )
@@ -63,7 +65,7 @@ def describe(df: DataFrame, groups: Sequence[str]) -> DataFrame:
 def _boxes(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     reach = FENCE_WIDTH * (F.col("q3") - F.col("q1"))
     fences = {"fence_low": F.col("q1") - reach, "fence_high": F.col("q3") + reach}
-    return broadcast_if_small(counts.groupBy(*groups).agg(*_quartiles()).withColumns(fences))
+    return broadcast_if_small(_quartiles(counts, groups).withColumns(fences))
 
 
 def _inside_fences() -> Column:
@@ -72,8 +74,8 @@ def _inside_fences() -> Column:
 
 def box_stats(df: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The numbers of a box plot of ``value`` per group: box, whiskers and outlier count."""
-    counts = cumulative_counts(df, groups)
-    boxed = join_null_safe(counts.select(*groups, "value", "n"), _boxes(counts, groups), groups)
+    counts = value_counts(df, groups)
+    boxed = join_null_safe(counts, _boxes(counts, groups), groups)
     inlier = F.when(_inside_fences(), F.col("value"))
     return boxed.groupBy(*groups).agg(
         F.sum("n").alias("n"),
@@ -89,7 +91,7 @@ def outliers(df: DataFrame, groups: Sequence[str]) -> DataFrame:
 
     The input is read twice, so checkpoint it first if it is costly.
     """
-    boxed = join_null_safe(df, _boxes(cumulative_counts(df, groups), groups), groups)
+    boxed = join_null_safe(df, _boxes(value_counts(df, groups), groups), groups)
     is_low = F.col("value") < F.col("fence_low")
     return boxed.where(~_inside_fences()).select(
         *df.columns,

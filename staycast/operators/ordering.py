@@ -86,6 +86,29 @@ def running_totals(
     )
 
 
+def running_counts_near(
+    counts: DataFrame, groups: Sequence[str], shares: Sequence[float], slice_bits: int = SLICE_BITS
+) -> DataFrame:
+    """The distinct values around given shares of each group, with ``running_n`` and ``total_n``.
+
+    ``counts`` has each ``value`` with its count ``n``. The slice totals tell which few slices hold
+    the wanted ranks, and only those are shuffled again.
+    """
+    rows = _sorted_slices(counts, groups, ["value"], slice_bits)
+    slices = _slices_of_group(groups)
+    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spans = rows.groupBy("_slice").agg(F.sum("n").alias("_size"))
+    spans = spans.withColumns(
+        {"_before": _sum_of_earlier("_size", slices), "total_n": F.sum("_size").over(all_slices)}
+    )
+    reach = F.col("_before") - 1, F.col("_before") + F.col("_size")
+    wanted = F.exists(F.lit(list(shares)), lambda p: (p * (F.col("total_n") - 1)).between(*reach))
+    within = F.sum("n").over(Window.partitionBy("_slice").orderBy("_position"))
+    return rows.join(broadcast_if_small(spans.where(wanted)), "_slice").select(
+        *counts.columns, (F.col("_before") + within).alias("running_n"), "total_n"
+    )
+
+
 def number_rows(
     df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:

@@ -3,12 +3,9 @@
 Employee numbers count only within a delivery, so every key here includes ``delivery_id``.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.concurrency import run_together
 from staycast.domain import (
     ANSWER_PREFIX,
     KEY,
@@ -22,7 +19,7 @@ from staycast.functions.scalars import constant, parse_int, parse_key
 from staycast.operators import embedded_csv
 from staycast.plans.dataset import derive_columns
 from staycast.plans.gate import Status
-from staycast.scratch import checkpoint, output_folder
+from staycast.scratch import output_folder
 from staycast.sources.exports import store_json
 from staycast.sources.keyed_table import BATCH, BatchFolders
 from staycast.sources.schemas import (
@@ -39,6 +36,9 @@ from staycast.sources.tables import read_table
 
 DELIVERY = "delivery_id"
 
+_CHECKED = schema_of(TABLES["file_deliveries"], status=TEXT)
+_PASSED = f"status = '{Status.PASS.name}'"
+
 
 def hr_rows(deliveries: DataFrame) -> DataFrame:
     """Every record of the HR files, typed and trimmed. Unreadable numbers become null."""
@@ -91,11 +91,11 @@ def prepare(deliveries: DataFrame) -> DataFrame:
     return derive_columns(joined)
 
 
-def split_by_verdict(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Run the gate once; return the deliveries that pass, and the others, with their status."""
-    checked = checkpoint(with_verdicts(deliveries).select(*deliveries.columns, "status"))
-    passed = F.col("status") == Status.PASS.name
-    return checked.where(passed), checked.where(~passed)
+def passing_deliveries(deliveries: DataFrame, folder: str) -> DataFrame:
+    """Run the gate once and store the files by status, so that a reader opens only its own."""
+    checked = with_verdicts(deliveries).select(*_CHECKED.names)
+    checked.write.parquet(folder, mode="overwrite", partitionBy="status")
+    return deliveries.sparkSession.read.schema(_CHECKED).parquet(folder).where(_PASSED)
 
 
 class DeliveryStore:
@@ -107,20 +107,15 @@ class DeliveryStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         ids = schema_of(delivery_id=BIGINT)
-        quarantined = schema_of(TABLES["file_deliveries"], status=TEXT)
         self._loads = BatchFolders(spark, f"{path}/loads", ids)
         self._accepted = BatchFolders(spark, f"{path}/accepted", schema_of(ids, DATASET))
-        self._quarantine = BatchFolders(spark, f"{path}/quarantine", quarantined)
+        self._files = BatchFolders(spark, f"{path}/files", _CHECKED)
 
     def load(self, deliveries: DataFrame) -> None:
         """Gate the deliveries, store the rows of those that pass and set the others aside."""
         number = max(self._loads.numbers(), default=0) + 1
-        passed, rejected = split_by_verdict(deliveries)
-        writes = [
-            partial(self._accepted.write, prepare(passed), number),
-            partial(self._quarantine.write, rejected, number),
-        ]
-        run_together(deliveries.sparkSession, writes)
+        passed = passing_deliveries(deliveries, self._files.folder(number))
+        self._accepted.write(prepare(passed), number)
         self._loads.write(deliveries, number)
 
     def accepted(self) -> DataFrame:
@@ -129,7 +124,7 @@ class DeliveryStore:
 
     def quarantined(self) -> DataFrame:
         """The files and status of all deliveries whose newest load did not pass."""
-        return self._current(self._quarantine)
+        return self._current(self._files).where(f"NOT {_PASSED}")
 
     def _current(self, table: BatchFolders) -> DataFrame:
         loads = self._loads.numbers()

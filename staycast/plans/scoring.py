@@ -14,8 +14,8 @@ from staycast.ml.task import lay_out
 from staycast.ml.trainers import fit_logistic
 from staycast.operators import evaluation
 from staycast.operators.bounded import collect_bounded
-from staycast.plans.dataset import identified, labelled, stored_dataset
-from staycast.plans.deliveries import DELIVERY, prepare, split_by_verdict
+from staycast.plans.dataset import identified, labelled, read_dataset, stored_dataset
+from staycast.plans.deliveries import DELIVERY, passing_deliveries, prepare
 from staycast.plans.features import ATTRITION
 from staycast.scratch import new_folder
 from staycast.sources.tables import read_table
@@ -91,8 +91,9 @@ def score_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``unseen_levels`` tells how many of an employee's categories the model had to ignore.
     """
-    model = fit_on_everyone(stored_dataset(spark, data_dir))
-    passed, _ = split_by_verdict(read_table(spark, data_dir, "file_deliveries"))
+    model = fit_on_everyone(read_dataset(spark, data_dir))
+    deliveries = read_table(spark, data_dir, "file_deliveries")
+    passed = passing_deliveries(deliveries, new_folder(spark, "deliveries"))
     return model.score(prepare(passed), "proba").select(
         DELIVERY,
         KEY,

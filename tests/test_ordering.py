@@ -3,10 +3,12 @@
 import random
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staycast.operators.ordering import number_rows, running_totals
+from staycast.operators.distribution import quantile
+from staycast.operators.ordering import number_rows, running_counts_near, running_totals
 from tests.support import assert_rows
 
 SCHEMA = "g string, x int, n bigint"
@@ -45,3 +47,13 @@ def test_one_hot_group_is_spread_over_the_tasks(spark, many_partitions):
     numbered = number_rows(one_group, ["g"], ["tied", "id"], "rank")
     sizes = numbered.groupBy(F.spark_partition_id()).count()
     assert sizes.agg(F.max("count")).first()[0] < 2000
+
+
+@pytest.mark.parametrize("size", [1, 2, 16, 17, 61])
+def test_quartiles_need_only_the_slices_around_them(table, many_partitions, size):
+    rows = [(0, value, 1 + value % 3) for value in range(size)]
+    counts, shares = table("g int, value int, n bigint", rows), [0.25, 0.5, 0.75]
+    near = running_counts_near(counts, ["g"], shares, slice_bits=1)
+    values = [value for _, value, n in rows for _ in range(n)]
+    assert list(near.agg(*map(quantile, shares)).first()) == list(np.quantile(values, shares))
+    assert near.count() <= 18
