@@ -8,11 +8,13 @@ import pkgutil
 import sys
 import traceback
 from collections.abc import Callable, Sequence
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.domain import KEY, MAX_MISSING_SHARE
 from staycast.errors import StaycastError
+from staycast.ml.trainers import FOREST_BINS, FOREST_DEPTH
 from staycast.plans import (
     dataset,
     exploration,
@@ -58,7 +60,12 @@ _OPTIONS = {
         "action": "store_true",
         "help": "the CSV files have no quoted line breaks, so large ones can be split",
     },
-    "model": {"choices": list(training.SERVED_TRAINERS), "help": "which model to train"},
+    "model": {"choices": list(training.served_trainers()), "help": "which model to train"},
+    "max-depth": {"default": FOREST_DEPTH, "type": int, "help": "the depth of a forest's trees"},
+    "max-bins": {"default": FOREST_BINS, "type": int, "help": "a forest's cut points per feature"},
+    "models-dir": {"default": None, "help": "where to save models, instead of under the output"},
+    "metrics-dir": {"default": None, "help": "where to write metrics, instead of under the output"},
+    "curves-dir": {"default": None, "help": "where to write curves, instead of under the output"},
     "model-path": {"help": "the folder of a saved model"},
     "model-name": {"help": "the name that the model is registered under, such as LogReg"},
     "registry": {"help": "the JSON metric registry"},
@@ -67,10 +74,21 @@ _OPTIONS = {
 }
 
 
+def _folders(args: argparse.Namespace) -> training.Folders:
+    usual = astuple(training.Folders.under(args.output))
+    chosen = args.models_dir, args.metrics_dir, args.curves_dir
+    return training.Folders(*(path or default for path, default in zip(chosen, usual)))
+
+
+def _forest(args: argparse.Namespace) -> dict[str, int]:
+    return {"max_depth": args.max_depth, "max_bins": args.max_bins}
+
+
 def _gate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check both raw inputs and write the quality report."""
     paths = args.records, args.responses, args.output
-    verdict = gate.run_gate(spark, *paths, args.key, args.max_null_frac, args.strict_labels)
+    rules = args.key, args.max_null_frac, args.strict_labels
+    verdict = gate.run_gate(spark, *paths, *rules, multiline=not args.single_line)
     for check in verdict.checks:
         if check.failed:
             print(f"{check.input_name}.{check.column_name}: {check.check_name} ({check.n})")
@@ -103,18 +121,19 @@ def _preprocess(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cross-validate, refit, save and register one model."""
-    folders = training.Folders.under(args.output)
-    training.run_training(read_input(spark, args.dataset), args.model, folders)
+    trainers = training.served_trainers(**_forest(args))
+    training.run_training(read_input(spark, args.dataset), args.model, _folders(args), trainers)
 
 
 def _baselines(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compare a logistic model and a forest on a holdout, and save the winner."""
-    training.run_baselines(read_input(spark, args.dataset), training.Folders.under(args.output))
+    trainers = training.baseline_trainers(**_forest(args))
+    training.run_baselines(read_input(spark, args.dataset), _folders(args), trainers)
 
 
 def _network(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, save and register the neural network."""
-    training.run_network(read_input(spark, args.dataset), training.Folders.under(args.output))
+    training.run_network(read_input(spark, args.dataset), _folders(args))
 
 
 def _leaderboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,7 +161,9 @@ def _effects(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _weekly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run or resume the whole batch, from raw inputs to published predictions."""
-    weekly.WeeklyRun(spark, args.records, args.responses, args.output, args.key).run()
+    paths = args.records, args.responses, args.output
+    trainers = training.served_trainers(**_forest(args))
+    weekly.WeeklyRun(spark, *paths, args.key, trainers, not args.single_line).run()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,20 +175,22 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+_FOLDERS = "output models-dir metrics-dir curves-dir"
+_FOREST = "max-depth max-bins"
 _COMMANDS = {
-    "gate": (_gate, "records responses output key max-null-frac strict-labels"),
+    "gate": (_gate, "records responses output key max-null-frac strict-labels single-line"),
     "etl": (_etl, "records responses output key single-line"),
     "explore": (_explore, "dataset output"),
     "kpis": (_kpis, "dataset output"),
     "preprocess": (_preprocess, "dataset output"),
-    "train": (_train, "dataset model output"),
-    "baselines": (_baselines, "dataset output"),
-    "network": (_network, "dataset output"),
+    "train": (_train, f"dataset model {_FOLDERS} {_FOREST}"),
+    "baselines": (_baselines, f"dataset {_FOLDERS} {_FOREST}"),
+    "network": (_network, f"dataset {_FOLDERS}"),
     "leaderboard": (_leaderboard, "output"),
     "score": (_score, "dataset model-path model-name registry target"),
     "employees": (_employees, "dataset target"),
     "effects": (_effects, "model-path model-name output target"),
-    "weekly": (_weekly, "records responses output key"),
+    "weekly": (_weekly, f"records responses output key single-line {_FOREST}"),
     "query": (_query, "name data save-to"),
 }
 

@@ -4,15 +4,18 @@ MLlib's own stages differ where it matters: its scaler uses the sample deviation
 constant columns, and its indexer cannot treat null as a level.
 """
 
-from collections.abc import Iterable
-from dataclasses import asdict, astuple, dataclass
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, astuple, dataclass, replace
 from functools import cached_property
 from typing import Any, Self
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.errors import TooLargeError
 from staycast.functions.scalars import lookup, named, quoted
 from staycast.operators.bounded import collect_bounded, local_table
 from staycast.operators.cleaning import numeric_columns
@@ -42,19 +45,6 @@ class Feature:
         return f"coalesce(try_cast({quoted(self.input_column)} AS double), {self.fill_value!r}D)"
 
 
-def _column_statistics(df: DataFrame, numeric: list[str], categorical: list[str]) -> DataFrame:
-    """In one pass, a row per numeric column and a row per level of each categorical one."""
-    cell = "struct(string({level}) AS level, double({number}) AS number)"
-    cells = [cell.format(level="NULL", number=quoted(name)) for name in numeric]
-    cells += [cell.format(level=quoted(name), number="NULL") for name in categorical]
-    exploded = df.selectExpr(f"posexplode(array({', '.join(cells)})) AS (position, cell)")
-    number = F.col("cell.number")
-    return exploded.groupBy("position", "cell.level").agg(
-        F.when(F.min(number) < F.max(number), F.stddev_pop(number)).otherwise(1.0).alias("divisor"),
-        F.zeroifnull(F.avg(number)).alias("mean"),
-    )
-
-
 @dataclass(frozen=True)
 class Preprocessor:
     """A fitted encoding.
@@ -68,20 +58,7 @@ class Preprocessor:
     @classmethod
     def fit(cls, df: DataFrame, exclude: Iterable[str] = ()) -> Self:
         """Learn from all other columns, telling numbers from categories by their type."""
-        inputs = df.drop(*exclude)
-        numeric = numeric_columns(inputs)
-        categorical = [name for name in inputs.columns if name not in numeric]
-        statistics = _column_statistics(inputs, numeric, categorical)
-        rows = collect_bounded(statistics, MAX_FEATURES, "features")
-        rows.sort(key=lambda row: (row.position, row.level is None, row.level))
-
-        features = [Feature(name, NUMERIC) for name in numeric]
-        for position, level, divisor, mean in rows:
-            if position < len(numeric):
-                features[position] = Feature(numeric[position], NUMERIC, None, divisor, mean)
-            else:
-                features.append(Feature(categorical[position - len(numeric)], INDICATOR, level))
-        return cls(tuple(features))
+        return ColumnStatistics.collect(df, exclude).preprocessor()
 
     @cached_property
     def numeric(self) -> list[Feature]:
@@ -177,3 +154,75 @@ class Preprocessor:
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what ``save`` wrote."""
         return cls.from_document(read_json(spark, path))
+
+
+def _pooled_number(name: str, cells: Sequence[Row]) -> Feature:
+    """The feature of a numeric column, from its moments within each part."""
+    cells = [cell for cell in cells if cell.n]
+    if not cells:
+        return Feature(name, NUMERIC)
+    n = sum(cell.n for cell in cells)
+    mean = math.fsum(cell.n * cell.mean for cell in cells) / n
+    squares = math.fsum(cell.n * (cell.variance + (cell.mean - mean) ** 2) for cell in cells)
+    varies = min(cell.low for cell in cells) < max(cell.high for cell in cells)
+    return Feature(name, NUMERIC, None, math.sqrt(squares / n) if varies else 1.0, mean)
+
+
+@dataclass(frozen=True)
+class ColumnStatistics:
+    """Moments and levels within each part of a table, such as each fold and class.
+
+    They add up, so one pass gives the encoding of any selection of the parts.
+    """
+
+    numeric: Sequence[str]
+    categorical: Sequence[str]
+    cells: Sequence[Row]
+
+    @classmethod
+    def collect(
+        cls, df: DataFrame, exclude: Iterable[str], by: Sequence[str] = (), parts: int = 1
+    ) -> Self:
+        """Summarise all other columns within the ``parts`` combinations of the ``by`` columns."""
+        inputs = df.drop(*exclude, *by)
+        numeric = numeric_columns(inputs)
+        categorical = [name for name in inputs.columns if name not in numeric]
+        cell = "struct(string({level}) AS level, double({number}) AS number)"
+        cells = [cell.format(level="NULL", number=quoted(name)) for name in numeric]
+        cells += [cell.format(level=quoted(name), number="NULL") for name in categorical]
+        exploded = df.selectExpr(*by, f"posexplode(array({', '.join(cells)})) AS (position, cell)")
+        moments = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+        statistics = exploded.groupBy(*by, "position", "cell.level").agg(
+            F.count("*").alias("rows"), *[of("cell.number").alias(n) for n, of in moments.items()]
+        )
+        return cls(numeric, categorical, collect_bounded(statistics, parts * MAX_FEATURES, "levels"))
+
+    def where(self, keep: Callable[[Row], bool]) -> Self:
+        """The statistics of the parts whose ``by`` values meet a condition."""
+        return replace(self, cells=list(filter(keep, self.cells)))
+
+    @property
+    def rows(self) -> int:
+        return sum(cell.rows for cell in self.cells if cell.position == 0)
+
+    def preprocessor(self) -> Preprocessor:
+        """The encoding of exactly these parts."""
+        by_column, names = defaultdict(list), [*self.numeric, *self.categorical]
+        for cell in self.cells:
+            by_column[names[cell.position]].append(cell)
+        features = [_pooled_number(name, by_column[name]) for name in self.numeric]
+        for name in self.categorical:
+            levels = {cell.level for cell in by_column[name]}
+            ordered = sorted(levels, key=lambda level: (level is None, level))
+            features += [Feature(name, INDICATOR, level) for level in ordered]
+        if len(features) > MAX_FEATURES:
+            raise TooLargeError(f"more than {MAX_FEATURES:,} features")
+        return Preprocessor(tuple(features))
+
+    def level_shares(self) -> dict[tuple[str, str | None], float]:
+        """The share of the rows that each categorical column and level has."""
+        shares, rows = defaultdict(float), self.rows
+        for cell in self.cells:
+            if (column := cell.position - len(self.numeric)) >= 0:
+                shares[self.categorical[column], cell.level] += cell.rows / rows
+        return shares

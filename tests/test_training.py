@@ -90,7 +90,9 @@ def test_forest_importances(spark, medium_dir, tmp_path):
     ],
     ids=["logreg", "rf"],
 )
-def test_cross_validation(spark, medium_dir, tmp_path, which, name, lowest_auc, old_registry, kept):
+def test_cross_validation(
+    spark, medium_dir, exact, tmp_path, which, name, lowest_auc, old_registry, kept
+):
     registry = tmp_path / "metrics" / "model_compare.json"
     registry.parent.mkdir()
     registry.write_text(old_registry)
@@ -113,6 +115,34 @@ def test_cross_validation(spark, medium_dir, tmp_path, which, name, lowest_auc,
     fpr, tpr = zip(*sorted((float(point["fpr"]), float(point["tpr"])) for point in curve))
     assert np.trapezoid(tpr, fpr) == pytest.approx(figures["roc_auc"])
 
+    saved, _ = load_model(spark, f"{tmp_path}/models/{which}_pipeline")
+    if which == "logreg":
+        refitted = exact.objective(np.array([saved.intercept, *saved.weights]))
+        assert refitted == pytest.approx(exact.objective(exact.solution), rel=1e-7)
+    else:
+        forest = saved.pipeline.stages[-1]
+        assert (forest.getNumTrees, forest.getMaxBins()) == (300, 32) and forest.getMaxDepth() >= 10
+
+
+def test_the_end_to_end_run_publishes_two_good_models(spark, medium_dir, employees):
+    rows = weekly.attrition_end_to_end_run(spark, medium_dir).toPandas()
+    assert set(rows.model_name) == {"LogReg", "RF"}
+    for _, published in rows.groupby("model_name"):
+        assert sorted(published[KEY]) == list(employees[KEY])
+        known = published.dropna(subset=LABEL)
+        assert brute_force.roc_auc(known[LABEL], known.proba) >= 0.75
+
+
+def test_the_train_command_takes_forest_settings_and_separate_folders(spark, small_dir, tmp_path):
+    read_dataset(spark, small_dir).write.parquet(f"{tmp_path}/dataset")
+    folders = f"--output {tmp_path} --models-dir {tmp_path}/kept --metrics-dir {tmp_path}/told"
+    command = f"train --dataset {tmp_path}/dataset --model rf --max-depth 2 --max-bins 40 {folders}"
+    assert main(command.split()) == 0
+    forest = load_model(spark, f"{tmp_path}/kept/rf_pipeline")[0].pipeline.stages[-1]
+    assert (forest.getMaxDepth(), forest.getMaxBins()) == (2, 40)
+    assert "RF" in read_json_file(tmp_path / "told" / "model_compare.json")
+    assert read_csv_folder(tmp_path / "curves" / "rf_roc")
+
 
 def test_other_models_are_rejected(spark, tmp_path):
     with pytest.raises(InputError, match="unknown model"):
