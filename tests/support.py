@@ -10,9 +10,17 @@ from pyspark.sql import DataFrame
 
 from staycast.sources.schemas import TABLES
 
+_SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
-def run_sql(data_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
-    """Column names and rows of a DuckDB query over the source tables in a folder."""
+
+def _spark_type(name: str) -> str:
+    if name.endswith("[]"):
+        return f"array<{_spark_type(name[:-2])}>"
+    return _SPARK_TYPES.get(name, name)
+
+
+def run_sql(data_dir: str | Path, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """Columns, as names with Spark types, and rows of a DuckDB query over a folder's tables."""
     with duckdb.connect() as connection:
         for name in TABLES:
             path = Path(data_dir) / f"{name}.parquet"
@@ -20,7 +28,8 @@ def run_sql(data_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
         result = connection.sql(sql)
-        return result.columns, result.fetchall()
+        types = [_spark_type(str(one).lower()) for one in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def _close(actual, expected) -> bool:
@@ -47,9 +56,9 @@ def assert_rows(actual: DataFrame | list, expected: list) -> None:
 
 
 def assert_matches_sql(actual: DataFrame, data_dir: str | Path, sql: str) -> None:
-    """The DataFrame has the columns and rows of the query."""
+    """The DataFrame has the columns, types and rows of the query."""
     columns, rows = run_sql(data_dir, sql)
-    assert actual.columns == columns, f"{actual.columns} != {columns}"
+    assert actual.dtypes == columns, set(actual.dtypes) ^ set(columns)
     assert_rows(actual, rows)
 
 
