@@ -25,11 +25,13 @@ def read_records(
     keep: Sequence[str],
     parsers: Mapping[str, Parser],
     any_case: Sequence[str] = (),
+    others: str | None = None,
 ) -> DataFrame:
     """One row per data record: the ``keep`` columns of its file, and a column for each parser.
 
     Fields are found by each file's own header, and are null where it lacks them. The lower-case
-    names in ``any_case`` match a header in any case.
+    names in ``any_case`` match a header in any case. ``others`` names one more column, a map from
+    each header without a parser to its trimmed field.
     """
 
     def repaired(name: Column) -> Column:
@@ -39,16 +41,22 @@ def read_records(
     wanted = constant(list(parsers), "array<string>")
     positions = let(header, lambda bound: F.transform(wanted, lambda n: position_in(bound, n)))
 
+    placed = F.transform(header, lambda name, position: F.struct(name.alias("name"), position))
+    unparsed = F.map_from_entries(F.filter(placed, lambda one: ~one["name"].isin(*parsers)))
+
     def parsed(fields: Column) -> Column:
-        texts = F.transform("positions", lambda position: field_at(fields, position))
-        return let(
-            texts,
-            lambda bound: F.struct(*[parsers[n](bound[i]).alias(n) for i, n in enumerate(parsers)]),
-        )
+        def row(texts: Column) -> Column:
+            columns = [parse(texts[i]).alias(name) for i, (name, parse) in enumerate(parsers.items())]
+            if others:
+                rest = F.transform_values("unparsed", lambda _, at: F.trim(field_at(fields, at)))
+                columns.append(rest.alias(others))
+            return F.struct(*columns)
+
+        return let(F.transform("positions", lambda position: field_at(fields, position)), row)
 
     return (
         files.select(*keep, csv_records(F.col(text)).alias("records"))
-        .withColumn("positions", positions)
+        .withColumns({"positions": positions, "unparsed": unparsed})
         .withColumn("record", F.explode(after_header(F.col("records"))))
         .select(*keep, F.inline(F.array(let(csv_fields(F.col("record")), parsed))))
     )
@@ -75,6 +83,65 @@ def _count_repeated(values: Column) -> Column:
     return F.size(F.array_distinct(let(F.sort_array(values), repeats)))
 
 
+def _count_missing(records: Column, position: Column) -> Column:
+    return F.size(F.filter(records, lambda fields: is_missing(F.get(fields, position))))
+
+
+def _tally(values: Column) -> Column:
+    """Each distinct value, null included, as an ``item`` with its count ``n``."""
+
+    def runs(ordered: Column) -> Column:
+        def run_end(value: Column, i: Column) -> Column:
+            is_last = (i + 1 == F.size(ordered)) | ~value.eqNullSafe(F.get(ordered, i + 1))
+            return F.when(is_last, i + 1)
+
+        def counted(ends: Column) -> Column:
+            def run(end: Column, i: Column) -> Column:
+                n = end - F.coalesce(F.get(ends, i - 1), F.lit(0))
+                return F.struct(ordered[end - 1].cast("string").alias("item"), n.alias("n"))
+
+            return F.transform(ends, run)
+
+        return let(F.filter(F.transform(ordered, run_end), F.isnotnull), counted)
+
+    return let(F.sort_array(values), runs)
+
+
+def findings(
+    text: Column, key: str, max_missing_share: float, target: str | None, allowed: Sequence[str]
+) -> Column:
+    """What ``audit`` counts, item by item: an array of ``finding``, ``item`` and its records ``n``."""
+
+    def finding(name: str, item: Column | None = None, n: Column | None = None) -> Column:
+        details = F.lit(item).cast("string").alias("item"), F.lit(n).cast("bigint").alias("n")
+        return F.struct(F.lit(name).alias("finding"), *details)
+
+    def each(name: str, tally: Column, offends: Callable[[Column], Column]) -> Column:
+        return F.transform(F.filter(tally, offends), lambda one: finding(name, one.item, one.n))
+
+    def of_keys(keys: Column) -> Column:
+        null_keys = each("null_key", keys, lambda one: one.item.isNull())
+        return F.concat(null_keys, each("duplicate_key", keys, lambda one: one.n > 1))
+
+    def of_table(header: Column, records: Column) -> Column:
+        def gaps(name: Column, position: Column) -> Column:
+            return F.struct(name.alias("item"), _count_missing(records, position).alias("n"))
+
+        keys = F.transform(_column_values(records, position_in(header, key)), parse_key)
+        limit = max_missing_share * F.size(records)
+        sparse = each("sparse_column", F.transform(header, gaps), lambda one: one.n > limit)
+        found = [let(_tally(keys), of_keys), sparse]
+        if target:
+            labels = _tally(_column_values(records, position_in(header, target)))
+            odd = each("odd_label", labels, lambda one: ~one.item.isin(*allowed))
+            absent = F.array(finding("no_label_column"))
+            found.append(F.when(F.array_contains(header, target), odd).otherwise(absent))
+        keyless = F.array(finding("no_key_column"))
+        return F.when(F.array_contains(header, key), F.concat(*found)).otherwise(keyless)
+
+    return F.when(text.isNull(), F.array(finding("no_file"))).otherwise(_with_table(text, of_table))
+
+
 def audit(
     text: Column, key: str, max_missing_share: float, target: str, allowed: Sequence[str]
 ) -> Column:
@@ -86,8 +153,7 @@ def audit(
 
     def figures(header: Column, records: Column) -> Column:
         def is_sparse(_: Column, position: Column) -> Column:
-            missing = F.filter(records, lambda fields: is_missing(F.get(fields, position)))
-            return F.size(missing) > max_missing_share * F.size(records)
+            return _count_missing(records, position) > max_missing_share * F.size(records)
 
         labels = _column_values(records, position_in(header, target))
         labels_valid = F.forall(labels, lambda label: label.isNull() | label.isin(*allowed))

@@ -5,6 +5,7 @@ Employee numbers count only within a delivery, so every key here includes ``deli
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from staycast.domain import (
     ANSWER_PREFIX,
@@ -15,6 +16,7 @@ from staycast.domain import (
     TARGET,
     TARGET_VALUES,
 )
+from staycast.functions.csv_text import csv_fields, csv_records
 from staycast.functions.scalars import constant, parse_int, parse_key
 from staycast.operators import embedded_csv
 from staycast.plans.dataset import derive_columns
@@ -36,21 +38,23 @@ from staycast.sources.tables import read_table
 
 DELIVERY = "delivery_id"
 
+# The stored column that holds each file's undeclared columns.
+_FURTHER = {"hr_csv": "further_hr", "survey_csv": "further_survey"}
 _CHECKED = schema_of(TABLES["file_deliveries"], status=TEXT)
 _PASSED = f"status = '{Status.PASS.name}'"
 
 
-def hr_rows(deliveries: DataFrame) -> DataFrame:
+def hr_rows(deliveries: DataFrame, others: str | None = None, *keep: str) -> DataFrame:
     """Every record of the HR files, typed and trimmed. Unreadable numbers become null."""
     by_type = {BIGINT: parse_key, INT: parse_int, TEXT: F.trim}
     parsers = {f.name: by_type[f.dataType] for f in without(HR_RECORDS, *RECORD_VERSION)}
-    return embedded_csv.read_records(deliveries, "hr_csv", [DELIVERY], parsers)
+    return embedded_csv.read_records(deliveries, "hr_csv", [DELIVERY, *keep], parsers, (), others)
 
 
-def survey_rows(deliveries: DataFrame) -> DataFrame:
+def survey_rows(deliveries: DataFrame, others: str | None = None) -> DataFrame:
     """Every record of the survey files, with the answers as prefixed ints."""
     parsers = {KEY: parse_key, **dict.fromkeys(QUESTIONS, parse_int)}
-    rows = embedded_csv.read_records(deliveries, "survey_csv", [DELIVERY], parsers, any_case=[KEY])
+    rows = embedded_csv.read_records(deliveries, "survey_csv", [DELIVERY], parsers, [KEY], others)
     return rows.withColumnsRenamed({question: ANSWER_PREFIX + question for question in QUESTIONS})
 
 
@@ -86,9 +90,21 @@ def with_verdicts(deliveries: DataFrame, max_missing_share: float = MAX_MISSING_
 
 
 def prepare(deliveries: DataFrame) -> DataFrame:
-    """The dataset rows of deliveries that passed the gate, whose keys are therefore unique."""
-    joined = hr_rows(deliveries).join(survey_rows(deliveries), [DELIVERY, KEY], "left")
-    return derive_columns(joined)
+    """The dataset rows of deliveries that passed the gate, whose keys are therefore unique.
+
+    Each file's undeclared columns come along as a map from header to text.
+    """
+    of_hr, of_survey = _FURTHER.values()
+    # Employees who never answered still have the survey's further columns, without values.
+    header = csv_fields(F.get(csv_records(F.col("survey_csv")), 0))
+    asked = F.array_except(header, F.lit([KEY, *QUESTIONS]))
+    blanks = F.transform(asked, lambda name: F.struct(name, F.lit(None).cast("string")))
+    files = deliveries.withColumn("unanswered", F.map_from_entries(blanks))
+
+    answers = survey_rows(deliveries, of_survey)
+    joined = hr_rows(files, of_hr, "unanswered").join(answers, [DELIVERY, KEY], "left")
+    filled = joined.withColumn(of_survey, F.coalesce(of_survey, "unanswered")).drop("unanswered")
+    return derive_columns(filled)
 
 
 def passing_deliveries(deliveries: DataFrame, folder: str) -> DataFrame:
@@ -108,7 +124,8 @@ class DeliveryStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         ids = schema_of(delivery_id=BIGINT)
         self._loads = BatchFolders(spark, f"{path}/loads", ids)
-        self._accepted = BatchFolders(spark, f"{path}/accepted", schema_of(ids, DATASET))
+        further = dict.fromkeys(_FURTHER.values(), MapType(TEXT, TEXT))
+        self._accepted = BatchFolders(spark, f"{path}/accepted", schema_of(ids, DATASET, **further))
         self._files = BatchFolders(spark, f"{path}/files", _CHECKED)
 
     def load(self, deliveries: DataFrame) -> None:
@@ -120,7 +137,15 @@ class DeliveryStore:
 
     def accepted(self) -> DataFrame:
         """The dataset rows of all deliveries whose newest load passed."""
-        return self._current(self._accepted)
+        return self._current(self._accepted).drop(*_FURTHER.values())
+
+    def further_columns(self) -> DataFrame:
+        """The undeclared columns that were stored with those rows, one field per row."""
+        rows = self._current(self._accepted)
+        maps = [F.col(column).alias(name) for name, column in _FURTHER.items()]
+        by_file = rows.unpivot([DELIVERY, KEY], maps, "input_name", "fields")
+        fields = F.explode("fields").alias("column_name", "field_value")
+        return by_file.select(DELIVERY, KEY, "input_name", fields)
 
     def quarantined(self) -> DataFrame:
         """The files and status of all deliveries whose newest load did not pass."""
@@ -161,10 +186,42 @@ def delivery_quality_gate(
     return store_json(verdicts, output_folder(spark, output_dir, "verdicts"))
 
 
-def gated_delivery_etl(
+def delivery_gate_findings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the deliveries that pass the gate, quarantine the rest and return the stored rows."""
+    """Tell each site what to mend in its files, and store the findings as JSON.
+
+    A delivery passes the gate exactly if none of its findings is ``blocking``.
+    """
+    files = [
+        embedded_csv.findings(F.col(name), KEY, MAX_MISSING_SHARE, target, TARGET_VALUES).alias(name)
+        for name, target in (("hr_csv", TARGET), ("survey_csv", None))
+    ]
+    found = (
+        read_table(spark, data_dir, "file_deliveries")
+        .select(DELIVERY, *files)
+        .unpivot(DELIVERY, None, "input_name", "findings")
+        .select(DELIVERY, "input_name", F.inline("findings"))
+        .withColumn("blocking", ~F.col("finding").isin("no_label_column", "odd_label"))
+    )
+    return store_json(found, output_folder(spark, output_dir, "findings"))
+
+
+def _loaded_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> DeliveryStore:
     store = DeliveryStore(spark, output_folder(spark, output_dir, "deliveries"))
     store.load(read_table(spark, data_dir, "file_deliveries"))
-    return store.accepted()
+    return store
+
+
+def gated_delivery_etl(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the deliveries that pass the gate, quarantine the rest and return the stored rows."""
+    return _loaded_store(spark, data_dir, output_dir).accepted()
+
+
+def carry_further_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the deliveries that pass, and return the stored fields of their undeclared columns."""
+    return _loaded_store(spark, data_dir, output_dir).further_columns()

@@ -29,6 +29,11 @@ AWKWARD_FILES = [
     ('employee_number,attrition\n1, Yes\n01,""\n\n,No\nx\n""\n \n', SURVEY),
     ("employee_number,age,attrition\n1\n2,2,No\n3,3,No\n4,4,Yes", SURVEY),
     ("employee_number\n1", "EMPLOYEE_NUMBER,Engagement,satisfaction\n1,2,-3.5"),
+    (
+        'employee_number,Age,"a.b ""c""",note\n1, 1 ,x,n\n2,2,  ,n\n3,3,\ty,n\n4,4,z',
+        "note,employee_number,survey_engagement\nfirst,1,5\nstray,9,4",
+    ),
+    ("employee_number\n1", "employee_number,new_question"),
     ("badge,a,b,c\n2147483647,2147483648,9223372036854775808,1.\n-2147483648,+1, 2 ,1", "x\n1"),
 ]
 
@@ -139,6 +144,51 @@ def test_verdicts(spark, data_dir, files):
     assert_rows(deliveries.delivery_quality_gate(spark, data_dir), expected)
 
 
+def findings(text, has_labels):
+    if text is None:
+        return [("no_file", None, None)]
+    header, records = parse(text)
+    if KEY not in header:
+        return [("no_key_column", None, None)]
+    keys = Counter(as_key(record.get(KEY)) for record in records)
+    found = [("duplicate_key", k if k is None else str(k), n) for k, n in keys.items() if n > 1]
+    found += [("null_key", None, keys[None])] * (None in keys)
+    missing = {name: sum(not as_text(record.get(name)) for record in records) for name in header}
+    found += [("sparse_column", name, n) for name, n in missing.items() if 4 * n > len(records)]
+    if has_labels:
+        labels = Counter(record.get("attrition") for record in records)
+        found += [("odd_label", *one) for one in labels.items() if one[0] not in (None, "Yes", "No")]
+        found += [("no_label_column", None, None)] * ("attrition" not in header)
+    return found
+
+
+def test_findings_name_what_the_verdicts_count(spark, data_dir, files):
+    expected = [
+        (delivery, name, *found, "label" not in found[0])
+        for delivery, *texts in files
+        for name, text in zip(("hr_csv", "survey_csv"), texts)
+        for found in findings(text, name == "hr_csv")
+    ]
+    assert_rows(deliveries.delivery_gate_findings(spark, data_dir), expected)
+    stopped = {delivery for delivery, *texts in files if verdict(*texts)[0] != "PASS"}
+    assert {row[0] for row in expected if row[-1]} == stopped
+
+
+def test_further_columns_are_carried_under_any_name(spark, data_dir, files):
+    declared = {"hr_csv": HR_RECORDS.names[2:], "survey_csv": [KEY, *QUESTIONS]}
+    expected = []
+    for delivery, *texts in (row for row in files if verdict(*row[1:])[0] == "PASS"):
+        for name, (header, records) in zip(declared, map(parse, texts)):
+            by_key = {as_key(record[KEY]): record for record in records}
+            expected += [
+                (delivery, key, name, column, as_text(by_key.get(key, {}).get(column)))
+                for key in (record[KEY] for record in hr_records(texts[0]))
+                for column in set(header) - set(declared[name])
+            ]
+    assert expected
+    assert_rows(deliveries.carry_further_columns(spark, data_dir), expected)
+
+
 def test_inferred_schemas(spark, data_dir, files):
     expected = []
     for delivery, *texts in files:
