@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from staycast.domain import KEY, LABEL, MODEL
 from staycast.functions.scalars import month_start
 from staycast.functions.scores import is_probability
+from staycast.ml import isotonic
 from staycast.operators import evaluation, sketches
 from staycast.operators.skew import join_salted
 from staycast.plans.dataset import identified, labelled, read_workforce
 from staycast.plans.risk import newest_predictions, with_threshold
 from staycast.scratch import output_folder
-from staycast.sources.exports import store_json
+from staycast.sources.exports import store_json, store_parquet
 from staycast.sources.tables import read_table
 
 RECALL_TARGETS_PCT = (50, 70, 80, 90, 100)
@@ -90,6 +91,21 @@ def observed_rate_by_score_band(spark: SparkSession, data_dir: str) -> DataFrame
     return evaluation.calibration_bands(read_validation_scores(spark, data_dir), [MODEL])
 
 
+def calibrate_served_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each current prediction with the chance of leaving that it really stands for.
+
+    The calibrations are stored too, for ``isotonic.calibrate`` to apply to later scores.
+    """
+    fitted = isotonic.fit_calibrations(read_validation_scores(spark, data_dir), MODEL)
+    pieces = store_parquet(fitted, output_folder(spark, output_dir, "calibrations"))
+    served = newest_predictions(read_table(spark, data_dir, "prediction_log"))
+    served = served.select(MODEL, KEY, "proba")
+    corrected = isotonic.calibrate(served, pieces, MODEL, "proba", "calibrated_proba")
+    return store_parquet(corrected, output_folder(spark, output_dir, "calibrated_predictions"))
+
+
 def approx_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC-AUC, average precision and a near-best threshold, estimated without sorting scores."""
     return sketches.approx_metrics(read_validation_scores(spark, data_dir), [MODEL])
