@@ -9,6 +9,7 @@ import sys
 import traceback
 from collections.abc import Callable, Sequence
 from dataclasses import astuple
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from staycast.errors import StaycastError
 from staycast.ml.trainers import FOREST_BINS, FOREST_DEPTH
 from staycast.plans import (
     dataset,
+    exits,
     exploration,
     features,
     gate,
@@ -29,6 +31,7 @@ from staycast.plans import (
 from staycast.session import build_session
 from staycast.sources.exports import export_csv
 from staycast.sources.metric_store import scan_metric_files
+from staycast.sources.schemas import TABLES
 from staycast.sources.serving_store import open_store
 from staycast.sources.tables import read_input
 
@@ -44,6 +47,8 @@ def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
 _OPTIONS = {
     "records": {"help": "HR records: Parquet or header CSV, as a file or folder"},
     "responses": {"help": "survey responses: Parquet or header CSV, as a file or folder"},
+    "exits": {"help": "payroll's exits: Parquet or header CSV, as a file or folder"},
+    "cutoffs": {"nargs": "+", "type": date.fromisoformat, "help": "the days to predict from"},
     "dataset": {"help": "the folder that etl wrote"},
     "data": {"help": "the folder that holds the source tables"},
     "output": {"help": "the folder to write to"},
@@ -136,6 +141,14 @@ def _network(spark: SparkSession, args: argparse.Namespace) -> None:
     training.run_network(read_input(spark, args.dataset), _folders(args))
 
 
+def _backtest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train on what was known at each cutoff, and judge by the exits of the next quarter."""
+    paths = {"hr_records": args.records, "survey_responses": args.responses}
+    paths["employee_exits"] = args.exits
+    feeds = [dataset.read_feed(spark, path, TABLES[name], KEY) for name, path in paths.items()]
+    exits.run_backtest(*feeds, args.cutoffs, args.output)
+
+
 def _leaderboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the model comparison of every folder with metric files under the output folder."""
     ranked = registry.leaderboard(scan_metric_files(spark, args.output))
@@ -186,6 +199,7 @@ _COMMANDS = {
     "train": (_train, f"dataset model {_FOLDERS} {_FOREST}"),
     "baselines": (_baselines, f"dataset {_FOLDERS} {_FOREST}"),
     "network": (_network, f"dataset {_FOLDERS}"),
+    "backtest": (_backtest, "records responses exits cutoffs output"),
     "leaderboard": (_leaderboard, "output"),
     "score": (_score, "dataset model-path model-name registry target"),
     "employees": (_employees, "dataset target"),

@@ -21,6 +21,7 @@ RECORD_VERSION = ("exported_at", "record_id")
 RESPONSE_VERSION = ("submitted_at", "response_id")
 PREDICTION_VERSION = ("scored_at", "prediction_id")
 FILE_VERSION = ("written_at", "file_id")
+EXIT_VERSION = ("recorded_at", "exit_id")
 
 # Columns that no model may learn from: the key, both forms of the target, and constants.
 NON_FEATURES = (KEY, TARGET, LABEL, "employee_count", "standard_hours", "over18")

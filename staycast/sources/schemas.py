@@ -112,6 +112,9 @@ TABLES = {
     "metric_files": schema_of(
         file_id=BIGINT, written_at=TIMESTAMP, workspace=TEXT, file_name=TEXT, body=TEXT
     ),
+    "employee_exits": schema_of(
+        exit_id=BIGINT, recorded_at=TIMESTAMP, employee_number=BIGINT, left_on=DATE
+    ),
     "saved_models": schema_of(model_name=TEXT, kind=TEXT, intercept=DOUBLE, threshold=DOUBLE),
     "model_terms": schema_of(
         term_id=BIGINT,

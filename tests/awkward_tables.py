@@ -5,7 +5,7 @@ All values, the corrupted JSON included, are made up for the tests.
 
 import json
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,6 +25,7 @@ ANSWERS = [None, "", " ", "1", "5", " 3 ", "+2", "-0.5", "2.99999999999999999999
 NUMBERS = [None, -1, 0, 1, 2, 5, 10, 3333, 5000]
 MODELS = ["LogReg", "logreg", "RF", "", "long" * 75, "a/b=c %41"]
 SCORES = [None, float("nan"), -0.1, 1.1, 0.0, 1.0, 0.5, 0.3, 0.3, 0.7, 0.1, 1e-300]
+EXIT_DAYS = [None, date(2024, 12, 31), date(2025, 10, 1), date(2025, 10, 2), date(2026, 1, 1)]
 DAMAGED_BODIES = [
     None,
     "",
@@ -134,4 +135,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"model_name": MODELS[-1], "kind": "linear", "intercept": 0.0, "threshold": 1.0},
         ],
         "model_terms": [term(term_id) for term_id in range(150)],
+        "employee_exits": _feed(
+            rng,
+            "employee_exits",
+            [{"employee_number": key(), "left_on": pick(EXIT_DAYS)} for _ in range(110)],
+        ),
     }

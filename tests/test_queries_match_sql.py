@@ -7,6 +7,8 @@ from staycast.plans import (
     dataset_sql,
     effects,
     effects_sql,
+    exits,
+    exits_sql,
     exploration,
     exploration_sql,
     features,
@@ -70,6 +72,7 @@ STATED_IN_SQL = {
     model_quality.observed_rate_by_score_band: model_quality_sql.OBSERVED_RATE_BY_SCORE_BAND,
     model_quality.monthly_score_drift: model_quality_sql.MONTHLY_SCORE_DRIFT,
     model_quality.monthly_model_monitoring: model_quality_sql.MONTHLY_PERFORMANCE,
+    exits.exit_warning_lead_time: exits_sql.WARNING_LEAD_TIMES,
     registry.model_leaderboard: registry_sql.MODEL_LEADERBOARD,
     registry.read_metric_files: registry_sql.METRIC_FILE_ENTRIES,
     registry.upsert_metric_registry: registry_sql.MERGED_REGISTRY,
