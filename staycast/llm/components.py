@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staycast.llm.tables import stored
 from staycast.operators.skew import join_salted
+from staycast.scratch import stored
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether each node points to one root at most, and no root points on."""
     ends = edges.unpivot([], ["node", "root"], "role", "end")
-    roles = ends.groupBy("end").agg(F.count("*").alias("n"), F.max(F.col("role") == "node").alias("points"))
+    points = F.bool_or(F.col("role") == "node")
+    roles = ends.groupBy("end").agg(F.count("*").alias("n"), points.alias("points"))
     return roles.filter("points AND n > 1").isEmpty()
 
 

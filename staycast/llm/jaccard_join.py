@@ -27,10 +27,10 @@ from staycast.llm.batches import flat_lists
 from staycast.llm.columns import WORD, unused_name, whole_text
 from staycast.llm.components import component_roots
 from staycast.llm.shingles import Similarity, profile_texts
-from staycast.llm.tables import stored
 from staycast.llm.voronoi import PIVOTS, USEFUL_SHRINKAGE, BitSets, Region, find_links, split
 from staycast.operators.bounded import broadcast_if_small
 from staycast.operators.skew import join_salted
+from staycast.scratch import stored
 
 _REGION = ["centre", "path"]
 _BOTH_SIDES, _LEFT, _RIGHT = range(3)
@@ -98,8 +98,9 @@ def _split_crowded(members: DataFrame, radius: float, max_region: int) -> DataFr
     batches = F.ceil(F.col("load") / max_region)
     members = members.withColumn("draw", F.xxhash64("node", *_REGION))
     # Where the last pivots did not shrink a region, all its texts lie in the windows.
+    shrank = F.col("load") <= USEFUL_SHRINKAGE * F.col("parent_load")
     pivots = (
-        members.filter(F.coalesce(F.col("load") <= USEFUL_SHRINKAGE * F.col("parent_load"), F.lit(True)))
+        members.filter(shrank | F.isnull("parent_load"))
         .groupBy(*_REGION, "load", F.pmod("draw", F.lit(PIVOTS)).alias("slot"))
         .agg(F.min_by("shingles", F.struct("draw", "node")).alias("shingles"))
         .withColumn("batch", F.explode(F.sequence(F.lit(0), batches - 1)))
@@ -119,7 +120,8 @@ def _split_crowded(members: DataFrame, radius: float, max_region: int) -> DataFr
 
 def _bounded_regions(members: DataFrame, radius: float, max_region: int) -> DataFrame:
     """Split regions level by level until each fits in a task."""
-    room = F.least(F.ceil(F.size("shingles") / _SHINGLES_PER_TEXT), F.lit(max_region // _MIN_REGION))
+    most_room = F.lit(max_region // _MIN_REGION)
+    room = F.least(F.ceil(F.size("shingles") / _SHINGLES_PER_TEXT), most_room)
     has_pairs = (F.min("side") == _BOTH_SIDES) | (F.min("side") < F.max("side"))
     fitting = []
     while True:
@@ -142,7 +144,8 @@ def _own_links(rule: Similarity, members: pa.Table, sets: BitSets) -> Iterator[t
 
 def _by_node(members: pa.Table) -> pa.Table:
     nodes = pa.Table.from_struct_array(members["node"])
-    return members.take(pc.sort_indices(nodes, [(name, "ascending") for name in nodes.column_names]))
+    order = [(name, "ascending") for name in nodes.column_names]
+    return members.take(pc.sort_indices(nodes, order))
 
 
 def _summarize_region(rule: Similarity, members: pa.Table) -> pa.Table:
@@ -189,7 +192,7 @@ class JaccardJoin:
     @cached_property
     def _classified_texts(self) -> DataFrame:
         rule = self.rule
-        shape = self.regions.select("node", F.col("node").alias("root"), F.col("copies").alias("links"))
+        shape = self.regions.selectExpr("node", "node AS root", "copies AS links")
         summaries = self.regions.groupBy(*_REGION).applyInArrow(
             lambda members: _summarize_region(rule, members), shape.schema
         )
@@ -233,9 +236,10 @@ class JaccardJoin:
         heads = heads.select(F.struct("node.first_id", "digest").alias(identity))
         own = F.struct(named(self.key).alias("first_id"), _digest(self.text).alias("digest"))
         worded = whole_text(self.text).rlike(WORD)
-        # Reducing first keeps a much-repeated row from crowding a task; the join reuses its shuffle.
+        # Reduced first, a much-repeated row cannot crowd a task. The join reuses that shuffle.
         distinct = self.docs.filter(worded).withColumn(identity, own).dropDuplicates([identity])
-        return distinct.join(heads, identity, "left_semi").drop(identity).union(self.docs.filter(~worded))
+        kept = distinct.join(heads, identity, "left_semi").drop(identity)
+        return kept.union(self.docs.filter(~worded))
 
 
 def jaccard_join(
@@ -263,9 +267,12 @@ def jaccard_join(
     (total_bytes,) = digests.agg(F.zeroifnull(F.sum("bytes"))).first()
     profiles = profile_texts(docs.select(whole_text(text).alias("text")), rule, total_bytes)
 
-    copies = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    copies = digests.groupBy("digest").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+    )
     number = F.monotonically_increasing_id().alias("number")
     node = F.struct(F.isnull("first_id").alias("unnamed"), "first_id", number)
-    texts = stored(profiles.join(copies, "digest").withColumn("node", node).drop("first_id"), "texts")
+    texts = profiles.join(copies, "digest").withColumn("node", node)
+    texts = stored(texts.drop("first_id"), "texts")
     regions = _bounded_regions(_neighbourhoods(texts), rule.radius, max_region)
     return JaccardJoin(docs, key, text, rule, digests, texts, regions)

@@ -40,7 +40,7 @@ def _prior(sort: str, kind: str) -> float:
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """How often each feature was seen inside the content of labelled pages, and how often at all."""
+    """How often each feature lay inside the content of labelled pages, and occurred at all."""
 
     counts: Mapping[str, tuple[int, int]] = field(default_factory=dict)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.scalars import named
-from staycast.llm.tables import stored
+from staycast.scratch import stored
 
 _IDENTITY = ("doc_id", "source", "cluster", "doc_tokens", "repeat", "token_start")
 
@@ -112,6 +112,7 @@ def pack_documents(
     )
     places = {name: F.lit(None).cast("bigint") for name in ("bin_id", "bin_offset")}
     placed = pieces.groupBy("shard").applyInArrow(
-        lambda shard: _pack_shard(capacity, max_per_source, shard), pieces.withColumns(places).schema
+        lambda shard: _pack_shard(capacity, max_per_source, shard),
+        pieces.withColumns(places).schema,
     )
     return placed.drop("shard", "doc_tokens")

@@ -101,7 +101,8 @@ def _spelled(
         return F.regexp_extract_all(part(value, 2), F.lit(member), 0)
 
     def write(value: Column, digits: Column) -> Column:
-        middle = interleave(F.split(part(value, 2), member), F.zip_with(members(value), digits, spell))
+        spelled = F.zip_with(members(value), digits, spell)
+        middle = interleave(F.split(part(value, 2), member), spelled)
         return let(F.concat(part(value, 1), middle, part(value, 3)), with_check_digits)
 
     return Format(kind, pattern, lambda value: F.transform(members(value), place), write, is_valid)
@@ -192,6 +193,7 @@ def _write_date(text: Column, digits: Column) -> Column:
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_ACCOUNT = r"(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: \d{4}){2,6}(?: \d{1,3})?)"
 _GROUPED_CARD = "|".join(
     rf"\d{{3}}(?:{gap}\d{{4}}){{3}}|\d{{3}}{gap}\d{{6}}{gap}\d{{4,5}}" for gap in " -"
 )
@@ -213,8 +215,7 @@ FORMATS = (
     ),
     _spelled(
         "iban",
-        rf"{_START}[A-Z]{{2}}\d\d(?:[A-Z0-9]{{11,30}}| [A-Z0-9]{{4}}(?: \d{{4}}){{2,6}}(?: \d{{1,3}})?)"
-        + _END,
+        rf"{_START}[A-Z]{{2}}\d\d{_ACCOUNT}{_END}",
         (string.digits, string.ascii_lowercase),
         hidden="(....)(.*)()",
         is_valid=lambda iban: iban == _with_iban_digits(iban),

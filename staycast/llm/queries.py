@@ -53,7 +53,7 @@ def sentence_piece_round_trip(
 
 
 def jaccard_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Group the documents that share 85% of their four-word shingles, directly or through others."""
+    """Group the documents that share 85% of their four-word shingles, directly or in a chain."""
     return jaccard_join(read_corpus(spark, sf_dir, "documents"), Similarity(4, 85)).classes()
 
 
@@ -67,7 +67,8 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every text with its personal data replaced, and the pseudonyms that now stand in it."""
     rewritten = pseudonymize(read_corpus(spark, sf_dir, "documents"), pseudonym_secret(spark))
-    return rewritten.select("doc_id", "text", F.size("pseudonyms").alias("n_replaced"), "pseudonyms")
+    n_replaced = F.size("pseudonyms").alias("n_replaced")
+    return rewritten.select("doc_id", "text", n_replaced, "pseudonyms")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,9 +82,9 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document's quality. A fifth of the labels are held out, to judge it by."""
     docs, held_out = read_corpus(spark, sf_dir, "documents"), _held_out(5, 0)
     model = fit_quality_model(docs, read_corpus(spark, sf_dir, "labels").filter(~held_out))
-    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
     scored = score_quality(docs, model, output="score")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -113,6 +114,8 @@ def pack_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return pack_documents(counted.withColumn("cluster", F.xxhash64(whole_text("text"))))
 
 
-def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every document's tokens in training sequences of 2,048."""
     return pack_texts(read_corpus(spark, sf_dir, "documents"), tokenizer_dir)

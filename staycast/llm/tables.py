@@ -1,11 +1,10 @@
-"""The corpus tables, and intermediate tables in the cluster's shared folder."""
+"""Where the corpus tables and the tokenizers' vocabularies come from."""
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.errors import InputError
-from staycast.scratch import new_folder
 from staycast.sources.files import total_bytes
 from staycast.sources.tables import table_path
 
@@ -32,14 +31,6 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write the rows once as Parquet. Unlike a checkpoint, each reader scans only its columns."""
-    spark = df.sparkSession
-    folder = new_folder(spark, label)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
-
-
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, which defaults to the variable ``TOKENIZER_DIR``."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

@@ -45,7 +45,7 @@ class BitSets:
 
 
 class Region(NamedTuple):
-    """The pairs of a ``left`` and a ``right`` row, or those within ``left`` if there is no right."""
+    """The pairs of a ``left`` and a ``right`` row, or else those within ``left``."""
 
     left: np.ndarray
     right: np.ndarray | None = None
@@ -76,7 +76,8 @@ def split(
 
     parts = {}
     for first, second in product(range(n_pivots), repeat=2):
-        here, there = (homes == first) & in_window[:, second], (homes == second) & in_window[:, first]
+        here = (homes == first) & in_window[:, second]
+        there = (homes == second) & in_window[:, first]
         name = f"{first}-{second}"
         if region.right is not None:
             parts[name] = Region(rows[here & is_left], rows[there & ~is_left])

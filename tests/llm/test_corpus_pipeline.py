@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from staycast.llm.queries import SECRET_SETTING
 from staycast.llm.shingles import Similarity
-from staycast.llm.tables import SCHEMAS, read_corpus, stored
+from staycast.llm.tables import SCHEMAS, read_corpus
+from staycast.scratch import stored
 from tests.llm.odd_texts import ODD_TEXTS
 from tests.llm.test_jaccard_join import brute_force
 from tests.llm.test_packing import assert_valid

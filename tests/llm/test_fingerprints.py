@@ -19,10 +19,12 @@ def test_each_step_matches_plain_python(documents):
     minima = scheme.bin_minima(hashes)
     steps = hashes, minima, scheme.densify(minima), scheme.fingerprint(F.col("text"))
     sizes = [0, 3, 5, 9, 40, 900]
-    rows = sorted(documents([_words(0, 0, size) for size in sizes]).select("doc_id", *steps).collect())
+    docs = documents([_words(0, 0, size) for size in sizes])
+    rows = sorted(docs.select("doc_id", *steps).collect())
     for size, (_, hashes, minima, dense, fingerprint) in zip(sizes, rows):
         assert len(set(hashes)) == max(size - 4, 1)
-        assert minima == [min((h for h in hashes if h >> 57 == at), default=None) for at in range(32)]
+        bins = [[value for value in hashes if value >> 57 == at] for at in range(32)]
+        assert minima == [min(values, default=None) for values in bins]
         assert len(set(dense) - {None}) == 32
         assert all(own in (None, value) for own, value in zip(minima, dense))
         assert f"{int(fingerprint, 16):064b}" == "".join(f"{value % 4:02b}" for value in dense)
@@ -32,8 +34,8 @@ def test_each_step_matches_plain_python(documents):
 @pytest.mark.parametrize("size, shift", [(10, 2), (60, 30), (60, 60), (800, 90)])
 def test_estimates_are_unbiased_for_sparse_and_full_bins(table, scheme, size, shift):
     rows = [(_words(n, 0, size + 4), _words(n, shift, shift + size + 4)) for n in range(400)]
-    prints = [scheme.fingerprint(F.col(name)) for name in "ab"]
-    estimates = np.array(table("a string, b string", rows).select(scheme.likeness(*prints)).collect())
+    likeness = scheme.likeness(*[scheme.fingerprint(F.col(name)) for name in "ab"])
+    estimates = np.array(table("a string, b string", rows).select(likeness).collect())
     assert estimates.mean() == pytest.approx((size - shift) / (size + shift), abs=0.035)
     assert estimates.min() >= 0 and estimates.max() <= 1 and estimates.std() < 0.15
 
@@ -48,11 +50,13 @@ def test_equal_words_give_equal_fingerprints(documents):
 
 
 def test_likeness_by_hand(table):
-    pairs = [("0" * 32, "0" * 32), ("0" * 32, "0" * 17 + "8" * 15), ("0" * 32, "f" * 32), ("0" * 32, None)]
-    likeness = MinHash(bins=32).likeness(F.col("a"), F.col("b"))
-    assert [row[0] for row in table("a string, b string", pairs).select(likeness).collect()] == [1, 0.5, 0, None]
+    # Unrelated fingerprints differ in 30 of 32 bins, so 15 differences are a likeness of a half.
+    cases = {"0" * 32: 1.0, "0" * 17 + "8" * 15: 0.5, "f" * 32: 0.0, None: None}
+    likeness = MinHash(bins=32).likeness(F.lit("0" * 32), F.col("other"))
+    assert dict(table("other string", zip(cases)).select("other", likeness).collect()) == cases
 
 
 def test_it_needs_neither_python_nor_a_shuffle(spark, small_dir):
-    plan = physical_plan(fingerprint_documents(spark.read.parquet(f"{small_dir}/documents.parquet")))
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    plan = physical_plan(fingerprint_documents(docs))
     assert "Python" not in plan and "Exchange" not in plan

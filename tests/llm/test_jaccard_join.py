@@ -71,7 +71,8 @@ def test_the_threshold_itself_links_and_odd_ids_are_kept(table):
     whole, most, fewer = (" ".join(words[:count]) for count in (20, 17, 14))
     rows = [(7, whole), (7, whole), (None, most), (2, fewer), (2, "other"), (None, "alone")]
     rows += [(3, None), (3, None), (4, " ")]
-    docs = table("doc_id bigint, text string, identity string, node int", [(*r, "x", 1) for r in rows])
+    schema = "doc_id bigint, text string, identity string, node int"
+    docs = table(schema, [(*row, "x", 1) for row in rows])
     join = jaccard_join(docs, Similarity(1, 85))
     assert sorted(map(tuple, join.classes().drop("text_id").collect()), key=repr) == [
         (2, 1, 2, 0),
@@ -94,7 +95,7 @@ def test_an_empty_table_gives_empty_results(documents):
 
 
 def test_counts_do_not_depend_on_the_number_of_shards_and_buckets(documents):
-    texts = documents([text for seed in range(9) for text in drifting_copies(5, seed)]).select("text")
+    texts = documents([text for seed in range(9) for text in drifting_copies(5, seed)])
     few, many = (profile_texts(texts, Similarity(), size).collect() for size in (0, 1 << 30))
     assert sorted(few) == sorted(many)
 

@@ -52,7 +52,7 @@ def test_padding_changes_no_label(model):
 
 def test_a_document_pools_all_its_bytes(docs, documents, model):
     clean = docs.filter(~F.col("text").rlike("[!|#]")).orderBy("doc_id").collect()
-    english, german = (" ".join(row.text for row in clean if row.lang == one) for one in ("en", "de"))
+    english, german = (" ".join(r.text for r in clean if r.lang == one) for one in ("en", "de"))
     (row,) = identify_languages(documents([english[:5000] + german[:15_000]]), model).collect()
     assert row.lang_pred == "de" and row.lang_score == row.lang_shares["de"]
     assert row.lang_shares == pytest.approx({"en": 0.25, "de": 0.75, "es": 0, "fr": 0}, abs=0.1)

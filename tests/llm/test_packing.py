@@ -28,8 +28,8 @@ def assert_valid(rows: list, capacity: int, max_per_source: int) -> float:
 
 @pytest.mark.parametrize("max_per_source", [1, 3])
 def test_successor_search_matches_trying_every_bin(max_per_source):
-    rng = random.Random(max_per_source)
-    pieces = [(rng.randrange(60), 1 << rng.randrange(3), 1 << rng.randrange(20)) for _ in range(400)]
+    below = random.Random(max_per_source).randrange
+    pieces = [(below(60), 1 << below(3), 1 << below(20)) for _ in range(400)]
     bins, expected = defaultdict(list), []
     for size, source, cluster in pieces:
         options = [

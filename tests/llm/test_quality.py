@@ -41,10 +41,8 @@ def test_a_score_depends_on_the_whole_text_and_nothing_else(spark, small_dir, do
     good = docs.join(labels.filter("quality = 1"), "doc_id").orderBy(F.desc("n_chars")).first().text
     # The second text is the first, deliberately corrupted at its end.
     texts = [good, good + " " + good.upper().replace(" ", "!! "), *ODD_TEXTS, "a", "a a"]
-    forwards, backwards = (
-        [row.quality_score for row in sorted(score_quality(documents(one).coalesce(1), model).collect())]
-        for one in (texts, texts[::-1])
-    )
+    scored = [score_quality(documents(one).coalesce(1), model) for one in (texts, texts[::-1])]
+    forwards, backwards = ([row.quality_score for row in sorted(one.collect())] for one in scored)
     assert forwards == backwards[::-1] and all(0 <= score <= 1 for score in forwards)
     assert forwards[0] > 0.5 and forwards[1] < forwards[0] and forwards[2] == forwards[3]
 
@@ -71,8 +69,8 @@ def test_the_query_is_accurate_without_seeing_held_out_labels(spark, medium_dir,
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
 
-    scored = queries.document_quality(spark, medium_dir)
-    assert sorted(scored.collect()) == sorted(queries.document_quality(spark, str(tmp_path)).collect())
+    scored, misled = (queries.document_quality(spark, one) for one in (medium_dir, str(tmp_path)))
+    assert sorted(scored.collect()) == sorted(misled.collect())
     assert scored.count() == docs.count()
     rows = scored.filter("held_out").join(labels, "doc_id").collect()
     for label in (0, 1):

@@ -50,5 +50,5 @@ def test_outputs_replace_their_namesakes_and_nothing_else(operators, documents,
 def test_empty_tables_and_broken_encodings(operators, documents, table, name):
     assert operators[name](documents([])).collect() == []
     # Deliberately not UTF-8.
-    broken = table("raw binary", [(b"caf\xe9 1 \xff",)]).select(F.col("raw").cast("string").alias("text"))
+    broken = table("raw binary", [(b"caf\xe9 1 \xff",)]).selectExpr("string(raw) AS text")
     assert len(operators[name](broken).drop("text").collect()) == 1

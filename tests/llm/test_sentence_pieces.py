@@ -46,7 +46,8 @@ def test_both_directions_match_the_library(documents, model, library, texts):
 
 def test_ids_that_no_text_encodes_to_are_decoded_like_the_library(table, model, library):
     # Control and unknown ids, pieces that open a word, and the bytes of broken characters.
-    pool = [0, 1, 2, 264, 28705, 259, 262, *(3 + byte for byte in b" a\xe2\x96\x81\xc3\xa9\xf0\xed\xa0")]
+    pool = [0, 1, 2, 264, 28705, 259, 262]
+    pool += [3 + byte for byte in b" a\xe2\x96\x81\xc3\xa9\xf0\xed\xa0"]
     lists = [random.Random(seed).choices(pool, k=seed % 9) for seed in range(3000)]
     rows = decode_pieces(table("n int, token_ids array<int>", list(enumerate(lists))), model)
     assert [row.decoded for row in sorted(rows.collect())] == [library.decode(ids) for ids in lists]

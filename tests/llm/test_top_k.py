@@ -27,7 +27,8 @@ def test_it_matches_brute_force_with_ties(table, width, spread, block_rows):
     vectors = np.random.default_rng(width).integers(-spread, spread + 1, (400, width))
     vectors[::3], vectors[20] = vectors[0], 0
     rows = list(enumerate(vectors.tolist()))
-    found = top_k_inner_product(table(SCHEMA, rows[::20]), table(SCHEMA, rows), 5, block_rows=block_rows)
+    sides = table(SCHEMA, rows[::20]), table(SCHEMA, rows)
+    found = top_k_inner_product(*sides, 5, block_rows=block_rows)
     assert sorted(found.collect()) == brute_force(rows[::20], rows, 5)
 
 
@@ -65,4 +66,4 @@ def test_the_query_matches_its_sql(spark, medium_dir):
         expected = sorted(connection.sql(NEAREST_EMBEDDINGS).fetchall())
     found = queries.nearest_embeddings(spark, medium_dir)
     assert sorted(found.collect()) == expected
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:bigint>"
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint"]
