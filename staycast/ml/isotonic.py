@@ -50,14 +50,16 @@ def fit_calibrations(scored: DataFrame, group: str) -> DataFrame:
 def calibrate(rows: DataFrame, pieces: DataFrame, group: str, score: str, output: str) -> DataFrame:
     """Add the calibrated ``score`` and the ``n_fit`` rows behind it; null and 0 without any."""
     first, last = (score_bin(F.greatest(end, F.lit(0.0)), _BINS) for end in ("start", "end"))
-    binned = pieces.select(F.struct("*").alias("_piece"), F.explode(F.sequence(first, last)).alias("_bin"))
+    touched = F.explode(F.sequence(first, last))
+    binned = pieces.select(F.struct("*").alias("_piece"), touched.alias("_bin"))
     value, piece = F.col(score), F.col("_piece")
     covers = [
         F.col(group) == piece[group],
         score_bin(value, _BINS) == F.col("_bin"),
         (piece.start <= value) & (value < piece.end),
     ]
-    rise = (piece.end_value - piece.start_value) * ((value - piece.start) / (piece.end - piece.start))
+    along = (value - piece.start) / (piece.end - piece.start)
+    rise = (piece.end_value - piece.start_value) * along
     # The cap keeps rounding from lifting a piece's end above the start of the next.
     calibrated = F.least(piece.start_value + rise, piece.end_value)
     return (

@@ -195,7 +195,8 @@ class ColumnStatistics:
         statistics = exploded.groupBy(*by, "position", "cell.level").agg(
             F.count("*").alias("rows"), *[of("cell.number").alias(n) for n, of in moments.items()]
         )
-        return cls(numeric, categorical, collect_bounded(statistics, parts * MAX_FEATURES, "levels"))
+        found = collect_bounded(statistics, parts * MAX_FEATURES, "features in all parts")
+        return cls(numeric, categorical, found)
 
     def where(self, keep: Callable[[Row], bool]) -> Self:
         """The statistics of the parts whose ``by`` values meet a condition."""

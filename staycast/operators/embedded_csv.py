@@ -46,7 +46,7 @@ def read_records(
 
     def parsed(fields: Column) -> Column:
         def row(texts: Column) -> Column:
-            columns = [parse(texts[i]).alias(name) for i, (name, parse) in enumerate(parsers.items())]
+            columns = [parsers[name](texts[i]).alias(name) for i, name in enumerate(parsers)]
             if others:
                 rest = F.transform_values("unparsed", lambda _, at: F.trim(field_at(fields, at)))
                 columns.append(rest.alias(others))
@@ -110,7 +110,7 @@ def _tally(values: Column) -> Column:
 def findings(
     text: Column, key: str, max_missing_share: float, target: str | None, allowed: Sequence[str]
 ) -> Column:
-    """What ``audit`` counts, item by item: an array of ``finding``, ``item`` and its records ``n``."""
+    """What ``audit`` counts, item by item: an array of ``finding``, ``item`` and ``n``."""
 
     def finding(name: str, item: Column | None = None, n: Column | None = None) -> Column:
         details = F.lit(item).cast("string").alias("item"), F.lit(n).cast("bigint").alias("n")

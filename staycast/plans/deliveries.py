@@ -193,14 +193,14 @@ def delivery_gate_findings(
 
     A delivery passes the gate exactly if none of its findings is ``blocking``.
     """
-    files = [
-        embedded_csv.findings(F.col(name), KEY, MAX_MISSING_SHARE, target, TARGET_VALUES).alias(name)
+    files = {
+        name: embedded_csv.findings(F.col(name), KEY, MAX_MISSING_SHARE, target, TARGET_VALUES)
         for name, target in (("hr_csv", TARGET), ("survey_csv", None))
-    ]
+    }
     found = (
         read_table(spark, data_dir, "file_deliveries")
-        .select(DELIVERY, *files)
-        .unpivot(DELIVERY, None, "input_name", "findings")
+        .withColumns(files)
+        .unpivot(DELIVERY, list(files), "input_name", "findings")
         .select(DELIVERY, "input_name", F.inline("findings"))
         .withColumn("blocking", ~F.col("finding").isin("no_label_column", "odd_label"))
     )

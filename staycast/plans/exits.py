@@ -26,15 +26,8 @@ from staycast.sources.tables import read_table
 QUARTER_STARTS = (date(2025, 4, 1), date(2025, 7, 1), date(2025, 10, 1), date(2026, 1, 1))
 HORIZON_MONTHS = 3
 
-_BACKTEST = schema_of(
-    cutoff=DATE,
-    employee_number=BIGINT,
-    outcome=INT,
-    score=DOUBLE,
-    n_train=BIGINT,
-    roc_auc=DOUBLE,
-    pr_auc=DOUBLE,
-)
+_SCORES = schema_of(cutoff=DATE, employee_number=BIGINT, outcome=INT, score=DOUBLE)
+_FIGURES = schema_of(n_train=BIGINT, roc_auc=DOUBLE, pr_auc=DOUBLE)
 
 
 def leavers(exits: DataFrame) -> DataFrame:
@@ -92,14 +85,13 @@ def _backtest_one(
     records: DataFrame, responses: DataFrame, left: DataFrame, cutoff: date, folder: str
 ) -> DataFrame:
     spark = records.sparkSession
-    known = build_dataset(
-        records.where(F.col("exported_at") < cutoff), responses.where(F.col("submitted_at") < cutoff)
-    )
-    known = stored(identified(known), "dataset")
+    records = records.where(F.col("exported_at") < cutoff)
+    responses = responses.where(F.col("submitted_at") < cutoff)
+    known = stored(identified(build_dataset(records, responses)), "dataset")
     stayers, former = class_sizes(known, LABEL)
     report = {"cutoff": cutoff.isoformat(), "n_train": stayers + former, "train_positives": former}
     report |= {"n": 0, "positives": 0, "roc_auc": None, "pr_auc": None}
-    scores = local_table(spark, [], _BACKTEST)
+    scores = local_table(spark, [], _SCORES)
 
     if stayers and former:
         employed = known.where(~F.col(LABEL).eqNullSafe(1))
@@ -111,14 +103,14 @@ def _backtest_one(
             .where(F.isnull("left_on") | (F.col("left_on") >= cutoff))
             .withColumns({"cutoff": F.lit(cutoff), "outcome": F.zeroifnull(outcome.cast("int"))})
         )
-        scores = store_parquet(scores.select(*_BACKTEST.names[:4]), f"{folder}/scores")
+        scores = store_parquet(scores.select(*_SCORES.names), f"{folder}/scores")
         points = evaluation.sweep(scores.withColumnRenamed("outcome", "label"), ["cutoff"])
         metrics = evaluation.summarize(points, ["cutoff"])
         if figures := metrics.select("n", "positives", "roc_auc", "pr_auc").first():
             report |= figures.asDict()
 
     write_json(spark, f"{folder}/metrics.json", report)
-    return scores.withColumns({f.name: F.lit(report[f.name]).cast(f.dataType) for f in _BACKTEST[4:]})
+    return scores.withColumns({f.name: F.lit(report[f.name]).cast(f.dataType) for f in _FIGURES})
 
 
 def run_backtest(
@@ -138,7 +130,7 @@ def run_backtest(
         partial(_backtest_one, records, responses, left, cutoff, f"{output_dir}/{cutoff}")
         for cutoff in sorted(set(cutoffs))
     ]
-    nothing = local_table(spark, [], _BACKTEST)
+    nothing = local_table(spark, [], schema_of(_SCORES, _FIGURES))
     return reduce(DataFrame.unionByName, run_together(spark, trials), nothing)
 
 

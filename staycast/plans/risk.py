@@ -134,7 +134,7 @@ def read_scored_workforce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_scored_by(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
-    """The same for one model. Its log is reduced by employee alone, so the join needs no shuffle."""
+    """The same for one model. Its log is reduced by employee alone, which the join reuses."""
     log = read_table(spark, data_dir, "prediction_log")
     valid = log.where((F.col(MODEL) == model_name) & is_probability(F.col("proba")))
     newest = latest_per_key(valid, [KEY], PREDICTION_VERSION)

@@ -117,7 +117,8 @@ class KeyedTable:
         """Insert or replace rows that are unique by key."""
         if taken_in := self._layers(self._first_covered(batch), batch):
             rows = rows.select(*self._folders.schema.names, F.lit(batch).alias(BATCH))
-            rows = latest_per_key(rows.unionByName(self._folders.read(taken_in)), self.keys, [BATCH])
+            versions = rows.unionByName(self._folders.read(taken_in))
+            rows = latest_per_key(versions, self.keys, [BATCH])
         self._folders.write(rows.orderBy(*self.keys) if self._searchable else rows, batch)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:

@@ -125,7 +125,7 @@ class DatabaseStore:
                     _execute(connection, f'DELETE FROM {table.name} WHERE "{MODEL}" = ?', name)
 
     def read(self, table: ServingTable) -> DataFrame:
-        """The stored rows, read in parallel by ranges of the key's last column if it is a number."""
+        """The stored rows. A key that ends in a number is read in parallel, by ranges."""
         reader, column = self.spark.read.option("fetchsize", self.batch_size), table.key[-1]
         if table.schema[column].dataType.simpleString() in _NUMBER_TYPES:
             ends = f'SELECT MIN("{column}") AS "low", MAX("{column}") AS "high" FROM {table.name}'

@@ -24,7 +24,8 @@ def test_a_worked_example(table):
     scored = [("m", *row) for row in outcomes] + [("sure", 0.5, 1)]
     pieces = isotonic.fit_calibrations(table("g string, score double, label int", scored), "g")
     values = {0.0: 0.0, 0.3: 1 / 6, 0.5: 1 / 3, 0.6: 1 / 3, 0.7: 2 / 3, 1.0: 1.0}
-    expected = [("m", *row, 5) for row in values.items()] + [("sure", 0.1, 1.0, 1), ("M", 0.5, None, 0)]
+    expected = [("m", *row, 5) for row in values.items()]
+    expected += [("sure", 0.1, 1.0, 1), ("M", 0.5, None, 0)]
     served = table("g string, p double", [row[:2] for row in expected])
     assert_rows(isotonic.calibrate(served, pieces, "g", "p", "calibrated"), expected)
 
@@ -52,4 +53,5 @@ def test_the_query_matches_the_closed_form(spark, small_dir, tmp_path, many_part
         assert rows.calibrated_proba.is_monotonic_increasing
 
     saved = spark.read.parquet(str(tmp_path / "calibrations"))
-    assert_rows(isotonic.calibrate(result, saved, MODEL, "proba", "calibrated_proba"), result.collect())
+    again = isotonic.calibrate(result, saved, MODEL, "proba", "calibrated_proba")
+    assert_rows(again, result.collect())

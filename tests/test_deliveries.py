@@ -157,7 +157,7 @@ def findings(text, has_labels):
     found += [("sparse_column", name, n) for name, n in missing.items() if 4 * n > len(records)]
     if has_labels:
         labels = Counter(record.get("attrition") for record in records)
-        found += [("odd_label", *one) for one in labels.items() if one[0] not in (None, "Yes", "No")]
+        found += [("odd_label", odd, labels[odd]) for odd in labels.keys() - {None, "Yes", "No"}]
         found += [("no_label_column", None, None)] * ("attrition" not in header)
     return found
 

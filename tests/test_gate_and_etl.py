@@ -164,8 +164,8 @@ def test_a_rerun_of_the_refresh_takes_in_new_and_late_rows(spark, tmp_path):
 
 
 def test_further_and_prefixed_survey_columns_reach_the_dataset(spark, run, tmp_path):
-    survey = "EmployeeNumber,Survey_Satisfaction,Commute.Km,Desk.Floor,Attrition\n2,4.5,12, top ,Yes\n"
-    assert run("etl", survey=survey) == 0
+    header = "EmployeeNumber,Survey_Satisfaction,Commute.Km,Desk.Floor,Attrition"
+    assert run("etl", survey=f"{header}\n2,4.5,12, top ,Yes\n") == 0
     row = spark.read.parquet(str(tmp_path / "out")).where(f"{KEY} = 2").first().asDict()
     carried = {"survey_satisfaction": 4, "Commute.Km": 12, "survey_Desk.Floor": "top"}
     untouched = {"Desk.Floor": 4, "survey_Attrition": "Yes", "attrition_label": 0}
