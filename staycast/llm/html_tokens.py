@@ -4,6 +4,8 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 # Elements whose content is code or otherwise never shown as text.
@@ -29,6 +31,7 @@ _FURNITURE_WORDS = frozenset(
     "social sponsor sponsored subscribe".split()
 )
 FURNITURE = "furniture"
+_ARTICLE_SHARE = 0.25
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
@@ -37,6 +40,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 # Names such as "has-sidebar" describe a wrapper of the article, not the sidebar.
 _NAME_WORD = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|([a-z]+)")
 
@@ -51,12 +55,20 @@ class Token(NamedTuple):
     ends_block: bool = False
 
 
-class _Element(NamedTuple):
+@dataclass(eq=False, slots=True)
+class _Element:
+    """``in_margin`` goes by tag names alone, and ``is_furniture`` by class names too."""
+
     name: str = ""
+    kind: str = "body"
+    parent: "_Element | None" = None
     block: str = "body"
     in_link: bool = False
     in_article: bool = False
-    furniture: str | None = None
+    in_margin: bool = False
+    is_furniture: bool = False
+    has_title: bool = False
+    words: int = 0
 
 
 def _kind(name: str) -> str:
@@ -79,77 +91,110 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     return bool(marks - {"header"} if in_article else marks)
 
 
-def _child(parent: _Element, name: str, attributes: str) -> _Element:
-    is_article = name in ("article", "main")
-    # Some sites wrap the whole page in a form.
-    inherited = None if is_article and parent.furniture == "form" else parent.furniture
-    marked = not inherited and _is_furniture(name, attributes, parent.in_article)
-    return _Element(
-        name,
-        parent.block if name in INLINE else _kind(name),
-        parent.in_link or name == "a",
-        parent.in_article or is_article,
-        name if marked else inherited,
-    )
-
-
-class _OpenElements:
-    """The elements around the current place, with missing closing tags made good."""
+class _Outline:
+    """A page's elements in the order in which they open, with missing closing tags made good."""
 
     def __init__(self):
-        self._stack, self._open = [_Element()], Counter()
+        self.current = _Element()
+        self._elements, self._open = [self.current], Counter()
 
-    @property
-    def innermost(self) -> _Element:
-        return self._stack[-1]
-
-    def close(self, name: str) -> _Element | None:
+    def close(self, name: str) -> _Element:
+        """End the innermost element of that name. A stray closing tag is an empty element."""
         while self._open[name]:
-            element = self._stack.pop()
+            element, self.current = self.current, self.current.parent
             self._open[element.name] -= 1
             if element.name == name:
                 return element
-        return None
+        return self._add(name, "")
 
-    def open(self, name: str, attributes: str) -> tuple[_Element, _Element]:
-        """The new element's parent, and the element."""
-        if name not in INLINE and name != "br" and self.innermost.block == "p":
+    def open(self, name: str, attributes: str) -> _Element:
+        if name not in INLINE and name != "br" and self.current.block == "p":
             self.close("p")
-        if name in _SIBLINGS and name in (self.innermost.name, self.innermost.block):
+        if name in _SIBLINGS and name in (self.current.name, self.current.block):
             self.close(name)
-        parent = self.innermost
-        element = _child(parent, name, attributes)
+        element = self._add(name, attributes)
         if name not in _VOID and not attributes.endswith("/"):
-            self._stack.append(element)
+            self.current = element
             self._open[name] += 1
-        return parent, element
-
-
-def _words(offset: int, raw: str, element: _Element) -> Token:
-    text = html.unescape(raw)
-    if element.furniture:
-        return Token(offset, f"word {FURNITURE}", len(text.split()))
-    place = "a" if element.in_link else element.block
-    return Token(offset, f"word {place}", len(text.split()), text)
+        return element
+
+    def count(self, n_words: int) -> None:
+        element = self.current
+        if not (element.in_link or element.in_margin or element.block == "h"):
+            element.words += n_words
+
+    def settle(self) -> None:
+        """Find the element that stands for the article, and pass furniture on to what it holds.
+
+        That element is the smallest with the title and a good share of the running text. Whatever
+        its name and those of its wrappers suggest, they are no furniture.
+        """
+        page, *elements = self._elements
+        for element in reversed(elements):
+            element.parent.words += element.words
+            element.parent.has_title |= element.has_title
+        enough = max(_ARTICLE_SHARE * page.words, 1)
+        candidates = [one for one in reversed(elements) if one.has_title and one.words >= enough]
+        element = min(candidates, key=lambda one: one.words, default=None)
+        if element and not element.in_article:
+            element.kind = "article"
+        while element:
+            element.is_furniture, element = False, element.parent
+        for element in elements:
+            element.is_furniture |= element.parent.is_furniture
+
+    def _add(self, name: str, attributes: str) -> _Element:
+        parent = self.current
+        is_furniture = _is_furniture(name, attributes, parent.in_article or self._open["main"] > 0)
+        element = _Element(
+            name,
+            _kind(name),
+            parent,
+            block=parent.block if name in INLINE else _kind(name),
+            in_link=parent.in_link or name == "a",
+            in_article=parent.in_article or name == "article",
+            # Some sites wrap the whole page in a form.
+            in_margin=parent.in_margin or (is_furniture and name in _FURNITURE and name != "form"),
+            is_furniture=is_furniture,
+            has_title=name in ("h1", "main"),
+        )
+        self._elements.append(element)
+        return element
+
+
+def _unescaped(text: str) -> str:
+    """Python refuses to convert thousands of digits, which name no character anyway."""
+    return html.unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+
+
+def _read(page: str, outline: _Outline) -> Iterator[tuple[int, _Element, str | bool]]:
+    """Offsets, each with a text and its element, or with an element and whether it opens there."""
+    end = 0
+    for match in chain(_MARKUP.finditer(page), [None]):
+        if text := _unescaped(page[end : match.start() if match else None]):
+            outline.count(len(text.split()))
+            yield end, outline.current, text
+        if match:
+            end, (_, closing, name, attributes) = match.end(), match.groups()
+            if name and closing:
+                yield match.start(), outline.close(name.lower()), False
+            elif name:
+                yield match.start(), outline.open(name.lower(), attributes), True
 
 
 def tokenize(page: str) -> Iterator[Token]:
     """The tokens of a page. Words within furniture have no text, and its tags count as one."""
-    elements, end = _OpenElements(), 0
-    for match in _MARKUP.finditer(page):
-        if match.start() > end:
-            yield _words(end, page[end : match.start()], elements.innermost)
-        end = match.end()
-        _, closing, name, attributes = match.groups()
-        if not name:
-            continue
-        name = name.lower()
-        if closing:
-            parent = element = elements.close(name) or elements.innermost
-        else:
-            parent, element = elements.open(name, attributes)
-        if not parent.furniture:
-            feature = f"tag {FURNITURE if element.furniture else _kind(name)}"
-            yield Token(match.start(), feature, 1, ends_block=name not in INLINE)
-    if end < len(page):
-        yield _words(end, page[end:], elements.innermost)
+    outline = _Outline()
+    parts = list(_read(page, outline))
+    outline.settle()
+    for offset, element, part in parts:
+        ends_block = element.name not in INLINE
+        if isinstance(part, str) and element.is_furniture:
+            yield Token(offset, f"word {FURNITURE}", len(part.split()))
+        elif isinstance(part, str):
+            place = "a" if element.in_link else element.block
+            yield Token(offset, f"word {place}", len(part.split()), part)
+        elif not element.is_furniture:
+            yield Token(offset, f"tag {element.kind}", 1, ends_block=ends_block)
+        elif part and not element.parent.is_furniture:
+            yield Token(offset, f"tag {FURNITURE}", 1, ends_block=ends_block)

@@ -32,8 +32,8 @@ def _prior(sort: str, kind: str) -> float:
     if kind == FURNITURE:
         return 0.001
     if sort == "word":
-        return 0.2 if kind == "a" else 0.9
-    if kind in ("article", "main"):
+        return 0.05 if kind == "a" else 0.9
+    if kind == "article":
         return 0.01
     return 0.95 if kind in INLINE or kind in PROSE else 0.4
 

@@ -41,6 +41,17 @@ PAGES = [
         f"{PROSE}\n{PROSE}",
     ),
     (f"<form><nav>{MENU}</nav><main><p>{PROSE}</main></form>", PROSE),
+    (
+        f"<div class='x1'><p>{PROSE}</p></div><div class='x2'><h1>Flood</h1><p>{PROSE} {PROSE}</p>"
+        f"{MENU}</div><div class='x3'><h3>Replies</h3><div><p>{PROSE}</p></div></div>",
+        f"Flood\n{PROSE} {PROSE}",
+    ),
+    (
+        f"<div class='content-sidebar-wrap'><div><h1>Flood</h1><p>{PROSE}</div>"
+        f"<div class='sidebar'><p>{PROSE}</div></div>",
+        f"Flood\n{PROSE}",
+    ),
+    ("<p>&#" + "9" * 5000 + "; </i>stray</p>", "\N{REPLACEMENT CHARACTER} stray"),
     ("<article><p>same size</p></article><article><p>also two</p></article>", "same size"),
     ("<div>" * 30_000 + f"<p>{PROSE}</p>" * 5000 + "</b><!--" * 30_000, "\n".join([PROSE] * 5000)),
 ]
