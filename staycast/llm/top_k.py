@@ -52,7 +52,7 @@ def _search(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The best ``k`` of the candidates numbered ``alive``, and their scores, best first."""
     query_norms = _remaining_norms(query[:, :, None])[:, 0] * _WIDENING
-    if query_norms[0] * norms[0].max() >= _MAX_SCORE:
+    if query_norms[0] * norms[0].take(alive).max(initial=0) >= _MAX_SCORE:
         raise OverflowError("scores may not fit in 64 bits; quantize with a smaller scale")
     scores = np.einsum("d,dn->n", query[0], candidates[0])[alive]
     threshold = np.iinfo(np.int64).min

@@ -44,6 +44,12 @@ def test_scores_beyond_64_bits_are_refused(table):
         top_k_inner_product(vectors, vectors, 1).collect()
 
 
+def test_one_huge_vector_is_no_reason_to_refuse(table):
+    rows = [(1, [2**40]), (2, [3])]
+    found = top_k_inner_product(table(SCHEMA, rows), table(SCHEMA, rows), 1)
+    assert sorted(found.collect()) == brute_force(rows, rows, 1)
+
+
 def test_odd_rows(table):
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [1] * 40), (4, [1] * 40), (4, [1] * 40)]
     vectors = table(SCHEMA, [*usable, (5, None), (6, [1, None]), (None, [9, 9])])
