@@ -81,19 +81,16 @@ def fit_language_model(
     )
     places = F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1
     start = (F.pmod(F.xxhash64("text"), places) + 1).cast("int")
-    sample = (
-        balanced_sample(labelled, max_rows)
-        .select("label", F.substring("text", start, excerpt_chars).alias("excerpt"))
-        .toArrow()
-    )
-    sample = sample.filter(pc.match_substring_regex(sample["excerpt"], LETTER))
-    sample = sample.group_by(["label", "excerpt"], use_threads=False).aggregate([])
+    sample = balanced_sample(labelled, max_rows, text=F.substring("text", start, excerpt_chars))
+    sample = sample.toArrow()
+    sample = sample.filter(pc.match_substring_regex(sample["text"], LETTER))
+    sample = sample.group_by(["label", "text"], use_threads=False).aggregate([])
 
     languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(seed)
     weights = initial_weights(units, len(languages), random)
     if len(languages) > 1:
-        batches = _training_batches(sample["excerpt"].combine_chunks(), labels, random)
+        batches = _training_batches(sample["text"].combine_chunks(), labels, random)
         train(weights, batches, np.linspace(_LEARNING_RATE, 0, steps, endpoint=False))
     return LanguageModel(tuple(languages), weights)
 

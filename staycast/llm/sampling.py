@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.operators.bounded import collect_bounded, local_table
@@ -20,11 +20,12 @@ def _quota(counts: Sequence[int], max_rows: int) -> float:
     return max(counts, default=0)
 
 
-def balanced_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
+def balanced_sample(labelled: DataFrame, max_rows: int, **shortened: Column) -> DataFrame:
     """At most ``max_rows`` of the rows that have a ``label``, chosen by the hash of their ``key``.
 
     Adds ``draw``, a row's place in a random order, and ``weight``, the rows that it stands for.
-    The choice does not depend on how the table is partitioned.
+    The choice does not depend on how the table is partitioned. ``shortened`` replaces columns of
+    the chosen rows before they are brought together.
     """
     labelled = labelled.dropna(subset="label")
     counts = dict(collect_bounded(labelled.groupBy("label").count(), MAX_LABELS, "labels"))
@@ -36,4 +37,5 @@ def balanced_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
     )
     draw = F.pmod(F.xxhash64("key"), F.lit(_DRAWS)) / _DRAWS * F.col("weight")
     drawn = labelled.join(F.broadcast(weights), "label").withColumn("draw", draw)
-    return drawn.filter("draw < 1").orderBy("draw", *labelled.columns).limit(max_rows)
+    chosen = drawn.filter("draw < 1").withColumns(shortened)
+    return chosen.orderBy("draw", *labelled.columns).limit(max_rows)
