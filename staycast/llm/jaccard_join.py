@@ -9,7 +9,8 @@
 3. A region reports how many links each text has and one edge per text, rather than all pairs.
    Connected components over those edges give the classes.
 
-Equal texts count as one throughout. Shingles are compared by 64-bit hashes.
+A family of equal or interchangeable texts counts as one throughout, however large it is. Shingles
+are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -43,16 +44,27 @@ def _digest(text: str) -> Column:
     return F.unhex(F.sha2(whole_text(text), 256))
 
 
+def _families(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One profile per family, with its number of rows, and the id and digest of the first."""
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest"))
+    sizes = rows.groupBy("family").agg(first.alias("first"), F.count("*").alias("copies"))
+    number = F.monotonically_increasing_id().alias("number")
+    node = F.struct("first.unnamed", F.col("first.doc_id").alias("first_id"), number)
+    families = profiles.drop("digest").dropDuplicates(["family"]).join(sizes, "family")
+    return families.withColumns({"node": node, "digest": F.col("first.digest")}).drop("first")
+
+
 def _neighbourhoods(texts: DataFrame) -> DataFrame:
     """The first regions. ``earlier`` lists a member's neighbourhoods that sort before this one."""
     texts = texts.filter(F.col("rare").isNotNull()).withColumn("number", F.col("node.number"))
-    holders = texts.select("number", F.size("rare").alias("reach"), F.explode("rare").alias("key"))
+    keys = F.posexplode("rare").alias("place", "key")
+    holders = texts.select("number", "n_rarest", F.size("rare").alias("reach"), keys)
     centres = holders.groupBy("key").agg(
-        F.max(F.struct("reach", "number"))["number"].alias("centre"), F.count("*").alias("holders")
+        F.max(F.struct("reach", "number"))["number"].alias("centre"),
+        ((F.count("*") > 1) & F.bool_or(F.col("place") < F.col("n_rarest"))).alias("may_link"),
     )
-    # The centre itself is the one holder that a shingle always has.
     centres_by_text = (
-        join_salted(holders.drop("reach"), centres.filter("holders > 1"), "key")
+        join_salted(holders.select("number", "key"), centres.filter("may_link"), "key")
         .groupBy("number")
         .agg(F.collect_set("centre").alias("centres"))
     )
@@ -178,14 +190,15 @@ def _list_region(rule: Similarity, members: pa.Table) -> pa.Table:
 class JaccardJoin:
     """A corpus divided into regions, from which each form of the result is computed on demand.
 
-    In ``texts``, a distinct text's ``node`` sorts by the smallest id that has the text.
+    ``rows`` gives each document's family, and ``texts`` one text of each family, whose ``node``
+    sorts by the family's smallest id.
     """
 
     docs: DataFrame
     key: str
     text: str
     rule: Similarity
-    digests: DataFrame
+    rows: DataFrame
     texts: DataFrame
     regions: DataFrame
 
@@ -208,11 +221,11 @@ class JaccardJoin:
         """One row per input row: ``doc_id, n_shingles, component_id, n_links, text_id``.
 
         ``component_id`` is the smallest id that links lead to, and ``n_links`` counts the other
-        rows linked directly. ``text_id``, the smallest id with the same text, is used by ``pairs``.
+        rows linked directly. ``text_id``, the smallest id of the family, is used by ``pairs``.
         """
         worded = F.col("n_shingles") > 0
         n_links = F.zeroifnull("links") + F.col("copies") - 1
-        return join_salted(self.digests.drop("bytes"), self._classified_texts, "digest").select(
+        return join_salted(self.rows.drop("digest"), self._classified_texts, "family").select(
             "doc_id",
             "n_shingles",
             F.when(worded, F.col("root.first_id")).otherwise(F.col("doc_id")).alias("component_id"),
@@ -221,7 +234,10 @@ class JaccardJoin:
         )
 
     def pairs(self) -> DataFrame:
-        """Each link between different texts, once: ``left_id, right_id, n_common, n_either``."""
+        """Each link between two families, once: ``left_id, right_id, n_common, n_either``.
+
+        It holds for all their members. Members of one family also link, if they have words.
+        """
         rule = self.rule
         ids = [F.col("node.first_id").alias(name) for name in ("left_id", "right_id")]
         sizes = [F.col("copies").alias(name) for name in ("n_common", "n_either")]
@@ -266,13 +282,10 @@ def jaccard_join(
     digests = stored(digests.toDF("doc_id", "digest", "bytes"), "digests")
     (total_bytes,) = digests.agg(F.zeroifnull(F.sum("bytes"))).first()
     profiles = profile_texts(docs.select(whole_text(text).alias("text")), rule, total_bytes)
+    profiles = stored(profiles, "profiles")
 
-    copies = digests.groupBy("digest").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
-    )
-    number = F.monotonically_increasing_id().alias("number")
-    node = F.struct(F.isnull("first_id").alias("unnamed"), "first_id", number)
-    texts = profiles.join(copies, "digest").withColumn("node", node)
-    texts = stored(texts.drop("first_id"), "texts")
+    rows = join_salted(digests.drop("bytes"), profiles.select("digest", "family"), "digest")
+    rows = stored(rows, "rows")
+    texts = stored(_families(rows, profiles), "families")
     regions = _bounded_regions(_neighbourhoods(texts), rule.radius, max_region)
-    return JaccardJoin(docs, key, text, rule, digests, texts, regions)
+    return JaccardJoin(docs, key, text, rule, rows, texts, regions)

@@ -31,7 +31,10 @@ from staycast.llm.batches import (
 SHARD_BYTES = 4 << 20
 _BUCKET_TEXT_BYTES = 16 << 20
 _COUNTS = "bucket bigint, shard bigint, keys array<int>, counts array<int>"
-_PROFILES = "digest binary, n_shingles bigint, rare array<bigint>, shingles array<bigint>"
+_PROFILES = (
+    "digest binary, family binary, n_shingles bigint, n_rarest bigint, "
+    "rare array<bigint>, shingles array<bigint>"
+)
 _MAX_COUNT = (1 << 31) - 1
 
 
@@ -100,38 +103,47 @@ def _shared_totals(bucket: pa.Table) -> pa.Table:
     return pa.table([bucket["bucket"], bucket["shard"], *lists], bucket.column_names)
 
 
-def _profiles(rule: Similarity, bucket_bits: int, shard: pa.Table, totals: pa.Table) -> pa.Table:
-    texts = _texts_of(shard)
-    shingles, offsets = shingle_sets(texts, rule.words)
+def _corpus_counts(shingles: np.ndarray, bucket_bits: int, totals: pa.Table) -> np.ndarray:
     totals = totals.sort_by("bucket")
     low, ends = flat_lists(totals["keys"])
     high = np.repeat(totals["bucket"].to_numpy().astype(np.uint64), np.diff(ends))
     known = pa.array(high << 32 | low.view(np.uint32))
     found = pc.index_in(_count_keys(shingles, bucket_bits), value_set=known)
-    counts = np.append(flat_lists(totals["counts"])[0], 1)[found.fill_null(-1).to_numpy()]
+    return np.append(flat_lists(totals["counts"])[0], 1)[found.fill_null(-1).to_numpy()]
 
+
+def _profiles(rule: Similarity, bucket_bits: int, shard: pa.Table, totals: pa.Table) -> pa.Table:
+    texts = _texts_of(shard)
+    shingles, offsets = shingle_sets(texts, rule.words)
+    counts = _corpus_counts(shingles, bucket_bits, totals)
     sizes, own = np.diff(offsets), np.diff(offsets_of(counts == 1)[offsets])
     prefixes = sizes * (100 - rule.percent) // 100 + 1
-    rare, sets = [None] * len(texts), [None] * len(texts)
+    # Against a set at least as large, a shorter prefix is enough (Xiao and others, 2008).
+    n_rarest = sizes * (100 - rule.percent) // (100 + rule.percent) + 1 - own
+
+    digests = [hashlib.sha256(text.as_buffer()).digest() for text in texts]
+    families, rare, sets = list(digests), [None] * len(texts), [None] * len(texts)
     for row in np.flatnonzero((own < prefixes) & (sizes > 0)):
         span = slice(offsets[row], offsets[row + 1])
-        sets[row] = shingles[span].view(np.int64)
-        rare[row] = sets[row][np.argsort(counts[span], kind="stable")[own[row] : prefixes[row]]]
-    hashes = pa.list_(pa.int64())
-    columns = {
-        "digest": [hashlib.sha256(text.as_buffer()).digest() for text in texts],
-        "n_shingles": sizes,
-        "rare": pa.array(rare, hashes),
-        "shingles": pa.array(sets, hashes),
-    }
-    return pa.table(columns)
+        sets[row] = shingles[span][np.argsort(counts[span], kind="stable")].view(np.int64)
+        rare[row] = sets[row][own[row] : prefixes[row]]
+        if n_rarest[row] > 0:
+            shared = sets[row][own[row] :].tobytes()
+            families[row] = hashlib.blake2s(shared, salt=own[row].tobytes()).digest()
+    lists = [pa.array(column, pa.list_(pa.int64())) for column in (rare, sets)]
+    names = ["digest", "family", "n_shingles", "n_rarest", "rare", "shingles"]
+    return pa.table([digests, families, sizes, n_rarest, *lists], names)
 
 
 def profile_texts(texts: DataFrame, rule: Similarity, total_bytes: int) -> DataFrame:
     """One row per distinct ``text``: its SHA-256 ``digest`` and ``n_shingles``.
 
     A text that may link to another also has its ``shingles``, and the ``rare`` ones, of which it
-    shares at least one with each text that it links to.
+    shares at least one with each text that it links to. For the smaller of the two, that one is
+    among its first ``n_rarest``.
+
+    Texts that link, and differ only in equally many shingles that no other text has, get the same
+    ``family``. Like the pages of one template, they have exactly the same links to everything else.
     """
     n_shards = max(total_bytes // SHARD_BYTES, texts.sparkSession.sparkContext.defaultParallelism)
     bits = (total_bytes // _BUCKET_TEXT_BYTES).bit_length()

@@ -3,10 +3,12 @@
 import random
 import re
 import string
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from staycast.llm import queries
 from staycast.llm.batches import offsets_of
@@ -27,7 +29,13 @@ def shingles(text: str | None, size: int) -> set:
 def brute_force(texts: list, rule: Similarity) -> tuple[list[tuple], list[tuple]]:
     """The rows of ``classes`` and of ``pairs``."""
     sets = [shingles(text, rule.words) for text in texts]
-    firsts = [[other or "" for other in texts].index(text or "") for text in texts]
+    counts = Counter(one for text in set(texts) for one in shingles(text, rule.words))
+    families = []
+    for text, own in zip(texts, sets):
+        shared = {one for one in own if counts[one] > 1}
+        twins_link = shared and 100 * len(shared) >= rule.percent * (2 * len(own) - len(shared))
+        families.append((shared, len(own)) if twins_link else text or "")
+    firsts = [families.index(family) for family in families]
     roots, links, pairs = list(range(len(sets))), [0] * len(sets), []
     for left, right in combinations(range(len(sets)), 2):
         common = len(sets[left] & sets[right])
@@ -89,6 +97,17 @@ def test_the_threshold_itself_links_and_odd_ids_are_kept(table):
     assert kept == sorted([(*row, "x", 1) for row in [rows[0], *rows[3:]]], key=repr)
 
 
+@pytest.mark.parametrize("n_fillers, n_links", [(1, 29_999), (8, 0)])
+def test_the_pages_of_one_template_are_never_compared_in_pairs(spark, n_fillers, n_links):
+    template = F.lit(" ".join(f"w{number}" for number in range(44)))
+    fillers = [F.concat("id", F.lit(f"-{number}")) for number in range(n_fillers)]
+    pages = spark.range(30_000).withColumn("text", F.concat_ws(" ", template, *fillers))
+    join = jaccard_join(pages, key="id")
+    assert join.regions.isEmpty()
+    found = join.classes().select("doc_id", "component_id", "n_links")
+    assert sorted(found.collect()) == [(n, 0 if n_links else n, n_links) for n in range(30_000)]
+
+
 def test_an_empty_table_gives_empty_results(documents):
     join = jaccard_join(documents([]))
     assert join.classes().isEmpty() and join.pairs().isEmpty() and join.representatives().isEmpty()
