@@ -142,4 +142,5 @@ def map_slices(
         for batch in batches:
             yield from map(function, _slices(batch, size))
 
-    return F.arrow_udf(apply, returns)(values)
+    # Unmarked, it would run twice, in two workers, when a query both filters on it and keeps it.
+    return F.arrow_udf(apply, returns).asNondeterministic()(values)

@@ -12,6 +12,7 @@ from staycast.llm.quality import fit_quality_model, score_quality
 from staycast.llm.sentence_pieces import decode_pieces, encode_pieces, load_piece_model
 from staycast.llm.tables import tokenizer_path
 from staycast.llm.token_counts import count_tokens, load_byte_bpe, prefix_counts
+from tests.support import physical_plan
 
 NAMES = ["pieces", "counts", "language", "quality", "main_text", "fingerprint", "pseudonyms"]
 
@@ -52,3 +53,8 @@ def test_empty_tables_and_broken_encodings(operators, documents, table, name):
     # Deliberately not UTF-8.
     broken = table("raw binary", [(b"caf\xe9 1 \xff",)]).selectExpr("string(raw) AS text")
     assert len(operators[name](broken).drop("text").collect()) == 1
+
+
+def test_filtering_on_a_result_does_not_compute_it_twice(operators, documents):
+    sure = operators["language"](documents(["some text"])).filter("lang_score > 0.5")
+    assert physical_plan(sure).count("ArrowEvalPython") == 1
