@@ -14,13 +14,14 @@ are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.scalars import named
@@ -38,6 +39,18 @@ _BOTH_SIDES, _LEFT, _RIGHT = range(3)
 # A long text takes the room of several, though so many texts of any length fit in one region.
 _SHINGLES_PER_TEXT = 512
 _MIN_REGION = 8
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
+    before = spark.conf.get(_RELEASE_SETTING)
+    spark.conf.set(_RELEASE_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SETTING, before)
 
 
 def _digest(text: str) -> Column:
@@ -282,7 +295,8 @@ def jaccard_join(
     digests = stored(digests.toDF("doc_id", "digest", "bytes"), "digests")
     (total_bytes,) = digests.agg(F.zeroifnull(F.sum("bytes"))).first()
     profiles = profile_texts(docs.select(whole_text(text).alias("text")), rule, total_bytes)
-    profiles = stored(profiles, "profiles")
+    with _releasing_shuffles(docs.sparkSession):
+        profiles = stored(profiles, "profiles")
 
     rows = join_salted(digests.drop("bytes"), profiles.select("digest", "family"), "digest")
     rows = stored(rows, "rows")
