@@ -35,6 +35,8 @@ from staycast.llm.columns import whole_text
 # symbols, a heap makes the same merges in the same order.
 MAX_ROUNDS = 1024
 
+# Small slices, because a round trip keeps two Python workers per task alive.
+_BYTES_PER_SLICE, _IDS_PER_SLICE = 1 << 20, 1 << 18
 _SPACE_MARK = "▁"
 _NONE = -1
 _NO_RANK = (1 << 31) - 1
@@ -246,7 +248,7 @@ def encode_pieces(
     Null and empty texts get no ids. Among pairs of equal rank the leftmost merges first. Each row,
     repeated or not, is encoded on its own and at any length, with no shuffle.
     """
-    ids = map_slices(partial(_encode, model), whole_text(text), "array<int>")
+    ids = map_slices(partial(_encode, model), whole_text(text), "array<int>", _BYTES_PER_SLICE)
     return docs.withColumn(output, ids)
 
 
@@ -258,4 +260,5 @@ def decode_pieces(
     A null or empty list gives the empty text. A null id, or one outside the vocabulary, is read as
     the unknown piece.
     """
-    return docs.withColumn(output, map_slices(partial(_decode, model), named(ids), "string"))
+    texts = map_slices(partial(_decode, model), named(ids), "string", _IDS_PER_SLICE)
+    return docs.withColumn(output, texts)
