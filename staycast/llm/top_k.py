@@ -21,6 +21,7 @@ DIMENSIONS_PER_STEP = 16
 # Norms are floating-point numbers, so bounds are widened by more than any rounding error.
 _WIDENING = 1 + 1e-9
 _MAX_SCORE = 2.0**62
+_MAX_TASKS = 100_000
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
@@ -93,14 +94,11 @@ def _distinct_vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.toDF("id", "vector").filter(usable).groupBy("id", "vector").count()
 
 
-def _dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Put each row in one block of its own side, and repeat it for every block of the other."""
-    return rows.select(
-        "id",
-        "vector",
-        F.pmod(F.xxhash64("id", "vector"), F.lit(own_blocks)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
-    )
+def _dealt(rows: DataFrame, blocks: int, stride: int, others: Column) -> DataFrame:
+    """Hash each row into a block of its own side, and repeat it for the cells of that block."""
+    block = F.pmod(F.xxhash64("id", "vector"), F.lit(blocks))
+    repeated = rows.select("id", "vector", block.alias("block"), F.explode(others).alias("other"))
+    return repeated.selectExpr("id", "vector", f"int(block * {stride} + other) AS cell")
 
 
 def top_k_inner_product(
@@ -132,14 +130,15 @@ def top_k_inner_product(
     offered = _distinct_vectors(candidates, key, vector).withColumn("repeat", repeats)
     asked = _distinct_vectors(queries, key, vector)
 
-    cell = ["query_block", "block"]
-    asked = _dealt(asked, "query_block", query_blocks, "block", blocks)
-    offered = _dealt(offered, "block", blocks, "query_block", query_blocks)
-    # A fixed number of partitions: adaptive execution would merge these small but costly ones.
-    asked, offered = (side.repartition(query_blocks * blocks, *cell) for side in (asked, offered))
+    cells = query_blocks * blocks
+    asked = _dealt(asked, query_blocks, blocks, F.sequence(F.lit(0), F.lit(blocks - 1)))
+    offered = _dealt(offered, blocks, 1, F.sequence(F.lit(0), F.lit(cells - 1), F.lit(blocks)))
+    # Cells are small but costly. Left to hashing and adaptive merging, they would pile up in tasks.
+    tasks = min(cells, _MAX_TASKS)
     finalists = (
-        asked.groupBy(*cell)
-        .cogroup(offered.groupBy(*cell))
+        asked.repartitionById(tasks, "cell")
+        .groupBy("cell")
+        .cogroup(offered.repartitionById(tasks, "cell").groupBy("cell"))
         .applyInArrow(
             lambda left, right: _search_block(k, skip_own, left, right),
             "query_id bigint, vec_id bigint, score bigint",
