@@ -16,7 +16,8 @@ from staycast.llm.columns import with_fields
 from staycast.llm.feistel import permute
 from staycast.llm.personal_formats import FORMATS, TELLTALE, interleave
 
-_ANY_VALUE = "|".join(f"(?:{one.pattern})" for one in FORMATS)
+# No value starts within a word, and testing that once spares most places all the formats.
+_ANY_VALUE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(one.pattern for one in FORMATS)})"
 _FINDINGS = "array<struct<kind: string, value: string>>"
 
 
