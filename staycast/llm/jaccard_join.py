@@ -35,7 +35,11 @@ from staycast.operators.skew import join_salted
 from staycast.scratch import stored
 
 _REGION = ["centre", "path"]
+_CARRIED = ["centre", "node", "copies", "shingles", "earlier"]
 _BOTH_SIDES, _LEFT, _RIGHT = range(3)
+_SIDE_LOADS = ["left_load", "right_load"]
+# Two hashed groups of this share of a region nearly always fit in one.
+_GROUP_SHARE = 0.4
 # A long text takes the room of several, though so many texts of any length fit in one region.
 _SHINGLES_PER_TEXT = 512
 _MIN_REGION = 8
@@ -85,7 +89,7 @@ def _neighbourhoods(texts: DataFrame) -> DataFrame:
     return members.select(
         *["centre", "node", "copies", "shingles"],
         F.filter("centres", lambda other: other < F.col("centre")).alias("earlier"),
-        F.lit(None).cast("bigint").alias("parent_load"),
+        F.lit(0.0).alias("unpruned"),
         F.lit("").alias("path"),
         F.lit(_BOTH_SIDES).cast("bigint").alias("side"),
     )
@@ -99,65 +103,86 @@ def _region_of(members: pa.Table) -> Region:
 
 
 def _split_batch(radius: float, members: pa.Table, pivots: pa.Table) -> pa.Table:
-    """Send one batch of a region's members to its parts. Without pivots, they are dealt evenly."""
-    region, n_members = _region_of(members), len(members)
-    distances = np.zeros((n_members, PIVOTS))
-    if len(pivots):
-        both = members["shingles"].chunks + pivots.sort_by("slot")["shingles"].chunks
-        sets = BitSets(*flat_lists(pa.chunked_array(both)))
-        distances = sets.distances(region.rows, n_members + np.arange(len(pivots)))
-
+    """Send one batch of a region's members to its parts, noting what share of pairs is left."""
+    region = _region_of(members)
+    both = members["shingles"].chunks + pivots.sort_by("slot")["shingles"].chunks
+    sets = BitSets(*flat_lists(pa.chunked_array(both)))
+    distances = sets.distances(region.rows, len(members) + np.arange(len(pivots)))
     parts = split(region, distances, members["draw"].to_numpy()[region.rows], radius)
-    carried, moved = members.drop_columns(["path", "side", "draw", "batch"]), []
+    unpruned = (sum(part.n_pairs for part in parts.values()) + 1) / (region.n_pairs + 1)
+
+    moved = []
     for name, part in parts.items():
-        sides = (_BOTH_SIDES,) if part.right is None else (_LEFT, _RIGHT)
-        for side, rows in zip(sides, part):
-            path = pc.binary_join_element_wise(members["path"].take(rows), name, "/")
-            table = carried.take(rows).append_column("path", path)
-            moved.append(table.append_column("side", [np.full(len(rows), side)]))
+        for side, rows in zip((_BOTH_SIDES,) if part.right is None else (_LEFT, _RIGHT), part):
+            columns = {column: members[column].take(rows) for column in _CARRIED}
+            columns["path"] = pc.binary_join_element_wise(members["path"].take(rows), name, "/")
+            columns |= {"side": np.full(len(rows), side), "unpruned": np.full(len(rows), unpruned)}
+            moved.append(pa.table(columns))
     return pa.concat_tables(moved).combine_chunks()
 
 
-def _split_crowded(members: DataFrame, radius: float, max_region: int) -> DataFrame:
+def _split_by_pivots(members: DataFrame, radius: float, max_region: int) -> DataFrame:
     """Split regions of known ``load``, in batches that each get a copy of the region's pivots."""
     batches = F.ceil(F.col("load") / max_region)
-    members = members.withColumn("draw", F.xxhash64("node", *_REGION))
-    # Where the last pivots did not shrink a region, all its texts lie in the windows.
-    shrank = F.col("load") <= USEFUL_SHRINKAGE * F.col("parent_load")
     pivots = (
-        members.filter(shrank | F.isnull("parent_load"))
-        .groupBy(*_REGION, "load", F.pmod("draw", F.lit(PIVOTS)).alias("slot"))
+        members.groupBy(*_REGION, "load", F.pmod("draw", F.lit(PIVOTS)).alias("slot"))
         .agg(F.min_by("shingles", F.struct("draw", "node")).alias("shingles"))
         .withColumn("batch", F.explode(F.sequence(F.lit(0), batches - 1)))
     )
-    members = members.withColumns(
-        {"batch": F.pmod(F.xxhash64("draw"), batches), "parent_load": F.col("load")}
-    ).drop("load")
     return (
-        members.groupBy(*_REGION, "batch")
+        members.withColumn("batch", F.pmod(F.xxhash64("draw"), batches))
+        .groupBy(*_REGION, "batch")
         .cogroup(pivots.toDF(*pivots.columns).groupBy(*_REGION, "batch"))
         .applyInArrow(
             lambda batch, its_pivots: _split_batch(radius, batch, its_pivots),
-            members.drop("draw", "batch").schema,
+            members.select(*_CARRIED, "path", "side", "unpruned").schema,
         )
     )
 
 
+def _split_evenly(members: DataFrame, max_region: int) -> DataFrame:
+    """Deal each side into groups, and make a region of every two groups that have pairs."""
+    side = F.col("side")
+    lefts, rights = (F.ceil(F.col(load) / (_GROUP_SHARE * max_region)) for load in _SIDE_LOADS)
+    own = F.pmod("draw", F.when(side == _RIGHT, rights).otherwise(lefts))
+    others = F.sequence(F.lit(0), F.when(side == _RIGHT, lefts).otherwise(rights) - 1)
+    other = F.col("other")
+    is_left = (side == _LEFT) | ((side == _BOTH_SIDES) & (own < other))
+    is_right = (side == _RIGHT) | ((side == _BOTH_SIDES) & (own > other))
+    name = F.when(is_right, F.concat_ws("-", other, own)).otherwise(F.concat_ws("-", own, other))
+    return members.withColumn("other", F.explode(others)).select(
+        *_CARRIED,
+        F.concat_ws("/", "path", name).alias("path"),
+        F.when(is_left, _LEFT).when(is_right, _RIGHT).otherwise(side).alias("side"),
+        F.lit(1.0).alias("unpruned"),
+    )
+
+
 def _bounded_regions(members: DataFrame, radius: float, max_region: int) -> DataFrame:
-    """Split regions level by level until each fits in a task."""
+    """Split regions level by level until each fits in a task.
+
+    Once nearly all texts lie in the windows, more pivots would only replicate them further.
+    """
     most_room = F.lit(max_region // _MIN_REGION)
     room = F.least(F.ceil(F.size("shingles") / _SHINGLES_PER_TEXT), most_room)
-    has_pairs = (F.min("side") == _BOTH_SIDES) | (F.min("side") < F.max("side"))
+    by_side = [
+        F.sum(F.when(F.col("side").isin(side, _BOTH_SIDES), room)).alias(name)
+        for name, side in zip(_SIDE_LOADS, (_LEFT, _RIGHT))
+    ]
+    pivots_pay = (F.avg("unpruned") <= USEFUL_SHRINKAGE).alias("pivots_pay")
     fitting = []
     while True:
         members = stored(members, "regions")
-        loads = members.groupBy(*_REGION).agg(F.sum(room).alias("load"), has_pairs.alias("paired"))
+        loads = members.groupBy(*_REGION).agg(F.sum(room).alias("load"), *by_side, pivots_pay)
         crowded = broadcast_if_small(loads.filter(F.col("load") > max_region))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, fitting, members)
         fitting.append(members.join(crowded, _REGION, "left_anti"))
-        to_split = members.join(crowded, _REGION).filter("paired").drop("paired")
-        members = _split_crowded(to_split, radius, max_region)
+        # A region that lacks one side has no pairs.
+        members = members.join(crowded.dropna(subset=_SIDE_LOADS), _REGION)
+        members = members.withColumn("draw", F.xxhash64("node", *_REGION))
+        pivoted = _split_by_pivots(members.filter("pivots_pay"), radius, max_region)
+        members = pivoted.unionByName(_split_evenly(members.filter("NOT pivots_pay"), max_region))
 
 
 def _own_links(rule: Similarity, members: pa.Table, sets: BitSets) -> Iterator[tuple]:
