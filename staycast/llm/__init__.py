@@ -1,7 +1,8 @@
 """Preparing a text corpus for language-model training.
 
 The rest of the library does not depend on this package. Operators take a DataFrame and the names
-of the columns to read. Those that add columns keep all others, and replace any of the same name.
+of the columns to read. Those that add columns keep all others, replace any of the same name, and
+turn an empty table into an empty table.
 ``queries`` applies each operator to a folder of tables.
 """
 

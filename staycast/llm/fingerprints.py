@@ -161,5 +161,6 @@ def fingerprint_documents(
 
     Texts with the same words, whatever their case and spacing, have equal fingerprints. So do all
     null, empty and blank texts. A fingerprint has the same size for a text of any length.
+    Other columns are kept unless the output replaces them, and an empty table stays empty.
     """
     return docs.withColumn(output, scheme.fingerprint(whole_text(text)))

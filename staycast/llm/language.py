@@ -137,6 +137,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     A mixed document has several large shares. A tie goes to the language that sorts first. A null
     text, one without a letter, or any text under a model without languages gives ``und`` and 0.
     Only the text is read, so repeated texts get the same answer.
+    Other columns are kept unless the output replaces them, and an empty table stays empty.
     """
     returns = "struct<lang_pred: string, lang_score: double, lang_shares: map<string, double>>"
     return with_fields(docs, map_slices(partial(_identify, model), whole_text(text), returns))

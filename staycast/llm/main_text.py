@@ -140,6 +140,7 @@ def extract_main_text(
     joined by line breaks. A null or empty page, or one of only furniture, gives the empty text.
     Broken markup is read as far as it goes. Of two equally good regions the first is taken. Each
     row, repeated or not, is read on its own, in time linear in its length.
+    Other columns are kept unless the output replaces them, and an empty table stays empty.
     """
     texts = map_slices(partial(_extract, weights), whole_text(html), "string")
     return pages.withColumn(output, texts)

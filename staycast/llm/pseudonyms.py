@@ -72,9 +72,11 @@ def pseudonymize(
 
     It covers e-mail addresses, credentials, IBANs, phone numbers, payment cards, US social security
     numbers, IPv4 addresses and dates from 1900 to 2099. A pseudonym is valid in the layout of its
-    original and never equal to it. A number with a wrong check digit, or a day that does not
-    exist, is left alone. So are null and empty texts, which have no findings. Rows are rewritten
-    one by one and at any length, so repeated rows stay repeated.
+    original and differs from it, though letters beyond Latin-1 stay as they are. A number with a
+    wrong check digit, or a day that does not exist, is left alone. So are null and empty texts,
+    which have no findings. Rows are rewritten one by one and at any length, so repeated rows stay
+    repeated.
+    Other columns are kept unless the output replaces them, and an empty table stays empty.
 
     Keys derived from ``secret`` are part of the query plan: guard event logs like the secret.
     """

@@ -222,5 +222,6 @@ def score_quality(
 
     Null and empty texts have no n-grams and are scored by the intercept alone. Only the text is
     read, so repeated texts get the same score.
+    Other columns are kept unless the output replaces them, and an empty table stays empty.
     """
     return docs.withColumn(output, map_slices(partial(_score, model), whole_text(text), "double"))

@@ -247,6 +247,7 @@ def encode_pieces(
 
     Null and empty texts get no ids. Among pairs of equal rank the leftmost merges first. Each row,
     repeated or not, is encoded on its own and at any length, with no shuffle.
+    Other columns are kept unless the output replaces them, and an empty table stays empty.
     """
     ids = map_slices(partial(_encode, model), whole_text(text), "array<int>", _BYTES_PER_SLICE)
     return docs.withColumn(output, ids)

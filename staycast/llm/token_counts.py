@@ -249,6 +249,7 @@ def count_tokens(
     Both are read off the prefix table inside the task. Counts are those of the ``tokenizers``
     library with no tokens added; a special string in a text is one token. Null and empty texts
     give 0 and 0. Each row, repeated or not, is counted on its own, in time linear in its length.
+    Other columns are kept unless the output replaces them, and an empty table stays empty.
     """
     summarize = partial(_summarize, vocabulary, budget)
     returns = "struct<n_tokens: bigint, fitting_chars: bigint>"
