@@ -29,7 +29,6 @@ from staycast.llm.batches import (
     flat_lists,
     list_array,
     map_slices,
-    offsets_of,
     struct_array,
 )
 from staycast.llm.columns import whole_text, with_fields
