@@ -1,7 +1,5 @@
 """Streams that keep one row per employee or record current."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
