@@ -2,7 +2,8 @@
 
 1. Unrelated texts are all at distance 1, so a pivot tells nothing about texts far from it. The
    corpus is therefore first covered by neighbourhoods: the texts that have a rare shingle (see
-   ``shingles``) gather around the most central of them. Linked texts always share one.
+   ``shingles``) gather around the most central of them. Linked texts always share one. A crowd
+   close to its centre is settled at once, as a core (see ``neighbourhoods``).
 2. Pivots split each neighbourhood into Voronoi regions, and windows replicate the texts near a
    boundary (see ``voronoi``). This repeats across the cluster until every region fits a task, and
    then inside the task until few pairs are left to compare.
@@ -16,7 +17,7 @@ are compared by 64-bit hashes.
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,14 @@ from staycast.functions.scalars import named
 from staycast.llm.batches import flat_lists
 from staycast.llm.columns import WORD, unused_name, whole_text
 from staycast.llm.components import component_roots
+from staycast.llm.neighbourhoods import (
+    BOTH_SIDES,
+    LEFT,
+    RIGHT,
+    find_cores,
+    find_neighbourhoods,
+    first_regions,
+)
 from staycast.llm.shingles import Similarity, profile_texts
 from staycast.llm.voronoi import PIVOTS, USEFUL_SHRINKAGE, BitSets, Region, find_links, split
 from staycast.operators.bounded import broadcast_if_small
@@ -36,7 +45,6 @@ from staycast.scratch import stored
 
 _REGION = ["centre", "path"]
 _CARRIED = ["centre", "node", "copies", "shingles", "earlier"]
-_BOTH_SIDES, _LEFT, _RIGHT = range(3)
 _SIDE_LOADS = ["left_load", "right_load"]
 # Two hashed groups of this share of a region nearly always fit in one.
 _GROUP_SHARE = 0.4
@@ -71,35 +79,11 @@ def _families(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     return families.withColumns({"node": node, "digest": F.col("first.digest")}).drop("first")
 
 
-def _neighbourhoods(texts: DataFrame) -> DataFrame:
-    """The first regions. ``earlier`` lists a member's neighbourhoods that sort before this one."""
-    texts = texts.filter(F.col("rare").isNotNull()).withColumn("number", F.col("node.number"))
-    keys = F.posexplode("rare").alias("place", "key")
-    holders = texts.select("number", "n_rarest", F.size("rare").alias("reach"), keys)
-    centres = holders.groupBy("key").agg(
-        F.max(F.struct("reach", "number"))["number"].alias("centre"),
-        ((F.count("*") > 1) & F.bool_or(F.col("place") < F.col("n_rarest"))).alias("may_link"),
-    )
-    centres_by_text = (
-        join_salted(holders.select("number", "key"), centres.filter("may_link"), "key")
-        .groupBy("number")
-        .agg(F.collect_set("centre").alias("centres"))
-    )
-    members = texts.join(centres_by_text, "number").withColumn("centre", F.explode("centres"))
-    return members.select(
-        *["centre", "node", "copies", "shingles"],
-        F.filter("centres", lambda other: other < F.col("centre")).alias("earlier"),
-        F.lit(0.0).alias("unpruned"),
-        F.lit("").alias("path"),
-        F.lit(_BOTH_SIDES).cast("bigint").alias("side"),
-    )
-
-
 def _region_of(members: pa.Table) -> Region:
     sides = members["side"].to_numpy()
-    if _BOTH_SIDES in sides:
+    if BOTH_SIDES in sides:
         return Region(np.arange(len(sides)))
-    return Region(np.flatnonzero(sides == _LEFT), np.flatnonzero(sides == _RIGHT))
+    return Region(np.flatnonzero(sides == LEFT), np.flatnonzero(sides == RIGHT))
 
 
 def _split_batch(radius: float, members: pa.Table, pivots: pa.Table) -> pa.Table:
@@ -113,7 +97,7 @@ def _split_batch(radius: float, members: pa.Table, pivots: pa.Table) -> pa.Table
 
     moved = []
     for name, part in parts.items():
-        for side, rows in zip((_BOTH_SIDES,) if part.right is None else (_LEFT, _RIGHT), part):
+        for side, rows in zip((BOTH_SIDES,) if part.right is None else (LEFT, RIGHT), part):
             columns = {column: members[column].take(rows) for column in _CARRIED}
             columns["path"] = pc.binary_join_element_wise(members["path"].take(rows), name, "/")
             columns |= {"side": np.full(len(rows), side), "unpruned": np.full(len(rows), unpruned)}
@@ -144,16 +128,16 @@ def _split_evenly(members: DataFrame, max_region: int) -> DataFrame:
     """Deal each side into groups, and make a region of every two groups that have pairs."""
     side = F.col("side")
     lefts, rights = (F.ceil(F.col(load) / (_GROUP_SHARE * max_region)) for load in _SIDE_LOADS)
-    own = F.pmod("draw", F.when(side == _RIGHT, rights).otherwise(lefts))
-    others = F.sequence(F.lit(0), F.when(side == _RIGHT, lefts).otherwise(rights) - 1)
+    own = F.pmod("draw", F.when(side == RIGHT, rights).otherwise(lefts))
+    others = F.sequence(F.lit(0), F.when(side == RIGHT, lefts).otherwise(rights) - 1)
     other = F.col("other")
-    is_left = (side == _LEFT) | ((side == _BOTH_SIDES) & (own < other))
-    is_right = (side == _RIGHT) | ((side == _BOTH_SIDES) & (own > other))
+    is_left = (side == LEFT) | ((side == BOTH_SIDES) & (own < other))
+    is_right = (side == RIGHT) | ((side == BOTH_SIDES) & (own > other))
     name = F.when(is_right, F.concat_ws("-", other, own)).otherwise(F.concat_ws("-", own, other))
     return members.withColumn("other", F.explode(others)).select(
         *_CARRIED,
         F.concat_ws("/", "path", name).alias("path"),
-        F.when(is_left, _LEFT).when(is_right, _RIGHT).otherwise(side).alias("side"),
+        F.when(is_left, LEFT).when(is_right, RIGHT).otherwise(side).alias("side"),
         F.lit(1.0).alias("unpruned"),
     )
 
@@ -161,16 +145,18 @@ def _split_evenly(members: DataFrame, max_region: int) -> DataFrame:
 def _bounded_regions(members: DataFrame, radius: float, max_region: int) -> DataFrame:
     """Split regions level by level until each fits in a task.
 
-    Once nearly all texts lie in the windows, more pivots would only replicate them further.
+    Once nearly all texts lie in the windows, or one side is small enough to go along whole, more
+    pivots would only replicate them further.
     """
     most_room = F.lit(max_region // _MIN_REGION)
     room = F.least(F.ceil(F.size("shingles") / _SHINGLES_PER_TEXT), most_room)
     by_side = [
-        F.sum(F.when(F.col("side").isin(side, _BOTH_SIDES), room)).alias(name)
-        for name, side in zip(_SIDE_LOADS, (_LEFT, _RIGHT))
+        F.sum(F.when(F.col("side").isin(side, BOTH_SIDES), room)).alias(name)
+        for name, side in zip(_SIDE_LOADS, (LEFT, RIGHT))
     ]
-    pivots_pay = (F.avg("unpruned") <= USEFUL_SHRINKAGE).alias("pivots_pay")
-    fitting = []
+    both_large = F.least(*by_side) > _GROUP_SHARE * max_region
+    pivots_pay = (both_large & (F.avg("unpruned") <= USEFUL_SHRINKAGE)).alias("pivots_pay")
+    members, fitting = members.withColumn("unpruned", F.lit(0.0)), []
     while True:
         members = stored(members, "regions")
         loads = members.groupBy(*_REGION).agg(F.sum(room).alias("load"), *by_side, pivots_pay)
@@ -212,6 +198,12 @@ def _summarize_region(rule: Similarity, members: pa.Table) -> pa.Table:
     return pa.table(summary).filter(links > 0)
 
 
+def _summarize_cores(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("hub").agg(F.sum("copies").alias("total"))
+    members = join_salted(cores, totals, "hub")
+    return members.selectExpr("node", "hub AS root", "total - copies AS links")
+
+
 def _list_region(rule: Similarity, members: pa.Table) -> pa.Table:
     members = _by_node(members)
     sets, found = BitSets(*flat_lists(members["shingles"])), [np.empty((4, 0), np.int64)]
@@ -226,27 +218,41 @@ def _list_region(rule: Similarity, members: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """A corpus divided into regions, from which each form of the result is computed on demand.
+    """A corpus in neighbourhoods, from which each form of the result is computed on demand.
 
     ``rows`` gives each document's family, and ``texts`` one text of each family, whose ``node``
-    sorts by the family's smallest id.
+    sorts by the family's smallest id. ``gathered`` gives the neighbourhoods of each text.
     """
 
     docs: DataFrame
     key: str
     text: str
     rule: Similarity
+    max_region: int
     rows: DataFrame
     texts: DataFrame
-    regions: DataFrame
-
-    @cached_property
-    def _classified_texts(self) -> DataFrame:
-        rule = self.rule
-        shape = self.regions.selectExpr("node", "node AS root", "copies AS links")
-        summaries = self.regions.groupBy(*_REGION).applyInArrow(
+    gathered: DataFrame
+
+    def cores(self, share: float) -> DataFrame:
+        """The texts within this share of the radius from the centre of their crowd."""
+        percent, min_crowd = share * (100 - self.rule.percent), self.max_region // _MIN_REGION
+        return stored(find_cores(self.texts, self.gathered, percent, min_crowd), "cores")
+
+    def regions(self, cores: DataFrame | None = None) -> DataFrame:
+        """Regions that each fit in a task, and hold every link that lies within no core."""
+        members = first_regions(self.texts, self.gathered, cores)
+        return _bounded_regions(members, self.rule.radius, self.max_region)
+
+    def _classified_texts(self, core_share: float) -> DataFrame:
+        """Add each text's ``root``, and ``links``, which holds for cores up to half the radius."""
+        rule, cores = self.rule, self.cores(core_share)
+        regions = self.regions(cores)
+        shape = regions.selectExpr("node", "node AS root", "copies AS links")
+        summaries = regions.groupBy(*_REGION).applyInArrow(
             lambda members: _summarize_region(rule, members), shape.schema
         )
+        if not cores.isEmpty():
+            summaries = summaries.unionByName(_summarize_cores(cores))
         summaries = stored(summaries, "links")
         return (
             self.texts.drop("rare", "shingles")
@@ -263,7 +269,8 @@ class JaccardJoin:
         """
         worded = F.col("n_shingles") > 0
         n_links = F.zeroifnull("links") + F.col("copies") - 1
-        return join_salted(self.rows.drop("digest"), self._classified_texts, "family").select(
+        texts = self._classified_texts(core_share=0.5)
+        return join_salted(self.rows.drop("digest"), texts, "family").select(
             "doc_id",
             "n_shingles",
             F.when(worded, F.col("root.first_id")).otherwise(F.col("doc_id")).alias("component_id"),
@@ -276,17 +283,17 @@ class JaccardJoin:
 
         It holds for all their members. Members of one family also link, if they have words.
         """
-        rule = self.rule
+        rule, regions = self.rule, self.regions()
         ids = [F.col("node.first_id").alias(name) for name in ("left_id", "right_id")]
         sizes = [F.col("copies").alias(name) for name in ("n_common", "n_either")]
-        return self.regions.groupBy(*_REGION).applyInArrow(
-            lambda members: _list_region(rule, members), self.regions.select(*ids, *sizes).schema
+        return regions.groupBy(*_REGION).applyInArrow(
+            lambda members: _list_region(rule, members), regions.select(*ids, *sizes).schema
         )
 
     def representatives(self) -> DataFrame:
         """The input with one row of each class, of the smallest id, and all rows without words."""
         identity = unused_name(self.docs, "identity")
-        heads = self._classified_texts.filter("node = root")
+        heads = self._classified_texts(core_share=1).filter("node = root")
         heads = heads.select(F.struct("node.first_id", "digest").alias(identity))
         own = F.struct(named(self.key).alias("first_id"), _digest(self.text).alias("digest"))
         worded = whole_text(self.text).rlike(WORD)
@@ -326,5 +333,5 @@ def jaccard_join(
     rows = join_salted(digests.drop("bytes"), profiles.select("digest", "family"), "digest")
     rows = stored(rows, "rows")
     texts = stored(_families(rows, profiles), "families")
-    regions = _bounded_regions(_neighbourhoods(texts), rule.radius, max_region)
-    return JaccardJoin(docs, key, text, rule, rows, texts, regions)
+    gathered = stored(find_neighbourhoods(texts), "neighbourhoods")
+    return JaccardJoin(docs, key, text, rule, max_region, rows, texts, gathered)

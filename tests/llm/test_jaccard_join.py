@@ -60,6 +60,17 @@ def drifting_copies(count: int, seed: int, length: int = 60) -> list[str]:
     return [" ".join(words) for words in copies]
 
 
+def edited_copies(edits: list[int], seed: int, length: int) -> list[str]:
+    """Made-up copies of one text, each with so many words replaced, dropped or added."""
+    rng, copies = random.Random(seed), []
+    for count in edits:
+        words = [f"w{seed}-{number}" for number in range(length)]
+        for at in rng.sample(range(length), count):
+            words[at : at + rng.randrange(2)] = [f"x{rng.randrange(10**6)}"] * rng.randrange(2)
+        copies.append(" ".join(words))
+    return copies
+
+
 @pytest.mark.parametrize("rule, max_region", [(Similarity(4, 85), 2048), (Similarity(2, 70), 24)])
 def test_classes_and_pairs_match_brute_force(documents, many_partitions, rule, max_region):
     banner = " the same long line that every one of these texts ends with"
@@ -70,10 +81,29 @@ def test_classes_and_pairs_match_brute_force(documents, many_partitions, rule, m
     classes, pairs = brute_force(texts, rule)
     assert sorted(join.classes().collect()) == classes
     assert sorted(join.pairs().collect()) == pairs
-    largest = join.regions.groupBy("centre", "path").count().agg({"count": "max"}).first()[0]
+    largest = join.regions().groupBy("centre", "path").count().agg({"count": "max"}).first()[0]
     assert largest <= max_region
 
 
+def test_crowds_with_a_core_and_a_fringe_match_brute_force(documents):
+    texts = edited_copies([1] * 120 + [2, 3, 4, 6, 9] * 12, 1, 150)
+    texts += edited_copies([1, 3, 5, 7] * 20, 2, 100) + edited_copies([1] * 40, 3, 400)
+    random.Random(0).shuffle(texts)
+    join = jaccard_join(documents(texts), max_region=128)
+    classes, _ = brute_force(texts, Similarity())
+    assert 50 < join.cores(0.5).count() < join.gathered.count() - 50
+    assert sorted(join.classes().collect()) == classes
+    kept = sorted(row.doc_id for row in join.representatives().collect())
+    assert kept == sorted({row[2] for row in classes})
+
+
+def test_a_crowd_of_irregular_near_copies_is_never_compared_in_pairs(documents):
+    join = jaccard_join(documents(edited_copies([2] * 6000, 0, 500)))
+    assert join.texts.count() > 2048 and join.regions(join.cores(0.5)).isEmpty()
+    found = join.classes().select("doc_id", "component_id", "n_links")
+    assert sorted(found.collect()) == [(number, 0, 5999) for number in range(6000)]
+
+
 def test_the_threshold_itself_links_and_odd_ids_are_kept(table):
     words = [f"w{number}" for number in range(20)]
     whole, most, fewer = (" ".join(words[:count]) for count in (20, 17, 14))
@@ -103,7 +133,7 @@ def test_the_pages_of_one_template_are_never_compared_in_pairs(spark, n_fillers,
     fillers = [F.concat("id", F.lit(f"-{number}")) for number in range(n_fillers)]
     pages = spark.range(30_000).withColumn("text", F.concat_ws(" ", template, *fillers))
     join = jaccard_join(pages, key="id")
-    assert join.regions.isEmpty()
+    assert join.regions().isEmpty()
     found = join.classes().select("doc_id", "component_id", "n_links")
     assert sorted(found.collect()) == [(n, 0 if n_links else n, n_links) for n in range(30_000)]
 
