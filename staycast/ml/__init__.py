@@ -1 +1,11 @@
-"""Feature encoding and binary classifiers, trained and applied with MLlib."""
+"""Feature encoding and binary classifiers.
+
+Small tables are trained on by MLlib, and large ones by passes over compact blocks of their rows.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task functions travel with their code, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
