@@ -62,10 +62,8 @@ class IncrementalDataset:
         arrived = as_sides(records, responses).withColumns(
             {"first_batch": F.when(F.col("record").isNotNull(), batch), "last_batch": F.lit(batch)}
         )
-        known = self._table.read(matching=arrived)
         span = F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")
-        changed = arrived.unionByName(known).groupBy(KEY).agg(*newest_sides(), *span)
-        self._table.upsert(changed, self._table.next_batch())
+        self._table.merge(arrived, [*newest_sides(), *span], self._table.next_batch())
 
     def read(self) -> DataFrame:
         """The dataset, with the batch of each employee's first record and of their last change."""

@@ -21,6 +21,8 @@ BATCH = "batch"
 MAX_PUSHED_KEYS = 500
 # A page is the least that a lookup can read.
 _PAGE_ROWS = 1024
+# The most 64-bit words in the bitmap of a batch's keys, however many keys there are.
+_BITMAP_WORDS = 2**19
 
 
 @dataclass(frozen=True)
@@ -36,9 +38,15 @@ class BatchFolders:
         names = complete_folders(self.spark, self.path)
         return sorted(int(name.removeprefix(f"{BATCH}=")) for name in names)
 
-    def write(self, rows: DataFrame, number: int) -> None:
-        """Store the rows as that batch, in place of any earlier attempt."""
+    def write(self, rows: DataFrame, number: int, filtered: Sequence[str] = ()) -> None:
+        """Store the rows as that batch, in place of any earlier attempt.
+
+        The ``filtered`` columns get Bloom filters, by which a lookup skips whole files.
+        """
         writer = rows.select(*self.schema.names).write.mode("overwrite")
+        for name in filtered:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{name}", True)
+            writer = writer.option("parquet.bloom.filter.adaptive.enabled", True)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(self.folder(number))
 
@@ -67,21 +75,40 @@ def _any(conditions: Sequence[Column]) -> Column:
     return _any(conditions[:middle]) | _any(conditions[middle:])
 
 
-def matching_rows(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in ``wanted``, reading little else of Parquet sorted by them.
+def _rows_near(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows that have one of the distinct ``wanted`` keys.
 
     A few keys are pushed into the scan one by one, and many as the range that they span.
     """
-    wanted = wanted.select(*keys).distinct()
     few = wanted.take(MAX_PUSHED_KEYS + 1)
     for key in keys:
         column = F.col(key)
         if len(few) <= MAX_PUSHED_KEYS:
-            near = _any([column == value for value in {row[key] for row in few} - {None}])
+            values = {row[key] for row in few}
+            near = _any([column.isNull() if value is None else column == value for value in values])
         else:
-            near = column.between(*wanted.agg(F.min(key), F.max(key)).first())
-        rows = rows.where(near | column.isNull())
-    return join_null_safe(rows, wanted, keys, "left_semi")
+            near = column.between(*wanted.agg(F.min(key), F.max(key)).first()) | column.isNull()
+        rows = rows.where(near)
+    return rows
+
+
+def _rows_hashing_alike(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows that have a ``wanted`` key, by a bitmap that is always fit to broadcast.
+
+    An exact join with many keys would shuffle the very rows that it is meant to hold back.
+    """
+    hashed = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    word, bit = F.pmod(F.shiftright(hashed, 6), _BITMAP_WORDS), F.pmod(hashed, 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def matching_rows(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``wanted``, reading little else of Parquet sorted by them."""
+    wanted = wanted.select(*keys).distinct()
+    return join_null_safe(_rows_near(rows, wanted, keys), wanted, keys, "left_semi")
 
 
 class KeyedTable:
@@ -121,6 +148,29 @@ class KeyedTable:
             rows = latest_per_key(versions, self.keys, [BATCH])
         self._folders.write(rows.orderBy(*self.keys) if self._searchable else rows, batch)
 
+    def merge(self, rows: DataFrame, aggregates: Sequence[Column], batch: int) -> None:
+        """Combine any number of rows per key with the stored one, in a single shuffle.
+
+        The ``aggregates`` give the other columns. Like ``min`` and ``max`` they must ignore
+        repeats, so that superseded versions can take part instead of being weeded out first.
+        Files are sorted one by one, which spares shuffling the result again by range.
+        """
+        first = self._first_covered(batch)
+        older = self._layers(0, first)
+        known = self._folders.read(older)
+        if older:
+            wanted = rows.select(*self.keys).distinct()
+            known = _rows_hashing_alike(_rows_near(known, wanted, self.keys), rows, self.keys)
+        due = rows.unionByName(self._folders.read(self._layers(first, batch)).drop(BATCH))
+        merged = (
+            due.withColumn("_due", F.lit(True))
+            .unionByName(known.drop(BATCH).withColumn("_due", F.lit(False)))
+            .groupBy(*self.keys)
+            .agg(*aggregates, F.bool_or("_due").alias("_due"))
+            .where("_due")
+        )
+        self._folders.write(merged.sortWithinPartitions(*self.keys), batch, self.keys)
+
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a batch.
 

@@ -3,11 +3,12 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from staycast.errors import StaycastError, TooLargeError
 from staycast.operators.bounded import broadcast_if_small, collect_bounded
 from staycast.scratch import new_folder
-from staycast.sources.keyed_table import KeyedTable
+from staycast.sources.keyed_table import BatchFolders, KeyedTable
 from staycast.sources.metric_store import read_entries, upsert_entries
 from staycast.sources.schemas import INT, schema_of
 from tests.support import assert_rows, physical_plan
@@ -43,6 +44,41 @@ def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, set_conf, tmp_
     assert 0 < scan.metrics().apply("numOutputRows").value() < 0.03 * 2_000_000
 
 
+def test_a_merge_shuffles_stored_rows_once_and_writes_only_its_keys(
+    spark, table, tmp_path, monkeypatch
+):
+    write, plans = BatchFolders.write, []
+
+    def recording(folders, rows, *rest):
+        plans.append(physical_plan(rows))
+        write(folders, rows, *rest)
+
+    monkeypatch.setattr(BatchFolders, "write", recording)
+    # With a single word, keys that the batch doesn't mention get past the bitmap.
+    monkeypatch.setattr("staycast.sources.keyed_table._BITMAP_WORDS", 1)
+    stored, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], fan_in=3), {}
+    for batch, step in enumerate((1, 2, 700, 3, 900)):
+        rows = [(k or None, (k + v * batch) % 7) for k in range(0, 2000, step) for v in (1, 2)]
+        stored.merge(table(SCHEMA, rows), [F.max("v").alias("v")], batch)
+        for k, v in rows:
+            expected[k] = max(v, expected.get(k, v))
+        assert_rows(stored.read(), list(expected.items()))
+    of_bitmap = "partitioning(_groupingexpression"
+    assert {plan.count(" Exchange ") - plan.count(of_bitmap) for plan in plans} == {1}
+    assert spark.read.parquet(f"{tmp_path}/batch=1").count() == 1000
+
+
+def test_a_lookup_reads_a_small_part_of_a_merged_table(spark, set_conf, tmp_path):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
+    rows = spark.range(1_000_000).selectExpr("int(id) AS k", "0 AS v")
+    stored.merge(rows, [F.max("v").alias("v")], 0)
+    found = stored.read(matching=spark.range(0, 1_000_000, 400_000).selectExpr("int(id) AS k"))
+    assert_rows(found, [(0, 0), (400_000, 0), (800_000, 0)])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 0.01 * 1_000_000
+
+
 def test_a_batch_that_fails_halfway_is_invisible(spark, table, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
     stored.upsert(table(SCHEMA, [(1, 1)]), 1)
