@@ -14,7 +14,7 @@ from staycast.operators import evaluation
 from staycast.operators.bounded import local_table
 from staycast.operators.keyed import latest_per_key
 from staycast.operators.splits import class_sizes
-from staycast.plans.dataset import build_dataset, identified
+from staycast.plans.dataset import AS_OF, build_dataset, identified
 from staycast.plans.risk import with_threshold
 from staycast.plans.scoring import fit_on_everyone
 from staycast.scratch import new_folder, stored
@@ -81,13 +81,8 @@ def warning_lead_times(exits: DataFrame, log: DataFrame, models: DataFrame) -> D
     return histories.select(*histories.columns[:-1], status.alias("status"), "lead_days")
 
 
-def _backtest_one(
-    records: DataFrame, responses: DataFrame, left: DataFrame, cutoff: date, folder: str
-) -> DataFrame:
-    spark = records.sparkSession
-    records = records.where(F.col("exported_at") < cutoff)
-    responses = responses.where(F.col("submitted_at") < cutoff)
-    known = stored(identified(build_dataset(records, responses)), "dataset")
+def _backtest_one(known: DataFrame, left: DataFrame, cutoff: date, folder: str) -> DataFrame:
+    spark = known.sparkSession
     stayers, former = class_sizes(known, LABEL)
     report = {"cutoff": cutoff.isoformat(), "n_train": stayers + former, "train_positives": former}
     report |= {"n": 0, "positives": 0, "roc_auc": None, "pr_auc": None}
@@ -125,12 +120,21 @@ def run_backtest(
     Exits choose who is judged and give the outcome, but never reach a model. Each cutoff's scores,
     sizes and metrics go to a folder of its own. One that lacks a class to train on has no scores.
     """
-    spark, left = records.sparkSession, stored(leavers(exits), "leavers")
-    trials = [
-        partial(_backtest_one, records, responses, left, cutoff, f"{output_dir}/{cutoff}")
-        for cutoff in sorted(set(cutoffs))
-    ]
+    spark, cutoffs = records.sparkSession, sorted(set(cutoffs))
     nothing = local_table(spark, [], schema_of(_SCORES, _FIGURES))
+    if not cutoffs:
+        return nothing
+    datasets = identified(build_dataset(records, responses, cutoffs=cutoffs))
+    datasets, left = run_together(
+        spark,
+        [partial(stored, datasets, "datasets", AS_OF), partial(stored, leavers(exits), "leavers")],
+    )
+
+    def trial(position: int, cutoff: date) -> DataFrame:
+        known = datasets.where(F.col(AS_OF) == position).drop(AS_OF)
+        return _backtest_one(known, left, cutoff, f"{output_dir}/{cutoff}")
+
+    trials = [partial(trial, *entry) for entry in enumerate(cutoffs)]
     return reduce(DataFrame.unionByName, run_together(spark, trials), nothing)
 
 

@@ -1,6 +1,8 @@
 """A backtest scores from the past alone, and is judged by the quarter that followed."""
 
-from datetime import date
+import random
+import re
+from datetime import date, datetime
 
 import pandas as pd
 import pytest
@@ -8,11 +10,11 @@ import pytest
 from staycast.cli import main
 from staycast.domain import KEY, LABEL
 from staycast.plans import exits
-from staycast.plans.dataset import build_dataset, identified
+from staycast.plans.dataset import AS_OF, build_dataset, identified
 from staycast.plans.exits_sql import LEAVERS
 from staycast.sources.tables import read_table, table_path
 from tests import brute_force
-from tests.support import read_json_file, run_sql
+from tests.support import assert_rows, physical_plan, read_json_file, run_sql
 
 
 def test_every_cutoff_matches_an_exact_fit_on_earlier_rows(spark, medium_dir, tmp_path):
@@ -50,3 +52,32 @@ def test_a_cutoff_before_any_record_is_reported_without_scores(spark, small_dir,
     assert main(["backtest", *inputs, "--cutoffs", "2020-01-01", "--output", str(tmp_path)]) == 0
     report = read_json_file(tmp_path / "2020-01-01" / "metrics.json")
     assert (report["n_train"], report["n"], report["roc_auc"]) == (0, 0, None)
+
+
+def test_all_cutoffs_come_from_one_scan_of_each_feed(table):
+    cutoffs, rng = exits.QUARTER_STARTS, random.Random(6)
+    times = [None, *(datetime(year, month, 1) for year in (2025, 2026) for month in (2, 4, 8, 10))]
+    keys = [None, *range(30)]
+    records = table(
+        f"{KEY} bigint, record_id bigint, exported_at timestamp_ntz, attrition string, site string",
+        [(rng.choice(keys), i, rng.choice(times), "Yes", f" {i} ") for i in range(90)] * 2,
+    )
+    responses = table(
+        f"{KEY} bigint, response_id bigint, submitted_at timestamp_ntz, site string",
+        [(rng.choice(keys), i, rng.choice(times), f" {i} ") for i in range(120)] * 2,
+    )
+    datasets = build_dataset(records, responses, cutoffs=cutoffs)
+    plan = physical_plan(datasets)
+    assert plan.count("Scan") == len(re.findall(r"WindowGroupLimit.*Partial", plan)) == 2
+    for position, cutoff in enumerate(cutoffs):
+        expected = build_dataset(
+            records.where(f"exported_at < '{cutoff}'"),
+            responses.where(f"submitted_at < '{cutoff}'"),
+        )
+        found = datasets.where(f"{AS_OF} = {position}").drop(AS_OF)
+        assert found.columns == expected.columns
+        assert_rows(found, expected.collect())
+
+
+def test_no_cutoffs_give_no_rows(spark, small_dir, tmp_path):
+    assert exits.temporal_backtest(spark, small_dir, str(tmp_path), cutoffs=[]).isEmpty()
